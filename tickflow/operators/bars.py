@@ -325,3 +325,22 @@ FROM (
 )
 WHERE rank <= 3
 """
+
+
+def _cdc_hourly_ohlc_sql() -> str:
+    from tickflow.operators.cdc import CHANGES_TO_TICKS_SQL
+
+    return f"""
+SELECT topic,
+       date_trunc('hour', datetime_created + INTERVAL 210 MINUTE) - INTERVAL 210 MINUTE AS hour,
+       first(price ORDER BY datetime_created, seq, "partition", "offset") AS open_price,
+       max(price) AS max_price,
+       min(price) AS min_price,
+       last(price ORDER BY datetime_created, seq, "partition", "offset") AS close_price,
+       count(*) AS ticks
+FROM ({CHANGES_TO_TICKS_SQL})
+GROUP BY ALL
+"""
+
+
+CDC_HOURLY_OHLC_SQL = _cdc_hourly_ohlc_sql()

@@ -380,3 +380,164 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
             "copies",
         )
     )
+
+
+# ---------------------------------------------------------- reference SQL
+# DuckDB statements of the decoding rules over the change log, written from
+# the rules rather than from the Spark plan; the tests compare the jobs with
+# them.  RECORDS_SQL yields one row per distinct record with its reason.
+
+
+def _int_ok(path: str, lo: str, hi: str) -> str:
+    t = f"json_type(e, '{path}')"
+    return (
+        f"({t} IS NULL OR {t} = 'NULL' OR ({t} IN ('BIGINT', 'UBIGINT') "
+        f"AND TRY_CAST(e ->> '{path}' AS HUGEINT) BETWEEN {lo} AND {hi}))"
+    )
+
+
+def _num_ok(path: str, lenient: bool) -> str:
+    if not lenient:
+        return _int_ok(path, "-2147483648", "2147483647")
+    t = f"json_type(e, '{path}')"
+    return (
+        f"({t} IS NULL OR {t} = 'NULL' OR ({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"AND round(TRY_CAST(e ->> '{path}' AS DOUBLE)) BETWEEN -2147483648 AND 2147483647))"
+    )
+
+
+def _image_ok(img: str, lenient: bool = False) -> str:
+    t = f"json_type(e, '$.{img}')"
+    return (
+        f"({t} IS NULL OR {t} = 'NULL' OR ({t} = 'OBJECT' "
+        f"AND {_num_ok(f'$.{img}.price', lenient)} "
+        f"AND {_num_ok(f'$.{img}.volume', lenient)} "
+        f"AND json_type(e, '$.{img}.datetime_created') IN ('BIGINT', 'UBIGINT') "
+        f"AND TRY_CAST(e ->> '$.{img}.datetime_created' AS HUGEINT) <= 9223372036854775807))"
+    )
+
+
+def _image_cols(img: str, lenient: bool = False) -> str:
+    def num(f: str) -> str:
+        if lenient:
+            return f"round(TRY_CAST(e ->> '$.{img}.{f}' AS DOUBLE))::INTEGER AS {img}_{f}"
+        return f"TRY_CAST(e ->> '$.{img}.{f}' AS INTEGER) AS {img}_{f}"
+
+    return (
+        f"{num('price')}, {num('volume')}, "
+        f"TRY_CAST(e ->> '$.{img}.datetime_created' AS BIGINT) AS {img}_dtc_us"
+    )
+
+
+_SOURCE_COLS = ", ".join(
+    f"TRY_CAST(e ->> '$.source.{f.name}' AS {'BIGINT' if f.dataType.typeName() == 'long' else 'VARCHAR'}) AS source_{f.name}"
+    for f in S.SOURCE.fields
+)
+
+def records_sql(lenient: bool = False) -> str:
+    """One row per distinct record with its reason; ``lenient`` rounds fractional numbers."""
+    return f"""
+WITH rec AS (
+  SELECT DISTINCT l.topic, l."partition", l."offset", l."timestamp", l.value, c.envelope
+  FROM change_log l LEFT JOIN captured_tables c USING (topic)
+),
+txt AS (SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS s FROM rec),
+obj AS (
+  SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) THEN json_type(s::JSON) = 'OBJECT' ELSE false END AS is_obj
+  FROM txt
+),
+env AS (
+  SELECT *, CASE WHEN is_obj THEN
+              CASE WHEN envelope = 'wrapped' THEN s::JSON -> '$.payload' ELSE s::JSON END
+            END AS e
+  FROM obj
+),
+cls AS (
+  SELECT *,
+    CASE WHEN value IS NULL THEN NULL
+         WHEN s IS NULL THEN 'not_utf8'
+         WHEN NOT is_obj THEN 'bad_json'
+         WHEN envelope IS NULL THEN 'unknown_topic'
+         WHEN (e ->> '$.op') IS NULL OR (e ->> '$.op') NOT IN ('r', 'c', 'u', 'd') THEN 'no_op'
+         WHEN NOT ({_image_ok('before', lenient)} AND {_image_ok('after', lenient)}) THEN 'bad_type'
+    END AS reason
+  FROM env
+)
+SELECT topic, "partition", "offset", "timestamp", value IS NULL AS is_tombstone, reason,
+       CASE WHEN reason IS NULL THEN e ->> '$.op' END AS op,
+       {_image_cols('before', lenient)}, {_image_cols('after', lenient)},
+       {_SOURCE_COLS},
+       e ->> '$.transaction.id' AS txn_id,
+       TRY_CAST(e ->> '$.transaction.total_order' AS BIGINT) AS txn_total_order,
+       TRY_CAST(e ->> '$.transaction.data_collection_order' AS BIGINT) AS txn_data_collection_order,
+       TRY_CAST(e ->> '$.ts_ms' AS BIGINT) AS ts_ms, TRY_CAST(e ->> '$.ts_us' AS BIGINT) AS ts_us, TRY_CAST(e ->> '$.ts_ns' AS BIGINT) AS ts_ns,
+       CASE WHEN reason IS NOT NULL THEN value END AS raw_value
+FROM cls
+"""
+
+
+RECORDS_SQL = records_sql()
+CHANGES_SQL = f"SELECT * FROM ({RECORDS_SQL}) WHERE NOT is_tombstone AND reason IS NULL"
+CONFORMED_CHANGES_SQL = f"SELECT * FROM ({records_sql(True)}) WHERE NOT is_tombstone AND reason IS NULL"
+
+DECODE_CHANGES_SQL = f"""
+SELECT topic, "partition", "offset", op, before_price, before_volume,
+       make_timestamp(before_dtc_us) AS before_datetime_created,
+       after_price, after_volume, make_timestamp(after_dtc_us) AS after_datetime_created,
+       source_lsn, source_ts_us, ts_ms
+FROM ({CHANGES_SQL})
+"""
+
+CHANGE_REJECTS_SQL = f"""
+SELECT topic, "partition", "offset", reason, raw_value FROM ({RECORDS_SQL}) WHERE reason IS NOT NULL
+"""
+
+CHANGE_ROW_IMAGES_SQL = f"""
+SELECT topic, "partition", "offset",
+       CASE WHEN before_dtc_us IS NOT NULL THEN {{'price': before_price, 'volume': before_volume,
+            'datetime_created': make_timestamp(before_dtc_us)}} END AS before,
+       CASE WHEN after_dtc_us IS NOT NULL THEN {{'price': after_price, 'volume': after_volume,
+            'datetime_created': make_timestamp(after_dtc_us)}} END AS after
+FROM ({CHANGES_SQL})
+"""
+
+FLATTEN_CHANGES_SQL = f"""
+SELECT topic, "partition", "offset",
+       before_price, before_volume, make_timestamp(before_dtc_us) AS before_datetime_created,
+       after_price, after_volume, make_timestamp(after_dtc_us) AS after_datetime_created,
+       {", ".join(f"source_{f.name} AS {f.name}" for f in S.SOURCE.fields)},
+       txn_id AS id, txn_total_order AS total_order, txn_data_collection_order AS data_collection_order,
+       op, ts_ms AS operation_ts_ms, ts_us AS operation_ts_us, ts_ns AS operation_ts_ns
+FROM ({CHANGES_SQL})
+"""
+
+CHANGES_WITH_AFTER_IMAGE_SQL = f"""
+SELECT topic, "partition", "offset", op, source_lsn FROM ({CHANGES_SQL}) WHERE after_dtc_us IS NOT NULL
+"""
+
+CHANGES_TO_TICKS_MICRO_SQL = f"""
+SELECT topic, "partition", "offset", after_price AS price, after_volume AS volume,
+       make_timestamp(after_dtc_us) AS datetime_created, source_lsn AS seq
+FROM ({CHANGES_SQL}) WHERE after_dtc_us IS NOT NULL
+"""
+
+def _ticks_sql(changes_sql: str) -> str:
+    return f"""
+SELECT topic, "partition", "offset", after_price AS price, after_volume AS volume,
+       make_timestamp(after_dtc_us - ((after_dtc_us % 1000000) + 1000000) % 1000000) AS datetime_created,
+       source_lsn AS seq
+FROM ({changes_sql}) WHERE after_dtc_us IS NOT NULL
+"""
+
+
+CHANGES_TO_TICKS_SQL = _ticks_sql(CHANGES_SQL)
+CONFORM_CHANGES_TO_TICKS_SQL = _ticks_sql(CONFORMED_CHANGES_SQL)
+
+DEDUPE_CHANGES_SQL = f"""
+SELECT topic, op, source_lsn, make_timestamp(coalesce(after_dtc_us, before_dtc_us)) AS key_time,
+       min(po)['partition'] AS "partition",
+       min(po)['offset'] AS "offset",
+       count(*) AS copies
+FROM (SELECT *, {{'partition': "partition", 'offset': "offset"}} AS po FROM ({CHANGES_SQL}))
+GROUP BY topic, op, source_lsn, coalesce(after_dtc_us, before_dtc_us)
+"""

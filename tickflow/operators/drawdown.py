@@ -369,3 +369,12 @@ SELECT a.topic, a.dt AS highdate, a.seq AS high_seq, a.price AS high_price,
        a.price::BIGINT - b.price::BIGINT AS drawdown
 FROM t a JOIN t b ON a.topic = b.topic AND a.m = b.m AND a.dt < b.dt
 """
+
+
+def _max_drawdown_from_changes_sql() -> str:
+    from tickflow.operators.cdc import CHANGES_TO_TICKS_SQL
+
+    return MAX_DRAWDOWN_SQL.replace("FROM stored_ticks", f"FROM ({CHANGES_TO_TICKS_SQL})")
+
+
+MAX_DRAWDOWN_FROM_CHANGES_SQL = _max_drawdown_from_changes_sql()

@@ -327,3 +327,21 @@ FROM n FULL OUTER JOIN o
 WHERE o.newer IS NULL OR n.taken_at IS NULL
    OR n.price IS DISTINCT FROM o.price OR n.volume IS DISTINCT FROM o.volume OR n.note IS DISTINCT FROM o.note
 """
+
+
+def _mirror_sql() -> str:
+    from tickflow.operators.cdc import CHANGES_SQL
+
+    return f"""
+WITH w AS (
+  SELECT topic, coalesce(after_dtc_us, before_dtc_us) AS k,
+         arg_max({{'op': op, 'p': after_price, 'v': after_volume}}, source_lsn) AS x,
+         max(source_lsn) AS source_lsn
+  FROM ({CHANGES_SQL}) GROUP BY ALL
+)
+SELECT topic, make_timestamp(k) AS datetime_created, x.p AS price, x.v AS volume, source_lsn
+FROM w WHERE x.op <> 'd'
+"""
+
+
+MIRROR_SOURCE_TABLES_SQL = _mirror_sql()

@@ -180,3 +180,45 @@ SELECT g.group_id, e.topic, e."partition", e.end_offset,
 FROM ends e CROSS JOIN g
 LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = e.topic AND l."partition" = e."partition"
 """
+
+
+def _sql() -> dict[str, str]:
+    from tickflow.operators.cdc import CHANGES_SQL, CHANGES_TO_TICKS_SQL, RECORDS_SQL
+
+    return {
+        "change_op_counts": f"""
+SELECT topic, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour, count(*) AS records,
+       count_if(coalesce(op = 'r', false)) AS r, count_if(coalesce(op = 'c', false)) AS c,
+       count_if(coalesce(op = 'u', false)) AS u, count_if(coalesce(op = 'd', false)) AS d,
+       count_if(is_tombstone) AS tombstones, count_if(reason IS NOT NULL) AS rejects
+FROM ({RECORDS_SQL}) GROUP BY ALL
+""",
+        "capture_latency_by_hour": f"""
+SELECT topic, date_trunc('hour', make_timestamp(source_ts_us)) AS hour, count(*) AS changes,
+       max(epoch_ms("timestamp") - source_ts_ms) AS max_latency_ms,
+       avg(epoch_ms("timestamp") - source_ts_ms) AS avg_latency_ms
+FROM ({CHANGES_SQL}) WHERE op IN ('c', 'u', 'd') GROUP BY ALL
+""",
+        "late_arrival_report": f"""
+SELECT topic, "partition", "offset", op, make_timestamp(after_dtc_us) AS datetime_created,
+       "timestamp" AT TIME ZONE 'UTC' AS broker_time,
+       floor((epoch_us("timestamp") - after_dtc_us) / 1000000)::BIGINT AS delay_seconds
+FROM ({CHANGES_SQL})
+WHERE after_dtc_us IS NOT NULL AND epoch_us("timestamp") > after_dtc_us + 3600000000
+""",
+        "cdc_ingest_resume": f"""
+WITH pos AS (
+  SELECT topic, "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS start
+  FROM group_offsets WHERE group_id = 'tick-ingest' GROUP BY ALL
+)
+SELECT t.* FROM ({CHANGES_TO_TICKS_SQL}) t LEFT JOIN pos USING (topic, "partition")
+WHERE t."offset" >= coalesce(pos.start, 0)
+""",
+    }
+
+
+_STATEMENTS = _sql()
+CHANGE_OP_COUNTS_SQL = _STATEMENTS["change_op_counts"]
+CAPTURE_LATENCY_BY_HOUR_SQL = _STATEMENTS["capture_latency_by_hour"]
+LATE_ARRIVAL_REPORT_SQL = _STATEMENTS["late_arrival_report"]
+CDC_INGEST_RESUME_SQL = _STATEMENTS["cdc_ingest_resume"]

@@ -204,3 +204,23 @@ FROM stored_ticks
 WHERE datetime_created >= TIMESTAMPTZ '2024-02-28 00:00:00+00'
 ORDER BY topic, datetime_created, seq
 """
+
+
+def _recent_views_from_changes_sql() -> str:
+    from tickflow.operators.cdc import CHANGES_TO_TICKS_SQL
+
+    order = 'datetime_created, seq, "partition", "offset"'
+    hour = "date_trunc('hour', datetime_created + INTERVAL 210 MINUTE) - INTERVAL 210 MINUTE"
+    return f"""
+WITH t AS ({CHANGES_TO_TICKS_SQL}),
+a AS (SELECT max(datetime_created) AS as_of FROM t),
+r AS (SELECT t.* FROM t, a WHERE t.datetime_created >= a.as_of - INTERVAL 1 HOUR)
+SELECT topic, {hour} AS hour, min(price) AS min_price, max(price) AS max_price,
+       first(price ORDER BY {order}) AS open_price, first(datetime_created ORDER BY {order}) AS open_time,
+       last(price ORDER BY {order}) AS close_price, last(datetime_created ORDER BY {order}) AS close_time,
+       (SELECT as_of FROM a) AS as_of
+FROM r GROUP BY ALL
+"""
+
+
+RECENT_VIEWS_FROM_CHANGES_SQL = _recent_views_from_changes_sql()
