@@ -28,6 +28,7 @@ CASES = [
     (batch.consumer_lag, monitor.CONSUMER_LAG_SQL),
     (batch.snapshot_bootstrap, mirror.SNAPSHOT_BOOTSTRAP_SQL),
     (batch.diff_snapshots, mirror.DIFF_SNAPSHOTS_SQL),
+    (batch.reconcile_log_with_snapshots, mirror.RECONCILE_LOG_WITH_SNAPSHOTS_SQL),
 ]
 
 

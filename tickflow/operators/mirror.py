@@ -345,3 +345,39 @@ FROM w WHERE x.op <> 'd'
 
 
 MIRROR_SOURCE_TABLES_SQL = _mirror_sql()
+
+
+def _reconcile_sql() -> str:
+    from tickflow.operators.cdc import CHANGES_SQL
+
+    return f"""
+WITH c AS ({CHANGES_SQL}),
+t AS (SELECT DISTINCT taken_at FROM table_snapshots),
+e AS (SELECT t.taken_at, c.* FROM c JOIN t ON c.op = 'r' OR c.source_ts_us <= epoch_us(t.taken_at)),
+w AS (
+  SELECT taken_at, topic, coalesce(after_dtc_us, before_dtc_us) AS k,
+         arg_max({{'op': op, 'p': after_price, 'v': after_volume}}, source_lsn) AS x
+  FROM e GROUP BY ALL
+),
+l AS (
+  SELECT taken_at, topic, make_timestamp(k) AS datetime_created, x.p AS log_price, x.v AS log_volume
+  FROM w WHERE x.op <> 'd'
+),
+s AS (
+  SELECT DISTINCT s.taken_at, c.topic, s.datetime_created, s.price AS snap_price, s.volume AS snap_volume
+  FROM table_snapshots s JOIN captured_tables c USING (schema_name, table_name)
+)
+SELECT coalesce(l.taken_at, s.taken_at) AT TIME ZONE 'UTC' AS taken_at,
+       coalesce(l.topic, s.topic) AS topic,
+       coalesce(l.datetime_created, s.datetime_created) AS datetime_created,
+       CASE WHEN s.topic IS NULL THEN 'only_in_log' WHEN l.topic IS NULL THEN 'only_in_snapshot'
+            ELSE 'different' END AS kind,
+       l.log_price, l.log_volume, s.snap_price, s.snap_volume
+FROM l FULL OUTER JOIN s
+  ON l.taken_at = s.taken_at AND l.topic = s.topic AND l.datetime_created = s.datetime_created
+WHERE l.topic IS NULL OR s.topic IS NULL
+   OR l.log_price IS DISTINCT FROM s.snap_price OR l.log_volume IS DISTINCT FROM s.snap_volume
+"""
+
+
+RECONCILE_LOG_WITH_SNAPSHOTS_SQL = _reconcile_sql()

@@ -9,6 +9,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,9 +25,9 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory);
-    raises if neither is set, because a durable shared folder is required for
-    streaming checkpoints and lineage cuts.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
+    A cluster session without either raises, because streaming checkpoints
+    need durable shared storage; a local session gets a folder of its own.
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
@@ -34,6 +35,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and _is_local(spark):
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder plays that part and is recorded in the session.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickflow-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_CONF} to a shared folder (HDFS, object store or NFS) before running jobs "
@@ -42,6 +48,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tickflow/{name}-{uuid.uuid4().hex[:12]}"

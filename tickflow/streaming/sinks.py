@@ -135,10 +135,13 @@ class DrawdownSink:
         self.store_ticks = store_ticks
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        ticks = cdc.to_ticks(cdc.decoded(cdc.classify_records(batch, self.captured)), "second")
-        if self.store_ticks:
-            tables.append_ticks_batch(ticks, self.store, batch_id)
-        self.refresh(ticks, batch_id)
+        ticks = cdc.to_ticks(cdc.decoded(cdc.classify_records(batch, self.captured)), "second").persist()
+        try:
+            if self.store_ticks:
+                tables.append_ticks_batch(ticks, self.store, batch_id)
+            self.refresh(ticks, batch_id)
+        finally:
+            ticks.unpersist()
 
     def refresh(self, ticks: DataFrame, batch_id: int) -> None:
         spark = _spark(ticks)
