@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -186,36 +187,73 @@ def map_windows(
     """Runs ``fn`` on each window's ticks, sorted by (datetime_created, seq).
 
     ``fn`` receives a pandas frame with the series keys, ``window_start``,
-    ``window_end`` and the tick columns, and returns rows of ``schema``.  Each
-    window is one pandas frame on one worker, so a window must fit a worker's
-    memory; this is the escape hatch for logic the built-in aggregates cannot
-    express.
+    ``window_end`` and the tick columns, and returns rows of ``schema``.
+
+    Ticks are hash-partitioned on (series, window) and sorted inside each
+    partition, so every window arrives as one contiguous run of Arrow batches;
+    ``mapInPandas`` converts whole batches and calls ``fn`` once per window.
+    A window must fit one worker's memory; this is the escape hatch for logic
+    the built-in aggregates cannot express.
     """
+    keys = [*by, "window_start"]
     w = F.window("datetime_created", size)
     staged = ticks.select(
         *by, w.start.alias("window_start"), w.end.alias("window_end"), "price", "volume", "datetime_created", "seq"
     )
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(pdf.sort_values(["datetime_created", "seq"], kind="stable").reset_index(drop=True))
-
-    return staged.groupBy(*by, "window_start").applyInPandas(run, schema)
+    # The work per row is Python, not bytes: a fixed partition count keeps
+    # adaptive execution from coalescing a small shuffle into one task.
+    parts = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = staged.repartition(parts, *keys).sortWithinPartitions(*keys, "datetime_created", "seq")
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            # The last window of a batch may continue in the next one.
+            last = (pdf[keys] == pdf[keys].iloc[-1]).all(axis=1).to_numpy()
+            carry = pdf[last]
+            done = pdf[~last]
+            if len(done):
+                out = [fn(g.reset_index(drop=True)) for _, g in done.groupby(keys, sort=False)]
+                yield pd.concat(out, ignore_index=True)
+        if carry is not None and len(carry):
+            yield fn(carry.reset_index(drop=True))
+
+    _ship_by_value(fn)
+    return ordered.mapInPandas(run, schema)
+
+
+def _ship_by_value(fn: Callable) -> None:
+    """Lets Python workers run this package's own functions without having it installed."""
+    from pyspark import cloudpickle
+
+    if (getattr(fn, "__module__", "") or "").split(".")[0] == "tickflow":
+        import tickflow
+
+        cloudpickle.register_pickle_by_value(tickflow)
 
 
 def window_summary(pdf: pd.DataFrame) -> pd.DataFrame:
     """Per-window open, close, tick count and volume-weighted average price."""
-    price = pdf["price"]
-    vol = pdf["volume"]
-    valid = price.notna() & vol.notna()
-    traded = float((vol[valid]).sum())
-    vwap = float((price[valid] * vol[valid]).sum()) / traded if traded else None
+    price = pdf["price"].to_numpy(dtype="float64", na_value=np.nan)
+    volume = pdf["volume"].to_numpy(dtype="float64", na_value=np.nan)
+    traded = ~(np.isnan(price) | np.isnan(volume))
+    weight = volume[traded].sum()
+    vwap = float((price[traded] * volume[traded]).sum() / weight) if weight else None
+
+    def edge(x: float) -> int | None:
+        return None if np.isnan(x) else int(x)
+
     return pd.DataFrame(
         {
-            "topic": [pdf["topic"].iloc[0]],
-            "window_start": [pdf["window_start"].iloc[0]],
-            "window_end": [pdf["window_end"].iloc[0]],
-            "open_price": pd.array([price.iloc[0]], dtype="Int32"),
-            "close_price": pd.array([price.iloc[-1]], dtype="Int32"),
+            "topic": [pdf["topic"].iat[0]],
+            "window_start": [pdf["window_start"].iat[0]],
+            "window_end": [pdf["window_end"].iat[0]],
+            "open_price": [edge(price[0])],
+            "close_price": [edge(price[-1])],
             "ticks": [len(pdf)],
             "vwap": [vwap],
         }
