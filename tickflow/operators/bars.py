@@ -43,6 +43,38 @@ def bar_columns(order: Sequence[str] = TIME_ORDER, ticks: bool = True) -> list[C
     return cols
 
 
+def _bars(df: DataFrame, keys: Sequence[str], order: Sequence[str], ticks: bool = True) -> DataFrame:
+    """Open, high, low, close (and tick count) per group.
+
+    For a two-part order such as (time, seq) the bar is built in two hash
+    aggregations: first per group and instant, ordering by the second part,
+    then per group, ordering by the instant.  Both keep fixed-width buffers,
+    so both run as hash aggregates with map-side combining, which is faster
+    than one sort-based aggregate over a struct ordering.  Longer orders use
+    the struct ordering directly.
+    """
+    if len(order) != 2:
+        return df.groupBy(*keys).agg(*bar_columns(order, ticks))
+    first, second = order
+    names = [str(k) for k in keys]
+    per_instant = df.groupBy(*names, first).agg(
+        F.min_by("price", F.col(second)).alias("_o"),
+        F.max_by("price", F.col(second)).alias("_c"),
+        F.max("price").alias("_hi"),
+        F.min("price").alias("_lo"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    cols = [
+        F.min_by("_o", F.col(first)).alias("open_price"),
+        F.max("_hi").alias("max_price"),
+        F.min("_lo").alias("min_price"),
+        F.max_by("_c", F.col(first)).alias("close_price"),
+    ]
+    if ticks:
+        cols.append(F.sum("_n").alias("ticks"))
+    return per_instant.groupBy(*names).agg(*cols)
+
+
 def ohlc(
     ticks: DataFrame,
     bucket: str = "hour",
@@ -65,7 +97,7 @@ def ohlc(
     else:
         b = tm.floor_to("datetime_created", bucket)
     name = name or bucket
-    return ticks.groupBy(*by, b.alias(name)).agg(*bar_columns(order))
+    return _bars(ticks.withColumn(name, b), [*by, name], order)
 
 
 def hourly_ohlc(ticks: DataFrame, tz: str = "UTC", by: Sequence[str] = ("topic",)) -> DataFrame:
@@ -106,11 +138,14 @@ def window_open_close(
     ticks: DataFrame, size: str = "1 hour", by: Sequence[str] = ("topic",), order: Sequence[str] = TIME_ORDER
 ) -> DataFrame:
     """First and last price by event time per series in tumbling windows."""
-    o = _order(order)
-    agg = ticks.groupBy(*by, _window(size)).agg(
-        F.min_by("price", o).alias("open_price"), F.max_by("price", o).alias("close_price")
-    )
-    return _unwrap_window(agg, ["open_price", "close_price"])
+    if ticks.isStreaming or len(order) != 2:
+        o = _order(order)
+        agg = ticks.groupBy(*by, _window(size)).agg(
+            F.min_by("price", o).alias("open_price"), F.max_by("price", o).alias("close_price")
+        )
+        return _unwrap_window(agg, ["open_price", "close_price"])
+    bars = _bars(ticks.withColumn("window", _window(size)), [*by, "window"], order, ticks=False)
+    return _unwrap_window(bars.select(*by, "window", "open_price", "close_price"), ["open_price", "close_price"])
 
 
 def window_ohlc(

@@ -168,7 +168,7 @@ def merge_copies(records: DataFrame) -> DataFrame:
     are hash-partitioned on the record identity (which spreads a hot topic
     across tasks by offset) and merged there.
     """
-    return records.repartition(*S.RECORD_KEY).distinct()
+    return records.repartition(*S.RECORD_KEY).dropDuplicates(S.RECORD_KEY)
 
 
 def decoded(records: DataFrame) -> DataFrame:
@@ -183,9 +183,23 @@ def rejects(records: DataFrame) -> DataFrame:
     )
 
 
+def decode_records(log: DataFrame, captured: DataFrame, image: T.StructType = S.IMAGE) -> DataFrame:
+    """Decoded changes of a bounded log, one row per distinct record.
+
+    The filter runs before copies are merged (copies decode alike), so the
+    merge shuffles only decoded records and only the columns a query reads.
+    """
+    return merge_copies(decoded(_flat_columns(parse_records(log, captured, image), F.col("reason"))))
+
+
+def reject_records(log: DataFrame, captured: DataFrame) -> DataFrame:
+    """Rejected records of a bounded log, one row per distinct record."""
+    return merge_copies(rejects(_flat_columns(parse_records(log, captured), F.col("reason"))))
+
+
 def decode_changes(log: DataFrame, captured: DataFrame) -> DataFrame:
     """Typed envelope fields of every decoded change, one row per distinct record."""
-    return changes_view(decoded(classify_records(log, captured)))
+    return changes_view(decode_records(log, captured))
 
 
 def changes_view(changes: DataFrame) -> DataFrame:

@@ -100,12 +100,39 @@ def daily_summary(ticks: DataFrame, by: Sequence[str] = ("topic",)) -> DataFrame
 
 
 def hourly_bars_with_drawdown(ticks: DataFrame, by: Sequence[str] = ("topic",)) -> DataFrame:
-    """UTC hourly bars plus each hour's own drawdown."""
-    from tickflow.operators import bars
+    """UTC hourly bars plus each hour's own drawdown, from one per-instant aggregate.
 
-    hourly = bars.hourly_ohlc(ticks, "UTC", by)
-    dd = bucket_summaries(ticks, by, "hour").select(*by, F.col("bucket").alias("hour"), F.col("mdd").alias("max_drawdown"))
-    return hourly.join(dd, [*by, "hour"], "left")
+    The per-instant rows carry both the bar's pieces (first and last price by
+    ``seq``, extremes, count) and the drawdown's (``hi``/``lo``); one window
+    over each (series, hour) and one aggregation finish both.
+    """
+    hour = tm.utc_hour("datetime_created")
+    seq = F.col("seq")
+    inst = (
+        ticks.withColumn("hour", hour)
+        .groupBy(*by, "hour", "datetime_created")
+        .agg(
+            F.min_by("price", seq).alias("_o"),
+            F.max_by("price", seq).alias("_c"),
+            F.max(_price()).alias("hi"),
+            F.min(_price()).alias("lo"),
+            F.count(F.lit(1)).alias("_n"),
+        )
+    )
+    prev_hi = F.max("hi").over(_earlier([*by, "hour"], "datetime_created"))
+    t = F.col("datetime_created")
+    return (
+        inst.withColumn("d", prev_hi - F.col("lo"))
+        .groupBy(*by, "hour")
+        .agg(
+            F.min_by("_o", t).alias("open_price"),
+            F.max("hi").cast("int").alias("max_price"),
+            F.min("lo").cast("int").alias("min_price"),
+            F.max_by("_c", t).alias("close_price"),
+            F.sum("_n").alias("ticks"),
+            F.max("d").alias("max_drawdown"),
+        )
+    )
 
 
 # ------------------------------------------------------------- with dates

@@ -43,7 +43,8 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _changes(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.decoded(_records(spark, root))
+    log, captured = _log(spark, root)
+    return cdc.decode_records(log, captured)
 
 
 def _change_ticks(spark: SparkSession, root: str, precision: str = "second") -> DataFrame:
@@ -194,7 +195,8 @@ def decode_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.rejects(_records(spark, root))
+    log, captured = _log(spark, root)
+    return cdc.reject_records(log, captured)
 
 
 def change_row_images(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +221,7 @@ def changes_to_ticks_micro(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_changes_to_ticks(spark: SparkSession, root: str) -> DataFrame:
     log, captured = _log(spark, root)
-    return cdc.to_ticks(cdc.decoded(cdc.classify_records_conformed(log, captured)), "second")
+    return cdc.to_ticks(cdc.merge_copies(cdc.decoded(cdc.classify_records_conformed(log, captured, False))), "second")
 
 
 def encode_changes(spark: SparkSession, root: str) -> DataFrame:
