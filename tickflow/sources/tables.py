@@ -168,3 +168,32 @@ def stage_replay(log: DataFrame, out_dir: str, files: int = 8) -> str:
             cond = cond & (us < F.lit(hi))
         log.where(cond).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/chunk-{i:05d}")
     return f"{out_dir}/chunk-*"
+
+
+# ------------------------------------------------------------- snapshots
+
+
+def read_snapshot(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    split_by: str = "datetime_created",
+    lower=None,
+    upper=None,
+    partitions: int = 8,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Full read of one source table over JDBC, split into ``partitions`` ranges of ``split_by``.
+
+    Returns the table's rows as snapshot-read changes (``op = 'r'``).  Range
+    splits may overlap at their bounds, so merge repeated rows before use.
+    """
+    props = dict(properties or {})
+    if lower is not None and upper is not None:
+        df = spark.read.jdbc(
+            url, table, column=split_by, lowerBound=lower, upperBound=upper, numPartitions=partitions,
+            properties=props,
+        )
+    else:
+        df = spark.read.jdbc(url, table, properties=props)
+    return df.select("datetime_created", "price", "volume", F.lit("r").alias("op"))
