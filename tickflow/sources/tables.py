@@ -156,17 +156,21 @@ def stage_replay(log: DataFrame, out_dir: str, files: int = 8) -> str:
     Returns the glob to stream from.
     """
     us = F.unix_micros("timestamp")
-    cuts = sorted({int(c) for c in log.select(us.alias("_us")).approxQuantile(
-        "_us", [i / files for i in range(1, files)], 0.001)})
-    edges = [None, *cuts, None]
-    for i in range(len(edges) - 1):
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (us >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (us < F.lit(hi))
-        log.where(cond).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/chunk-{i:05d}")
+    bounded = log.persist()
+    try:
+        cuts = sorted({int(c) for c in bounded.select(us.alias("_us")).approxQuantile(
+            "_us", [i / files for i in range(1, files)], 0.001)})
+        edges = [None, *cuts, None]
+        for i in range(len(edges) - 1):
+            lo, hi = edges[i], edges[i + 1]
+            cond = F.lit(True)
+            if lo is not None:
+                cond = cond & (us >= F.lit(lo))
+            if hi is not None:
+                cond = cond & (us < F.lit(hi))
+            bounded.where(cond).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/chunk-{i:05d}")
+    finally:
+        bounded.unpersist()
     return f"{out_dir}/chunk-*"
 
 

@@ -61,13 +61,7 @@ def read_latest_version(spark: SparkSession, path: str, schema: T.StructType | N
 
 def latest_revisions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Collapses a revision log (rows tagged with ``ingest_batch``) to the newest row per key."""
-    df = spark.read.parquet(path)
-    values = [c for c in df.columns if c not in (*keys, tables.INGEST_BATCH)]
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), F.col(tables.INGEST_BATCH)).alias("_v"))
-        .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-    )
+    return latest_rows(spark.read.parquet(path), keys)
 
 
 class RevisionSink:
@@ -121,10 +115,13 @@ class AuditSink:
 class DrawdownSink:
     """Keeps the all-history maximum drawdown per topic exact for any lateness.
 
-    Each batch's ticks are stored by date; the hourly summaries of the days the
-    batch touched are recomputed from the store (so late ticks land in the
-    right hour whatever their arrival order), and the per-topic fold over all
-    summaries is written as a new result version.
+    Each batch's ticks are stored by date.  The hourly summaries of exactly the
+    (topic, hour) buckets the batch touched are recomputed from the stored
+    ticks of those buckets (so a late tick lands in the right hour whatever
+    its arrival order) and appended to a summary log tagged with the batch id;
+    the newest summary of every bucket is then folded per topic and written as
+    a new result version.  A batch costs the ticks of the buckets it touched
+    plus one row per bucket of history, never a rescan of all ticks.
     """
 
     def __init__(self, captured: DataFrame, work: str, store_ticks: bool = True):
@@ -145,21 +142,41 @@ class DrawdownSink:
 
     def refresh(self, ticks: DataFrame, batch_id: int) -> None:
         spark = _spark(ticks)
-        days = touched_days(tables.with_date(ticks))
-        if days:
-            stored = tables.read_batches(spark, self.store).where(F.col("date").isin(days))
-            summaries = drawdown.bucket_summaries(stored).withColumn("date", tm.utc_date("bucket"))
-            summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "date"
-            ).parquet(self.summaries)
+        touched = (
+            tables.with_date(ticks).select("topic", "date", tm.utc_hour("datetime_created").alias("bucket")).distinct()
+        ).persist()
+        try:
+            days = touched_days(touched)
+            if days:
+                stored = (
+                    tables.read_batches(spark, self.store)
+                    .where(F.col("date").isin(days))
+                    .withColumn("bucket", tm.utc_hour("datetime_created"))
+                    .join(touched.drop("date"), ["topic", "bucket"], "left_semi")
+                )
+                fresh = drawdown.bucket_summaries(stored).withColumn("date", tm.utc_date("bucket"))
+                tables.write_batch(fresh, self.summaries, batch_id, ("date",))
+        finally:
+            touched.unpersist()
         if _exists(spark, self.summaries):
-            folded = drawdown.max_drawdown_of_summaries(spark.read.parquet(self.summaries).drop("date"))
+            current = latest_rows(spark.read.parquet(self.summaries), ["topic", "bucket"])
+            folded = drawdown.max_drawdown_of_summaries(current.select("topic", "bucket", "hi", "lo", "mdd"))
             write_version(folded, self.result, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_latest_version(spark, self.result)
 
 
+def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Newest row per key of a log whose rows carry ``ingest_batch``."""
+    values = [c for c in log.columns if c not in (*keys, tables.INGEST_BATCH)]
+    return (
+        log.groupBy(*keys)
+        .agg(F.max_by(F.struct(*values), F.col(tables.INGEST_BATCH)).alias("_v"))
+        .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    )
+
+
 class LiveViewsSink:
     """Keeps the last-hour range, open and close current.
 
