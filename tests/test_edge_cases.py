@@ -304,3 +304,34 @@ def test_limit_by_keeps_first_n(spark):
     t = ticks_df(spark, [(s, at(10, 0, s % 5), s) for s in range(1, 10)])
     got = bars.first_ticks_per_hour(t, 3).orderBy("rank").collect()
     assert [(r.rank, r.seq) for r in got] == [(1, 5), (2, 1), (3, 6)]
+
+
+def test_conform_ticks_rounds_and_fills_time(spark):
+    rows = spark.createDataFrame(
+        [(TOPIC, 12.5, -2.5, None, 1), (TOPIC, 7.49, 3.0, dt.datetime(2024, 1, 1, tzinfo=UTC), 2)],
+        "topic string, price double, volume double, datetime_created timestamp, seq long",
+    )
+    default = F.lit(dt.datetime(2024, 5, 5, tzinfo=UTC)).cast("timestamp")
+    got = {r.seq: r for r in cdc.conform_ticks(rows, default).collect()}
+    assert (got[1].price, got[1].volume, naive(got[1].datetime_created)) == (13, -3, dt.datetime(2024, 5, 5))
+    assert (got[2].price, got[2].volume) == (7, 3)
+
+
+def test_tick_table_is_created_once_and_registered(spark, tmp_path):
+    from tickflow.sources import tables
+
+    path = str(tmp_path / "ticks")
+    tables.create_tick_table(spark, path, name="tickflow_test.ticks")
+    t = ticks_df(spark, BOUNDARY_TICKS).withColumn("partition", F.lit(0)).withColumn("offset", F.col("seq"))
+    tables.append_ticks(t.select(*[f.name for f in S.RECORD_TICK.fields]), path)
+    tables.create_tick_table(spark, path, name="tickflow_test.ticks")
+    assert tables.read_ticks(spark, path).count() == len(BOUNDARY_TICKS)
+    spark.catalog.recoverPartitions("tickflow_test.ticks")
+    assert spark.table("tickflow_test.ticks").count() == len(BOUNDARY_TICKS)
+    since = tables.read_ticks(spark, path, since=at(10, 30, 0))
+    assert since.count() == 4
+
+
+def test_trailing_defaults_to_now(spark):
+    t = ticks_df(spark, BOUNDARY_TICKS)
+    assert views.trailing(t).count() == 0

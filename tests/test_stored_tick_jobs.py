@@ -17,6 +17,7 @@ CASES = [
     (batch.window_open_close, bars.WINDOW_OPEN_CLOSE_SQL),
     (batch.join_bars, bars.JOIN_BARS_SQL),
     (batch.first_ticks_per_hour, bars.FIRST_TICKS_PER_HOUR_SQL),
+    (batch.hourly_vwap, bars.HOURLY_VWAP_SQL),
     (batch.max_drawdown, drawdown.MAX_DRAWDOWN_SQL),
     (batch.range_ratio, drawdown.RANGE_RATIO_SQL),
     (batch.relative_drawdown, drawdown.RELATIVE_DRAWDOWN_SQL),

@@ -86,11 +86,3 @@ def local_hour_start(t: Column | str, tz: str = TEHRAN) -> Column:
 def local_time(t: Column | str, tz: str = TEHRAN) -> Column:
     """Wall-clock time of ``t`` in ``tz`` as ``TIMESTAMP_NTZ`` (UTC session)."""
     return F.from_utc_timestamp(_col(t), tz).cast("timestamp_ntz")
-
-
-def hour_bucket(t: Column | str, tz: str = "UTC") -> Column:
-    return local_hour_start(t, tz)
-
-
-def window_bounds(start: Column, size_micros: int) -> tuple[Column, Column]:
-    return start, F.timestamp_micros(F.unix_micros(start) + F.lit(size_micros))

@@ -170,6 +170,37 @@ def join_bars(ranges: DataFrame, endpoints: DataFrame, by: Sequence[str] = ("top
     )
 
 
+# --------------------------------------------------------------------- VWAP
+
+
+def hourly_vwap(ticks: DataFrame, by: Sequence[str] = ("topic",)) -> DataFrame:
+    """Volume-weighted average price and traded volume per series and UTC hour.
+
+    A tick trades when both its price and volume are present.  ``vwap`` is
+    ``sum(price * volume) / sum(volume)`` over traded ticks, in double
+    precision (null when no volume traded); ``volume`` and ``trades`` are
+    exact.  One hash aggregate with map-side combine.
+    """
+    traded = F.col("price").isNotNull() & F.col("volume").isNotNull()
+    vol = F.when(traded, F.col("volume").cast("long"))
+    notional = F.when(traded, F.col("price").cast("double") * F.col("volume").cast("double"))
+    return (
+        ticks.groupBy(*by, tm.utc_hour("datetime_created").alias("hour"))
+        .agg(
+            F.count_if(traded).alias("trades"),
+            F.sum(vol).alias("volume"),
+            F.sum(notional).alias("_notional"),
+        )
+        .select(
+            *by,
+            "hour",
+            "trades",
+            "volume",
+            F.when(F.col("volume") != 0, F.col("_notional") / F.col("volume")).alias("vwap"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- quantiles
 
 QUANTILE_ACCURACY = 1000  # rank error at most n / 1000
@@ -386,6 +417,17 @@ FROM stored_ticks
 GROUP BY ALL
 """
 
+HOURLY_VWAP_SQL = """
+SELECT topic, date_trunc('hour', datetime_created AT TIME ZONE 'UTC') AS hour,
+       count_if(coalesce(price IS NOT NULL AND volume IS NOT NULL, false)) AS trades,
+       sum(CASE WHEN price IS NOT NULL AND volume IS NOT NULL THEN volume::BIGINT END) AS volume,
+       CASE WHEN sum(CASE WHEN price IS NOT NULL AND volume IS NOT NULL THEN volume::BIGINT END) <> 0
+            THEN sum(CASE WHEN price IS NOT NULL AND volume IS NOT NULL THEN price::DOUBLE * volume::DOUBLE END)
+                 / sum(CASE WHEN price IS NOT NULL AND volume IS NOT NULL THEN volume::BIGINT END) END AS vwap
+FROM stored_ticks
+GROUP BY ALL
+"""
+
 FIRST_TICKS_PER_HOUR_SQL = """
 SELECT topic, hour, rank, price, volume, datetime_created, seq
 FROM (

@@ -341,6 +341,24 @@ def classify_records_conformed(log: DataFrame, captured: DataFrame, distinct: bo
     return merge_copies(flat) if distinct else flat
 
 
+def conform_ticks(rows: DataFrame, default_time: Column | None = None) -> DataFrame:
+    """Conforms raw tick rows to the tick types the source table enforces.
+
+    Fractional prices and volumes are rounded to the nearest integer, halves
+    away from zero (a bare cast would truncate), and a missing row time takes
+    ``default_time`` (the current time by default), as the source's column
+    default does.
+    """
+    fill = default_time if default_time is not None else F.current_timestamp()
+    return rows.withColumns(
+        {
+            "price": _round_half_away(F.col("price").cast("double")).cast("int"),
+            "volume": _round_half_away(F.col("volume").cast("double")).cast("int"),
+            "datetime_created": F.coalesce(F.col("datetime_created").cast("timestamp"), fill),
+        }
+    )
+
+
 # ------------------------------------------------------------------ encoding
 
 

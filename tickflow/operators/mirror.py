@@ -32,13 +32,6 @@ def op_code(op: Column | str = "op") -> Column:
     return expr
 
 
-def op_name(code: Column) -> Column:
-    expr = None
-    for name, value in OP_CODES.items():
-        expr = (F.when(code == value, F.lit(name)) if expr is None else expr.when(code == value, F.lit(name)))
-    return expr
-
-
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The winning change per (topic, key time): the one with the largest ``source_lsn``.
 

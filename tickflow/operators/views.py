@@ -28,23 +28,26 @@ def latest_time(ticks: DataFrame) -> dt.datetime | None:
     return ticks.agg(F.max("datetime_created")).first()[0]
 
 
-def _as_of_col(as_of: dt.datetime | Column) -> Column:
+def _as_of_col(as_of: dt.datetime | Column | None) -> Column:
+    """The look-back's reference instant; ``None`` means the current time."""
+    if as_of is None:
+        return F.current_timestamp()
     return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
 
 
-def trailing(ticks: DataFrame, as_of: dt.datetime | Column, span: str = LOOK_BACK) -> DataFrame:
-    """Ticks at or after ``as_of - span``."""
+def trailing(ticks: DataFrame, as_of: dt.datetime | Column | None = None, span: str = LOOK_BACK) -> DataFrame:
+    """Ticks at or after ``as_of - span`` (``as_of`` defaults to the current time)."""
     bound = _as_of_col(as_of) - F.expr(f"INTERVAL {span}")
     out = ticks.where(F.col("datetime_created") >= bound)
-    if "date" in ticks.columns and not isinstance(as_of, Column):
-        lower = (as_of - _span_delta(span)).astimezone(dt.timezone.utc).date() if as_of.tzinfo else (
-            as_of - _span_delta(span)
-        ).date()
-        out = out.where(F.col("date") >= F.lit(lower))
+    if "date" in ticks.columns and isinstance(as_of, dt.datetime):
+        lower = as_of - span_delta(span)
+        day = lower.astimezone(dt.timezone.utc).date() if lower.tzinfo else lower.date()
+        out = out.where(F.col("date") >= F.lit(day))
     return out
 
 
-def _span_delta(span: str) -> dt.timedelta:
+def span_delta(span: str) -> dt.timedelta:
+    """``"1 hour"`` as a ``timedelta``."""
     n, unit = span.split()
     unit = unit.rstrip("s").lower()
     return dt.timedelta(**{f"{unit}s": int(n)})

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickflow.operators import bars, cdc, drawdown, mirror, monitor, views
 from tickflow.session import new_work_dir, use_utc
@@ -83,6 +82,10 @@ def join_bars(spark: SparkSession, root: str) -> DataFrame:
     return bars.join_bars(bars.window_range(ticks), bars.window_open_close(ticks))
 
 
+def hourly_vwap(spark: SparkSession, root: str) -> DataFrame:
+    return bars.hourly_vwap(_stored(spark, root))
+
+
 def approx_hourly_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return bars.hourly_quantiles(_stored(spark, root))
 
@@ -247,8 +250,7 @@ def upsert_ticks_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Merges the stored ticks by key and writes the merged tick table."""
     out = new_work_dir(spark, "ticks-by-key")
     merged = mirror.merge_ticks_by_key(_stored(spark, root))
-    tables.append_ticks(merged.withColumn("partition", F.lit(None).cast("int")).withColumn(
-        "offset", F.lit(None).cast("long")), out)
+    tables.append_ticks(merged, out)
     return spark.read.parquet(out).select("topic", "datetime_created", "price", "volume", "seq")
 
 

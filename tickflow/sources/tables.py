@@ -33,15 +33,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 # ------------------------------------------------------------- tick table
 
 
-def create_tick_table(spark: SparkSession, path: str, schema: T.StructType = TICK_TABLE) -> DataFrame:
+def create_tick_table(
+    spark: SparkSession, path: str, schema: T.StructType = TICK_TABLE, name: str | None = None
+) -> DataFrame:
     """Creates the tick table at ``path`` if absent and returns it.
 
-    An existing table is left as it is.
+    An existing table is left as it is.  With ``name`` (``db.table``) the
+    namespace and a Parquet table over ``path``, partitioned by ``date``, are
+    also registered in the session catalog if absent; the catalog tracks the
+    table's partitions, so after appends by path call
+    ``spark.catalog.recoverPartitions(name)``.
     """
     try:
         spark.read.parquet(path).schema
     except AnalysisException:
         spark.createDataFrame([], schema).write.mode("append").partitionBy("date").parquet(path)
+    if name:
+        if "." in name:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY (date) LOCATION '{path}'"
+        )
+        spark.catalog.recoverPartitions(name)
     return read_ticks(spark, path, schema=schema)
 
 

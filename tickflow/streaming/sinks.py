@@ -14,10 +14,9 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickflow.functions import times as tm
-from tickflow.operators import bars, cdc, drawdown, mirror, views
+from tickflow.operators import cdc, drawdown, mirror, views
 from tickflow.sources import tables
 
 MAX_TOUCHED_DAYS = 100_000
@@ -51,12 +50,11 @@ def write_version(df: DataFrame, path: str, batch_id: int) -> None:
     ).partitionBy(VERSION).parquet(path)
 
 
-def read_latest_version(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of a result written by :func:`write_version`."""
     df = spark.read.parquet(path)
     latest = df.agg(F.max(VERSION)).first()[0]
-    out = df.where(F.col(VERSION) == F.lit(latest)).drop(VERSION)
-    return out
+    return df.where(F.col(VERSION) == F.lit(latest)).drop(VERSION)
 
 
 def latest_revisions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
@@ -200,7 +198,7 @@ class LiveViewsSink:
         if not candidates:
             return
         as_of = max(candidates)
-        since = as_of - views._span_delta(views.LOOK_BACK)
+        since = as_of - views.span_delta(views.LOOK_BACK)
         stored = tables.read_ticks(spark, self.tick_path, since=since)
         write_version(views.recent_views(stored, as_of, self.tz), self.result, batch_id)
 
@@ -309,7 +307,3 @@ class DedupeSink:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop("key_date", tables.INGEST_BATCH)
-
-
-def bars_order() -> tuple[str, ...]:
-    return bars.RECORD_ORDER
