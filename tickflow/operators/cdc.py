@@ -183,13 +183,19 @@ def rejects(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_records(log: DataFrame, captured: DataFrame, image: T.StructType = S.IMAGE) -> DataFrame:
+def decode_records(
+    log: DataFrame, captured: DataFrame, image: T.StructType = S.IMAGE, merge: bool = True
+) -> DataFrame:
     """Decoded changes of a bounded log, one row per distinct record.
 
     The filter runs before copies are merged (copies decode alike), so the
     merge shuffles only decoded records and only the columns a query reads.
+    Consumers whose result a repeated identical record cannot change (largest
+    log position wins, extremes, first and last by record order) pass
+    ``merge=False`` and skip that shuffle.
     """
-    return merge_copies(decoded(_flat_columns(parse_records(log, captured, image), F.col("reason"))))
+    changes = decoded(_flat_columns(parse_records(log, captured, image), F.col("reason")))
+    return merge_copies(changes) if merge else changes
 
 
 def reject_records(log: DataFrame, captured: DataFrame) -> DataFrame:

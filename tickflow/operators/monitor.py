@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions import times as tm
@@ -19,18 +19,28 @@ HLL_LG_K = 14  # sketch size 2^14: about 0.8% standard error, exact for small se
 MAX_CONSUMER_GROUPS = 10_000
 
 
-def change_op_counts(records: DataFrame) -> DataFrame:
-    """Per topic and UTC hour of arrival: records by kind (law: records is their sum)."""
-    ok = ~F.col("is_tombstone") & F.col("reason").isNull()
+KINDS = ("r", "c", "u", "d", "tombstones", "rejects")
 
-    def n(cond: Column) -> Column:
-        return F.count_if(cond)
 
-    return records.groupBy("topic", tm.utc_hour("timestamp").alias("hour")).agg(
+def record_kinds(records: DataFrame) -> DataFrame:
+    """Record identity, broker time and a small integer kind code per record."""
+    kind = (
+        F.when(F.col("is_tombstone"), F.lit(KINDS.index("tombstones")))
+        .when(F.col("reason").isNotNull(), F.lit(KINDS.index("rejects")))
+    )
+    for op in ("r", "c", "u", "d"):
+        kind = kind.when(F.col("op") == op, F.lit(KINDS.index(op)))
+    return records.select("topic", "partition", "offset", "timestamp", kind.alias("kind"))
+
+
+def change_op_counts(kinds: DataFrame) -> DataFrame:
+    """Per topic and UTC hour of arrival: records by kind (law: records is their sum).
+
+    ``kinds`` has one row per distinct record (see :func:`record_kinds`).
+    """
+    return kinds.groupBy("topic", tm.utc_hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
-        *[n(ok & (F.col("op") == op)).alias(op) for op in ("r", "c", "u", "d")],
-        n(F.col("is_tombstone")).alias("tombstones"),
-        n(F.col("reason").isNotNull()).alias("rejects"),
+        *[F.count_if(F.col("kind") == i).alias(name) for i, name in enumerate(KINDS)],
     )
 
 

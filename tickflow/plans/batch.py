@@ -36,18 +36,20 @@ def _log(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _records(spark: SparkSession, root: str) -> DataFrame:
+def _changes(spark: SparkSession, root: str) -> DataFrame:
     log, captured = _log(spark, root)
-    return cdc.classify_records(log, captured)
+    return cdc.decode_records(log, captured)
 
 
-def _changes(spark: SparkSession, root: str) -> DataFrame:
+def _change_ticks(spark: SparkSession, root: str, precision: str = "second", merge: bool = True) -> DataFrame:
     log, captured = _log(spark, root)
-    return cdc.decode_records(log, captured)
+    return cdc.to_ticks(cdc.decode_records(log, captured, merge=merge), precision)
 
 
-def _change_ticks(spark: SparkSession, root: str, precision: str = "second") -> DataFrame:
-    return cdc.to_ticks(_changes(spark, root), precision)
+def _unmerged_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded changes with record copies left in, for results copies cannot change."""
+    log, captured = _log(spark, root)
+    return cdc.decode_records(log, captured, merge=False)
 
 
 # ------------------------------------------------------------------ bars
@@ -142,7 +144,7 @@ def range_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def max_drawdown_from_changes(spark: SparkSession, root: str) -> DataFrame:
-    return drawdown.max_drawdown(_change_ticks(spark, root))
+    return drawdown.max_drawdown(_change_ticks(spark, root, merge=False))
 
 
 # ----------------------------------------------------------------- views
@@ -186,7 +188,7 @@ def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_views_from_changes(spark: SparkSession, root: str) -> DataFrame:
-    ticks = _change_ticks(spark, root)
+    ticks = _change_ticks(spark, root, merge=False)
     return views.recent_views(ticks, views.latest_time(ticks))
 
 
@@ -242,7 +244,7 @@ def mirror_source_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rebuilds the source tables, writes the mirror keyed by (topic, datetime_created)
     under the checkpoint folder, and returns it as written."""
     out = new_work_dir(spark, "mirror")
-    mirror.write_mirror(mirror.mirror_source_tables(_changes(spark, root)), out)
+    mirror.write_mirror(mirror.mirror_source_tables(_unmerged_changes(spark, root)), out)
     return spark.read.parquet(out).select("topic", "datetime_created", "price", "volume", "source_lsn")
 
 
@@ -267,7 +269,7 @@ def diff_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_log_with_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    changes = _changes(spark, root)
+    changes = _unmerged_changes(spark, root)
     snaps = tables.read_table(spark, root, "table_snapshots")
     captured = tables.read_table(spark, root, "captured_tables")
     return mirror.reconcile(changes, snaps, captured)
@@ -277,7 +279,9 @@ def reconcile_log_with_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_op_counts(spark: SparkSession, root: str) -> DataFrame:
-    return monitor.change_op_counts(_records(spark, root))
+    log, captured = _log(spark, root)
+    parsed = cdc.classify_records(log, captured, distinct=False)
+    return monitor.change_op_counts(cdc.merge_copies(monitor.record_kinds(parsed)))
 
 
 def capture_latency_by_hour(spark: SparkSession, root: str) -> DataFrame:
