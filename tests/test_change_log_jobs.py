@@ -77,3 +77,22 @@ def test_approx_distinct_keys_within_bounds(spark, sf_dir, duck):
             assert est == d
         else:
             assert abs(est - d) <= 0.05 * d
+
+
+def test_encoded_stored_ticks_decode_back_exactly(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from tickflow.functions import schemas as S
+
+    stored = spark.read.parquet(f"{sf_dir}/stored_ticks.parquet")
+    enc = batch.encode_changes(spark, sf_dir).withColumn("offset", F.monotonically_increasing_id())
+    log = enc.select(
+        F.lit(b"{}").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "topic",
+        F.lit(0).alias("partition"), "offset", F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    captured = spark.read.parquet(f"{sf_dir}/captured_tables.parquet").withColumn("envelope", F.lit("wrapped"))
+    back = cdc.to_ticks(cdc.decode_records(log, captured), "micro").select(*[f.name for f in S.TICK.fields])
+    assert back.count() == stored.count()
+    assert back.exceptAll(stored.select(*[f.name for f in S.TICK.fields])).count() == 0
+    assert stored.select(*[f.name for f in S.TICK.fields]).exceptAll(back).count() == 0
