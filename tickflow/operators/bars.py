@@ -332,7 +332,7 @@ WINDOW_SUMMARY_SCHEMA = (
 )
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------------ result statements (DuckDB)
 # DuckDB statements over the same tables that state what the bar jobs return;
 # the test suite compares the jobs with them.
 

@@ -420,7 +420,7 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------------ result statements (DuckDB)
 # DuckDB statements of the decoding rules over the change log, written from
 # the rules rather than from the Spark plan; the tests compare the jobs with
 # them.  RECORDS_SQL yields one row per distinct record with its reason.

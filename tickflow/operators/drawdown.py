@@ -287,7 +287,7 @@ def range_ratio(ticks: DataFrame, by: Sequence[str] = ("topic",)) -> DataFrame:
     return ticks.groupBy(*by).agg(F.when(hi > 0, (hi - lo) / hi).alias("ratio"))
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------------ result statements (DuckDB)
 # DuckDB statements that state the drawdown results by their definitions
 # (quadratic where the definition is); the tests compare the jobs with them.
 

@@ -281,7 +281,7 @@ def reconcile(changes: DataFrame, snapshots: DataFrame, captured: DataFrame) ->
     )
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------------ result statements (DuckDB)
 
 UPSERT_TICKS_BY_KEY_SQL = """
 SELECT topic, datetime_created AT TIME ZONE 'UTC' AS datetime_created,

@@ -172,7 +172,7 @@ def next_commits(ticks_written: DataFrame, group: str) -> DataFrame:
     ).select("group_id", "topic", "partition", "committed_offset", "committed_at")
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------------ result statements (DuckDB)
 
 CONSUMER_LAG_SQL = """
 WITH ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM change_log GROUP BY ALL),

@@ -162,7 +162,7 @@ LEFT JOIN max_drawdown_view d ON d.topic = r.topic
 """
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------------ result statements (DuckDB)
 # DuckDB statements for the last-hour views over stored_ticks.
 
 _TEHRAN_HOUR = (

@@ -167,7 +167,7 @@ def live_views(
     return query, view_sink, dd_sink
 
 
-# ---------------------------------------------------------- reference SQL
+# ------------------------------------------------ result statements (DuckDB)
 # DuckDB statements of what the streaming bars hold once the whole log has
 # been read with no lateness limit: every tick counts, however late.
 
