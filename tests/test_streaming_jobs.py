@@ -23,7 +23,6 @@ CASES = [
         f'SELECT topic, op, source_lsn, key_time, "partition", "offset" FROM ({cdc.DEDUPE_CHANGES_SQL})',
     ),
     (streams.live_recent_views, views.RECENT_VIEWS_FROM_CHANGES_SQL),
-    (streams.stream_live_ingest_and_views, views.RECENT_VIEWS_FROM_CHANGES_SQL),
 ]
 
 
@@ -65,3 +64,18 @@ def test_fan_out_runs_both_queries(spark, sf_dir, duck):
     assert_same_rows(to_pandas(bars), duck.execute(queries.STREAM_HOURLY_OHLC_SQL).df())
     dd = out.select("topic", F.col("topic_max_drawdown").alias("max_drawdown")).distinct()
     assert_same_rows(to_pandas(dd), duck.execute(drawdown.MAX_DRAWDOWN_FROM_CHANGES_SQL).df())
+
+
+def test_live_ingest_writes_table_quarantine_and_drawdown(spark, sf_dir, duck):
+    out = streams.live_ingest_and_views(spark, sf_dir)
+    assert_same_rows(to_pandas(out["views"]), duck.execute(views.RECENT_VIEWS_FROM_CHANGES_SQL).df())
+    assert_same_rows(
+        to_pandas(out["ticks"]),
+        duck.execute(f"SELECT *, CAST(datetime_created AS DATE) AS date FROM ({cdc.CHANGES_TO_TICKS_SQL})").df(),
+    )
+    assert_same_rows(
+        to_pandas(out["quarantine"].select("topic", "partition", "offset", "reason", "raw_value")),
+        duck.execute(cdc.CHANGE_REJECTS_SQL).df(),
+    )
+    for name in ("drawdown", "drawdown_on_demand"):
+        assert_same_rows(to_pandas(out[name]), duck.execute(drawdown.MAX_DRAWDOWN_FROM_CHANGES_SQL).df())

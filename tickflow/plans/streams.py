@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.operators import drawdown
 from tickflow.session import new_work_dir, use_utc
 from tickflow.sources import tables
 from tickflow.streaming import queries, sinks
@@ -134,14 +135,33 @@ def live_recent_views(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stream_live_ingest_and_views(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest, last-hour views and drawdown summaries maintained by one query."""
+def live_ingest_and_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Runs ingest, last-hour views and drawdown summaries as one query.
+
+    Returns the final views, the tick table written on the way, its
+    quarantine, and the drawdown view as maintained after each batch and as
+    read on demand from the tick table.
+    """
     work, glob, captured = _replay(spark, root, "live")
-    q, views_sink, _ = queries.live_views(_stream(spark, glob), captured, work, f"{work}/checkpoint", with_drawdown=True)
-    queries.run(q)
-    return views_sink.read(spark).select(
-        "topic", "hour", "min_price", "max_price", "open_price", "open_time", "close_price", "close_time", "as_of"
+    q, views_sink, dd_sink = queries.live_views(
+        _stream(spark, glob), captured, work, f"{work}/checkpoint", with_drawdown=True
     )
+    queries.run(q)
+    ticks = tables.read_batches(spark, f"{work}/ticks")
+    return {
+        "views": views_sink.read(spark).select(
+            "topic", "hour", "min_price", "max_price", "open_price", "open_time", "close_price", "close_time", "as_of"
+        ),
+        "ticks": ticks.select(*_RECORD_TICK_COLUMNS, "date"),
+        "quarantine": tables.read_batches(spark, f"{work}/quarantine"),
+        "drawdown": dd_sink.read(spark).select("topic", "max_drawdown"),
+        "drawdown_on_demand": drawdown.max_drawdown(ticks),
+    }
+
+
+def stream_live_ingest_and_views(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest, last-hour views and drawdown summaries maintained by one query; returns the views."""
+    return live_ingest_and_views(spark, root)["views"]
 
 
 def stream_fan_out(spark: SparkSession, root: str) -> DataFrame:
