@@ -151,10 +151,10 @@ def classify_records(
     """Every record of the log, decoded and classified, one row per distinct record.
 
     A record listed twice in the log (same topic, partition and offset) is the
-    same record with the same bytes, so after decoding its copies are equal
-    rows; ``distinct()`` merges them with a hash aggregate on the narrow decoded
-    columns instead of shuffling raw message bytes.  Streams pass
-    ``distinct=False`` and merge copies per micro-batch.
+    same record with the same bytes, so its copies decode alike and
+    :func:`merge_copies` keeps one per identity, shuffling decoded columns
+    rather than raw message bytes.  Streams pass ``distinct=False`` and merge
+    copies per micro-batch.
     """
     parsed = parse_records(log, captured, image)
     flat = _flat_columns(parsed, F.col("reason"))
