@@ -33,7 +33,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_result_statement(spark, sf_dir, duck, job, sql):
     actual = to_pandas(job(spark, sf_dir))
     expected = duck.execute(sql).df()
     assert_same_rows(actual, expected, float_tol=1e-9)
