@@ -96,3 +96,19 @@ def test_encoded_stored_ticks_decode_back_exactly(spark, sf_dir):
     assert back.count() == stored.count()
     assert back.exceptAll(stored.select(*[f.name for f in S.TICK.fields])).count() == 0
     assert stored.select(*[f.name for f in S.TICK.fields]).exceptAll(back).count() == 0
+
+
+def test_resume_positions_as_kafka_starting_offsets(spark, sf_dir, duck):
+    import json
+
+    from tickflow.operators import monitor as mon
+
+    offsets = spark.read.parquet(f"{sf_dir}/group_offsets.parquet")
+    spec = json.loads(mon.starting_offsets_json(mon.resume_positions(offsets, "tick-ingest")))
+    want = duck.execute("""
+        SELECT topic, "partition", arg_max(committed_offset, (committed_at, committed_offset))
+        FROM group_offsets WHERE group_id = 'tick-ingest' GROUP BY ALL
+    """).fetchall()
+    assert sum(len(v) for v in spec.values()) == len(want)
+    for topic, part, start in want:
+        assert spec[topic][str(part)] == start
