@@ -27,12 +27,19 @@ def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
+_SEEN: set[str] = set()
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet dataset exists at ``path`` (remembered once seen: sinks only add data)."""
+    if path in _SEEN:
+        return True
     try:
         spark.read.parquet(path).schema
-        return True
     except AnalysisException:
         return False
+    _SEEN.add(path)
+    return True
 
 
 def touched_days(df: DataFrame, column: str = "date") -> list[dt.date]:
@@ -187,17 +194,27 @@ class LiveViewsSink:
         self.tick_path = tick_path
         self.result = result_path
         self.tz = tz
+        self._as_of = None
+        self._as_of_loaded = False
+
+    def _previous_as_of(self, spark: SparkSession):
+        # Read once per run (after a restart it comes from the stored result),
+        # then carried along; it only ever grows.
+        if not self._as_of_loaded:
+            if _exists(spark, self.result):
+                self._as_of = read_latest_version(spark, self.result).agg(F.max("as_of")).first()[0]
+            self._as_of_loaded = True
+        return self._as_of
 
     def refresh(self, ticks: DataFrame, batch_id: int) -> None:
         spark = _spark(ticks)
         newest = ticks.agg(F.max("datetime_created")).first()[0]
-        previous = None
-        if _exists(spark, self.result):
-            previous = read_latest_version(spark, self.result).agg(F.max("as_of")).first()[0]
+        previous = self._previous_as_of(spark)
         candidates = [t for t in (newest, previous) if t is not None]
         if not candidates:
             return
         as_of = max(candidates)
+        self._as_of = as_of
         since = as_of - views.span_delta(views.LOOK_BACK)
         stored = tables.read_ticks(spark, self.tick_path, since=since)
         write_version(views.recent_views(stored, as_of, self.tz), self.result, batch_id)
