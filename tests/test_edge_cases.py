@@ -335,3 +335,16 @@ def test_tick_table_is_created_once_and_registered(spark, tmp_path):
 def test_trailing_defaults_to_now(spark):
     t = ticks_df(spark, BOUNDARY_TICKS)
     assert views.trailing(t).count() == 0
+
+
+def test_local_hours_keep_a_repeated_autumn_hour(spark):
+    from tickflow.functions import times as tm
+
+    # 2024-11-03 in New York: 01:00-02:00 local happens twice (05:00 and 06:00 UTC).
+    instants = [dt.datetime(2024, 11, 3, 5, 30, tzinfo=UTC), dt.datetime(2024, 11, 3, 6, 30, tzinfo=UTC)]
+    df = spark.createDataFrame([(t,) for t in instants], "t timestamp")
+    ny = [naive(r.h) for r in df.select(tm.local_hour_start("t", "America/New_York").alias("h")).orderBy("h").collect()]
+    assert ny == [dt.datetime(2024, 11, 3, 5, 0), dt.datetime(2024, 11, 3, 6, 0)]
+    # A zone 5:45 ahead of UTC starts its hours at a quarter past.
+    ktm = df.select(tm.local_hour_start("t", "Asia/Kathmandu").alias("h")).orderBy("h").collect()
+    assert [naive(r.h) for r in ktm] == [dt.datetime(2024, 11, 3, 5, 15), dt.datetime(2024, 11, 3, 6, 15)]
