@@ -164,11 +164,12 @@ def classify_records(
 def merge_copies(records: DataFrame) -> DataFrame:
     """One row per record identity.
 
-    Copies are rare, so a map-side combine would only cost hashing; the rows
-    are hash-partitioned on the record identity (which spreads a hot topic
-    across tasks by offset) and merged there.
+    A hash aggregate on (topic, partition, offset): copies collapse map-side
+    before the shuffle, so even a record repeated very many times costs one
+    row per map task, and the shuffle spreads a hot topic across tasks by
+    offset.
     """
-    return records.repartition(*S.RECORD_KEY).dropDuplicates(S.RECORD_KEY)
+    return records.dropDuplicates(S.RECORD_KEY)
 
 
 def decoded(records: DataFrame) -> DataFrame:
