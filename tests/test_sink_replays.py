@@ -58,3 +58,16 @@ def test_mirror_and_dedupe_batch_replay(spark):
     assert rows(d.read(spark)) == firsts_once
     # The redelivered insert (offset 4) is a copy of offset 0 and is not appended again.
     assert [r.offset for r in d.read(spark).where(F.col("op") == "c").collect()] == [0]
+
+
+def test_mirror_day_whose_rows_are_all_deleted(spark):
+    from test_edge_cases import WRAPPED_TOPIC, change, image, wrapped
+
+    w = work(spark, "mirror-deletes")
+    first = log_df(spark, [(WRAPPED_TOPIC, wrapped(change("c", None, image(5), 1)))])
+    second = log_df(spark, [(WRAPPED_TOPIC, wrapped(change("d", image(5), None, 2)))])
+    sink = sinks.MirrorSink(captured_df(spark), w)
+    sink(first, 0)
+    assert sink.read(spark).count() == 1
+    sink(second, 1)
+    assert sink.read(spark).count() == 0

@@ -242,7 +242,9 @@ class MirrorSink:
     The winning change per key of each batch (deletes included) is appended to
     a change store partitioned by the key's day; the mirror partitions of the
     touched days are then rebuilt from the store, where the largest log
-    position wins whatever the arrival order, and deleted rows are left out.
+    position wins whatever the arrival order.  A deleted key keeps a delete
+    marker in its day's partition, so a day whose rows were all deleted is
+    still rewritten, and reads of the mirror leave deleted rows out.
     """
 
     def __init__(self, captured: DataFrame, work: str):
@@ -276,15 +278,21 @@ class MirrorSink:
             F.max_by("after_volume", lsn).alias("volume"),
             F.max(lsn).alias("source_lsn"),
         )
-        visible = mirror.visible_rows(merged).withColumn(
-            "key_date", tm.utc_date(F.col("datetime_created").cast("timestamp"))
+        state = merged.select(
+            "topic",
+            tm.micros_to_ntz("key_us").alias("datetime_created"),
+            "price",
+            "volume",
+            "source_lsn",
+            (F.col("op_code") == F.lit(mirror.OP_CODES["d"])).alias("deleted"),
+            "key_date",
         )
-        visible.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("key_date").parquet(
+        state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("key_date").parquet(
             self.mirror
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.mirror).drop("key_date")
+        return spark.read.parquet(self.mirror).where(~F.col("deleted")).drop("key_date", "deleted")
 
 
 class DedupeSink:
