@@ -8,6 +8,8 @@ independent of the session time zone; only the conversions to and from
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,3 +88,15 @@ def local_hour_start(t: Column | str, tz: str = TEHRAN) -> Column:
 def local_time(t: Column | str, tz: str = TEHRAN) -> Column:
     """Wall-clock time of ``t`` in ``tz`` as ``TIMESTAMP_NTZ`` (UTC session)."""
     return F.from_utc_timestamp(_col(t), tz).cast("timestamp_ntz")
+
+
+def as_utc(value: dt.datetime | None) -> dt.datetime | None:
+    """A collected instant as an aware UTC ``datetime``.
+
+    PySpark hands ``TIMESTAMP`` values to the driver as naive datetimes on the
+    Python process's local clock; date arithmetic for partition pruning needs
+    the UTC reading.
+    """
+    if value is None:
+        return None
+    return value.astimezone(dt.timezone.utc)

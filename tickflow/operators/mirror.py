@@ -129,7 +129,7 @@ def snapshot_instants(snapshots: DataFrame) -> list[dt.datetime]:
     rows = snapshots.select("taken_at").distinct().orderBy("taken_at").limit(MAX_SNAPSHOT_INSTANTS + 1).collect()
     if len(rows) > MAX_SNAPSHOT_INSTANTS:
         raise ValueError(f"more than {MAX_SNAPSHOT_INSTANTS} snapshot instants")
-    return [r[0] for r in rows]
+    return [tm.as_utc(r[0]) for r in rows]
 
 
 def snapshot_bootstrap(snapshots: DataFrame, captured: DataFrame, at: dt.datetime | None = None) -> DataFrame:
@@ -139,7 +139,7 @@ def snapshot_bootstrap(snapshots: DataFrame, captured: DataFrame, at: dt.datetim
     the catalog of captured tables are left out.
     """
     if at is None:
-        at = snapshots.agg(F.min("taken_at")).first()[0]
+        at = tm.as_utc(snapshots.agg(F.min("taken_at")).first()[0])
     rows = distinct_snapshot_rows(
         snapshots.where(F.col("taken_at") == F.lit(at).cast("timestamp")).select(
             *SNAPSHOT_KEY, "price", "volume"

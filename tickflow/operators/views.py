@@ -25,7 +25,7 @@ LOOK_BACK = "1 hour"
 
 def latest_time(ticks: DataFrame) -> dt.datetime | None:
     """Newest ``datetime_created`` as a driver-side value (one scalar)."""
-    return ticks.agg(F.max("datetime_created")).first()[0]
+    return tm.as_utc(ticks.agg(F.max("datetime_created")).first()[0])
 
 
 def _as_of_col(as_of: dt.datetime | Column | None) -> Column:

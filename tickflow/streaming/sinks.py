@@ -202,13 +202,13 @@ class LiveViewsSink:
         # then carried along; it only ever grows.
         if not self._as_of_loaded:
             if _exists(spark, self.result):
-                self._as_of = read_latest_version(spark, self.result).agg(F.max("as_of")).first()[0]
+                self._as_of = tm.as_utc(read_latest_version(spark, self.result).agg(F.max("as_of")).first()[0])
             self._as_of_loaded = True
         return self._as_of
 
     def refresh(self, ticks: DataFrame, batch_id: int) -> None:
         spark = _spark(ticks)
-        newest = ticks.agg(F.max("datetime_created")).first()[0]
+        newest = tm.as_utc(ticks.agg(F.max("datetime_created")).first()[0])
         previous = self._previous_as_of(spark)
         candidates = [t for t in (newest, previous) if t is not None]
         if not candidates:
