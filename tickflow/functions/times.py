@@ -100,3 +100,9 @@ def as_utc(value: dt.datetime | None) -> dt.datetime | None:
     if value is None:
         return None
     return value.astimezone(dt.timezone.utc)
+
+
+def utc_instant(value: dt.datetime) -> dt.datetime:
+    """A caller's instant as aware UTC; a naive ``datetime`` is read on the UTC clock,
+    the clock of the tick model."""
+    return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value.astimezone(dt.timezone.utc)

@@ -141,7 +141,7 @@ def snapshot_bootstrap(snapshots: DataFrame, captured: DataFrame, at: dt.datetim
     if at is None:
         at = tm.as_utc(snapshots.agg(F.min("taken_at")).first()[0])
     rows = distinct_snapshot_rows(
-        snapshots.where(F.col("taken_at") == F.lit(at).cast("timestamp")).select(
+        snapshots.where(F.col("taken_at") == F.lit(tm.utc_instant(at)).cast("timestamp")).select(
             *SNAPSHOT_KEY, "price", "volume"
         )
     )

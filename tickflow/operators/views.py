@@ -32,17 +32,17 @@ def _as_of_col(as_of: dt.datetime | Column | None) -> Column:
     """The look-back's reference instant; ``None`` means the current time."""
     if as_of is None:
         return F.current_timestamp()
-    return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
+    return as_of if isinstance(as_of, Column) else F.lit(tm.utc_instant(as_of)).cast("timestamp")
 
 
 def trailing(ticks: DataFrame, as_of: dt.datetime | Column | None = None, span: str = LOOK_BACK) -> DataFrame:
-    """Ticks at or after ``as_of - span`` (``as_of`` defaults to the current time)."""
+    """Ticks at or after ``as_of - span`` (``as_of`` defaults to the current time; a
+    naive ``datetime`` is UTC)."""
     bound = _as_of_col(as_of) - F.expr(f"INTERVAL {span}")
     out = ticks.where(F.col("datetime_created") >= bound)
     if "date" in ticks.columns and isinstance(as_of, dt.datetime):
-        lower = as_of - span_delta(span)
-        day = lower.astimezone(dt.timezone.utc).date() if lower.tzinfo else lower.date()
-        out = out.where(F.col("date") >= F.lit(day))
+        lower = tm.utc_instant(as_of) - span_delta(span)
+        out = out.where(F.col("date") >= F.lit(lower.date()))
     return out
 
 

@@ -65,7 +65,7 @@ def read_ticks(
     since: dt.datetime | None = None,
     schema: T.StructType | None = None,
 ) -> DataFrame:
-    """Scans the tick table, optionally from ``since`` on.
+    """Scans the tick table, optionally from ``since`` on (a naive ``since`` is UTC).
 
     The time bound is applied to the stored column (row-group pruning) and, when
     the table is date-partitioned, to ``date`` as well (partition pruning).
@@ -73,10 +73,10 @@ def read_ticks(
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(path)
     if since is not None:
+        since = tm.utc_instant(since)
         df = df.where(F.col("datetime_created") >= F.lit(since).cast("timestamp"))
         if "date" in df.columns:
-            day = since.astimezone(dt.timezone.utc).date() if since.tzinfo else since.date()
-            df = df.where(F.col("date") >= F.lit(day))
+            df = df.where(F.col("date") >= F.lit(since.date()))
     return df
 
 
