@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, to_pandas
 from tickflow.operators import cdc, drawdown, mirror, views
-from tickflow.plans import batch, streams
+from tickflow.plans import streams
 from tickflow.streaming import queries
 
 CASES = [
