@@ -348,3 +348,17 @@ def test_local_hours_keep_a_repeated_autumn_hour(spark):
     # A zone 5:45 ahead of UTC starts its hours at a quarter past.
     ktm = df.select(tm.local_hour_start("t", "Asia/Kathmandu").alias("h")).orderBy("h").collect()
     assert [naive(r.h) for r in ktm] == [dt.datetime(2024, 11, 3, 5, 15), dt.datetime(2024, 11, 3, 6, 15)]
+
+
+def test_kafka_source_without_its_package_says_what_is_missing(spark):
+    from tickflow.sources import tables
+
+    opts = {"kafka.bootstrap.servers": "localhost:9", "subscribe": "capture1.desk_test.holding"}
+    try:
+        tables.scan_changes(spark, opts)
+    except RuntimeError as err:
+        assert "spark-sql-kafka" in str(err)
+        with pytest.raises(RuntimeError, match="spark-sql-kafka"):
+            tables.read_changes(spark, opts)
+    else:
+        pytest.skip("Kafka connector installed")

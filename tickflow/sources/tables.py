@@ -134,10 +134,25 @@ def scan_changes(spark: SparkSession, source: str | dict[str, str]) -> DataFrame
     ``subscribe``/``subscribePattern``, ``startingOffsets``...).
     """
     if isinstance(source, dict):
-        return spark.read.format("kafka").options(**source).load()
+        return _kafka(lambda: spark.read.format("kafka").options(**source).load())
     return spark.read.schema(S.CHANGE_LOG).parquet(source)
 
 
+KAFKA_PACKAGE = "org.apache.spark:spark-sql-kafka-0-10_2.13"
+
+
+def _kafka(load):
+    try:
+        return load()
+    except AnalysisException as err:
+        if "kafka" in str(err).lower():
+            raise RuntimeError(
+                f"the Kafka source needs {KAFKA_PACKAGE}:<Spark version> on the classpath "
+                "(spark.jars.packages or --packages)"
+            ) from err
+        raise
+
+
 def read_changes(
     spark: SparkSession,
     source: str | dict[str, str],
@@ -152,7 +167,7 @@ def read_changes(
     """
     if isinstance(source, dict):
         opts = {"startingOffsets": "earliest", **source}
-        return spark.readStream.format("kafka").options(**opts).load()
+        return _kafka(lambda: spark.readStream.format("kafka").options(**opts).load())
     reader = spark.readStream.schema(S.CHANGE_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
