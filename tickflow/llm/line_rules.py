@@ -32,15 +32,15 @@ def _words(text: Column) -> Column:
 def line_fails(line: Column) -> Column:
     """True for a line that is symbol noise, shouting, a row of separators or boilerplate.
 
-    A line without a word passes: it carries no text that could be lost.
+    A line without a word passes: it carries no text that could be lost.  Only short
+    lines count as boilerplate, since a paragraph may well mention a licence.
     """
-    letters = F.greatest(F.char_length(line) - _count(line, WHITE), F.lit(1))
+    length = F.char_length(line)
     rules = [
-        _count(line, SYMBOLS) * 10 > letters,  # punctuation: over a tenth of the characters are symbols
-        _count(line, "!") * 10 > letters,
-        (letters > 12) & (line == F.upper(line)) & (line != F.lower(line)),
-        _count(line, "|•»›") >= 3,  # navigation: items between separators
-        line.rlike(BOILERPLATE),
+        _count(line, SYMBOLS + "!") * 12 > length,  # punctuation: over a twelfth of the line are symbols
+        line.rlike(r"^\P{Ll}{12,}+$") & line.rlike(r"\p{Lu}"),  # capitals only
+        line.rlike("[|•»›]") & (_count(line, "|•»›") >= 3),  # navigation: items between separators
+        (length < 300) & line.rlike(BOILERPLATE),
     ]
     return reduce(lambda a, b: a | b, rules)
 
@@ -51,11 +51,8 @@ def _repeated_words(docs: DataFrame, words: str, into: str) -> DataFrame:
     Each step is a column of its own, so that none is worked out again per element.
     """
     runs, order, places = f"{into}_runs", f"{into}_order", f"{into}_places"
-    hashes = lambda w: F.transform(F.col(w), lambda x: F.xxhash64(x))
-    pair = lambda a, b: F.xxhash64(a, b)
-    docs = docs.withColumn(runs, hashes(words))
-    tail = lambda k: F.slice(F.col(runs), k + 1, F.greatest(F.size(runs) - 2, F.lit(0)))
-    docs = docs.withColumn(runs, F.zip_with(F.zip_with(tail(0), tail(1), pair), tail(2), pair))
+    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    docs = docs.withColumn(runs, F.transform(starts, lambda x, i: F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2))))
     repeats = F.size(F.array_distinct(runs)) < F.size(runs)
     docs = docs.withColumn(
         order, F.when(repeats, F.sort_array(F.transform(runs, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))).otherwise(F.array().cast("array<struct<x:bigint,i:int>>"))
