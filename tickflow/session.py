@@ -9,7 +9,6 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,33 +22,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session.
+    """The shared folder for this session's checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    A cluster session without either raises, because streaming checkpoints
-    need durable shared storage; a local session gets a folder of its own.
+    It is ``spark.checkpoint.dir`` (or the context's checkpoint directory) where one
+    is set, and otherwise a folder in the session's warehouse, which every executor
+    can reach as well.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root and _is_local(spark):
-        # A single-machine session has no shared storage to name; its own
-        # temporary folder plays that part and is recorded in the session.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickflow-checkpoints-"))
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_DIR_CONF} to a shared folder (HDFS, object store or NFS) before running jobs "
-            "that keep streaming state or cut lineage"
-        )
-    return root.rstrip("/")
-
-
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints").rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
