@@ -7,13 +7,14 @@ components turn links into groups.
 
 Documents with equal shingle sets collapse into one node first, so a text copied
 a million times costs one node.  Within a band each node is compared with the
-band's smallest node; other pairs are only looked at where a band still holds
-several components, so a large group of near copies never yields all its pairs.
+node that shares most with the others.  Where a band still holds several components,
+its nodes are compared in place and each yields one link at most, so a large group of
+near copies never yields all its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ from tickflow.llm.shared import stored
 
 #: At a similarity of 0.8, 42 bands of 6 minima miss a pair with a probability of 3e-6.
 BANDS, ROWS = 42, 6
-#: A pair at the wanted similarity falls this far below it in the estimate with a probability under 1e-8.
-SLACK = 0.15
+#: The estimate of a pair at the wanted similarity is off by more than this with a probability of 5e-5.
+SLACK = 0.1
+#: Nodes of a group compared in one task are at most about twice as many; larger groups are cut into a grid.
+PART = 1000
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -95,6 +98,79 @@ def _alike(pairs: DataFrame, signatures: DataFrame, similarity: float) -> DataFr
     )
 
 
+def _joined(near: np.ndarray) -> np.ndarray:
+    """Smallest member of the group each row belongs to, given a symmetric matrix of links."""
+    label = np.arange(len(near))
+    left, right = np.nonzero(near)
+    while True:
+        least = label.copy()
+        np.minimum.at(least, left, label[right])
+        least = least[least]
+        if (least == label).all():
+            return label
+        label = least
+
+
+def _in_cells(rows: DataFrame, size: str) -> DataFrame:
+    """Cut each group into parts of about PART nodes; every pair of parts becomes a cell (``row``, ``column``)."""
+    parts = F.ceil(F.col(size) / PART).cast("int")
+    return (
+        rows.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("row", F.least("part", "other"))
+        .withColumn("column", F.greatest("part", "other"))
+    )
+
+
+def _linked_in_cells(cells: DataFrame, group: str, close: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Compare all nodes of a cell in place. Returns one link ``u``, ``v`` per node to a member of its group, never all pairs."""
+    kind = cells.schema["node"].dataType.simpleString()
+
+    def run(cell: pa.Table) -> pa.Table:
+        nodes, group_of = cell.column("node").combine_chunks(), _joined(close(cell))
+        moved = np.flatnonzero(group_of != np.arange(len(group_of)))
+        return pa.table({"u": nodes.take(pa.array(moved)), "v": nodes.take(pa.array(group_of[moved]))})
+
+    return cells.groupBy(group, "row", "column").applyInArrow(run, f"u {kind}, v {kind}")
+
+
+def _apart(cell: pa.Table) -> np.ndarray:
+    """Matrix of the pairs that are not yet in one component."""
+    _, component = np.unique(cell.column("component").to_numpy(zero_copy_only=False), return_inverse=True)
+    return component[:, None] != component[None, :]
+
+
+def _close_signatures(similarity: float) -> Callable[[pa.Table], np.ndarray]:
+    least = round((similarity - SLACK) * BANDS * ROWS)
+
+    def close(cell: pa.Table) -> np.ndarray:
+        small = np.frombuffer(b"".join(cell.column("bytes").to_pylist()), np.uint8).reshape(cell.num_rows, -1)
+        return np.stack([np.count_nonzero(small == one, axis=1) >= least for one in small]) & _apart(cell)
+
+    return close
+
+
+def _close_sets(similarity: float) -> Callable[[pa.Table], np.ndarray]:
+    percent = round(similarity * 100)
+
+    def close(cell: pa.Table) -> np.ndarray:
+        sets = [np.frombuffer(x, np.uint64) for x in cell.column("shingles").to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(len(sets)), sizes), times[shingle] > 1
+        _, shingle = np.unique(shingle[shared], return_inverse=True)
+        row, common = row[shared], np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, int(shingle.max()) + 1 if len(shingle) else 0, 4096):
+            some = (shingle >= start) & (shingle < start + 4096)
+            holds = np.zeros((len(sets), 4096), np.float32)
+            holds[row[some], shingle[some] - start] = 1
+            common += holds @ holds.T
+        union = sizes[:, None] + sizes[None, :] - common.astype(np.int64)
+        return (100 * common.astype(np.int64) >= percent * union) & _apart(cell)
+
+    return close
+
+
 def _sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """The full shingle sets of the documents named in ``nodes``."""
 
@@ -153,23 +229,28 @@ def near_duplicates(
         "near-nodes",
     )
     postings = nodes.select("node", F.explode("bands").alias("band"))
-    shared = postings.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    crowd = stored(postings.join(shared, "band").select("band", "node", "pivot"), "near-bands")
-
-    first = crowd.where("node != pivot").groupBy(F.col("node").alias("a")).agg(F.min("pivot").alias("b"))
+    shared = postings.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    crowd = stored(postings.join(shared, "band"), "near-bands")
+    # The text that the others were made from shares the most bands, so it joins its copies at once.
+    ties = crowd.groupBy("node").agg(F.sum("size").alias("ties"))
+    pivots = crowd.join(ties, "node").groupBy("band").agg(F.max(F.struct("ties", "node")).alias("pivot"))
+    first = crowd.join(pivots, "band").where("node != pivot.node").groupBy(F.col("node").alias("a")).agg(F.max("pivot").alias("pivot")).select("a", F.col("pivot.node").alias("b"))
     first = stored(_alike(first, nodes, similarity), "near-pairs")
     ends = lambda pairs: pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     links = stored(_confirmed(first, _sets(docs, ends(first), shingle_words), similarity), "near-links")
     groups = connected_components(links.toDF("u", "v"))
 
-    # Pairs that the smallest nodes did not join: only across components that still share a band.
-    placed = crowd.select("band", "node").join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    # What those nodes did not join: bands that still hold several components. Their close nodes
+    # form clusters, and within a cluster the full sets are compared in place.
+    placed = crowd.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
-    left = stored(placed.join(mixed, "band", "left_semi"), "near-mixed")
-    right = left.select("band", F.col("node").alias("b"), F.col("component").alias("other"))
-    second = left.join(right, "band").where("node > b AND component != other").select(F.col("node").alias("a"), "b").distinct()
-    second = stored(_alike(second, nodes, similarity), "near-pairs")
-    more = stored(_confirmed(second, _sets(docs, ends(second), shingle_words), similarity), "near-links")
+    left = placed.join(mixed, "band", "left_semi").join(nodes.select("node", "bytes"), "node")
+    clusters = connected_components(_linked_in_cells(_in_cells(left, "size"), "band", _close_signatures(similarity)))
+    clusters = clusters.withColumnRenamed("component", "cluster").union(clusters.select("component", "component").distinct()).distinct()
+    sized = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("size")), "cluster")
+    members = sized.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sets = _sets(docs, clusters.select("node"), shingle_words).withColumnRenamed("id", "node")
+    more = _linked_in_cells(_in_cells(members, "size").join(sets, "node"), "cluster", _close_sets(similarity))
     groups = connected_components(groups.toDF("u", "v").union(more))
 
     node_of = nodes.select(*prints, "node").join(groups, "node", "left").select(*prints, F.coalesce("component", "node").alias("component_id"))
