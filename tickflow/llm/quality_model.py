@@ -76,6 +76,11 @@ class QualityModel:
 
     def features(self, column: pa.Array) -> np.ndarray:
         """Mean vector of the words and of the shapes of each text; zeros for a text without words."""
+        batch = pa.RecordBatch.from_arrays([column], ["text"])
+        each = [self._features(part.column("text")) for part in tokens.parts(batch, "text", 1 << 19)]
+        return np.concatenate(each or [np.zeros((0, 2 * DIMENSIONS), np.float32)])
+
+    def _features(self, column: pa.Array) -> np.ndarray:
         found, first = _terms(column)
         out = np.zeros((len(column), 2 * DIMENSIONS), np.float32)
         sizes = np.diff(first)
@@ -109,13 +114,13 @@ def _word_vectors(column: pa.Array, window: int = 2, most_terms: int = 40_000) -
     context = index.copy()
     for step in range(1, window + 1):
         near = np.flatnonzero(text[step:] == text[:-step])
-        for side in (0, 1):
-            for a, b in ((near, near + step), (near + step, near)):
-                order = np.argsort(inverse[a, side], kind="stable")
-                owner = inverse[a, side][order]
-                heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, int)
-                if len(heads):
-                    context[owner[heads]] += np.add.reduceat(index[inverse[b, 1][order]], heads, axis=0)
+        for some in np.array_split(near, len(near) // 100_000 + 1):
+            for side in (0, 1):
+                for a, b in ((some, some + step), (some + step, some)):
+                    order = np.argsort(inverse[a, side], kind="stable")
+                    owner = inverse[a, side][order]
+                    heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))[: len(owner)]
+                    context[owner[heads]] += np.add.reduceat(index[inverse[b, 1][order]], heads, axis=0) if len(heads) else 0
     context /= np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1e-9)
     kept = np.sort(np.argsort(-counts, kind="stable")[:most_terms])
     return distinct[kept], np.vstack((context[kept], np.zeros((1, DIMENSIONS), np.float32)))
@@ -153,7 +158,7 @@ def train(column: pa.Array, labels: np.ndarray, steps: int = 600, seed: int = 11
     return model
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str, rows: int = 6000) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str, rows: int = 3000) -> QualityModel:
     """Train on at most ``rows`` labelled documents, drawn by the hash of their ids.
 
     ``rows`` bounds what reaches the driver.  Labels that are null are ignored.
@@ -179,9 +184,7 @@ def with_quality(docs: DataFrame, model: QualityModel, text_column: str = "text"
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        found = [held.value.scores(part.column("text")) for part in tokens.parts(batch, "text", 1 << 19)]
-        return pa.array(np.concatenate(found or [np.zeros(0)]), pa.float64())
+        return pa.array(held.value.scores(texts), pa.float64())
 
     return docs.withColumn(score_column, score(F.col(text_column)))
 
