@@ -261,6 +261,8 @@ def with_pieces(docs: DataFrame, model: bytes, text_column: str = "text", ids_co
     short = docs.where(~is_long).withColumn(ids_column, encode(F.col(text_column)))
     long = stored(docs.where(is_long).withColumn(key, F.monotonically_increasing_id()), "long-texts")
 
+    window_schema = pa.schema([("number", pa.int64()), ("chunk", pa.int32()), ("window", pa.string()), ("left", pa.int32()), ("right", pa.int32())])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         margin = _pieces(held.value).longest
         for batch in batches:
@@ -270,7 +272,7 @@ def with_pieces(docs: DataFrame, model: bytes, text_column: str = "text", ids_co
                     right = min(left + CHUNK, len(text))
                     before = min(left, margin)
                     yield pa.RecordBatch.from_pylist(
-                        [{"number": number.as_py(), "chunk": i, "window": text[left - before : right + margin], "left": before, "right": before + right - left}]
+                        [{"number": number.as_py(), "chunk": i, "window": text[left - before : right + margin], "left": before, "right": before + right - left}], window_schema
                     )
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
