@@ -55,6 +55,20 @@ def with_envelope(log: DataFrame, captured: DataFrame) -> DataFrame:
     return log.join(captured.select("topic", "envelope"), "topic", "left")
 
 
+def _metadata_as_text(kind: T.DataType, name: str = "") -> T.DataType:
+    """The same fields with every number outside the row images as text, so that a mistyped one rejects nothing."""
+    if isinstance(kind, T.StructType) and name not in ("before", "after"):
+        return T.StructType([T.StructField(f.name, _metadata_as_text(f.dataType, f.name)) for f in kind.fields])
+    return T.StringType() if isinstance(kind, T.LongType) else kind
+
+
+def _typed(column: Column, kind: T.DataType) -> Column:
+    """Metadata read as text in its own type; null where it does not fit."""
+    if isinstance(kind, T.StructType):
+        return F.when(column.isNotNull(), F.struct(*[_typed(column.getField(f.name), f.dataType).alias(f.name) for f in kind.fields]))
+    return column.try_cast(kind)
+
+
 def parse_records(log: DataFrame, captured: DataFrame, image: T.StructType = S.IMAGE) -> DataFrame:
     """Parses every record once and classifies it.
 
@@ -63,7 +77,14 @@ def parse_records(log: DataFrame, captured: DataFrame, image: T.StructType = S.I
     envelope fields flattened, ``is_tombstone`` and ``reason``.
     """
     text = F.col("value").cast("string")
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT_COLUMN}
+    # The parser stops after the first object. As the only item of a list that more
+    # fields follow, a message is one JSON object or the whole does not parse.
+    framed = F.concat(F.lit('{"m":['), text, F.lit('],"end":1}'))
+    layout = T.StructType([f for f in _any_layout(image).fields if f.name != S.CORRUPT_COLUMN])
+    frame = T.StructType(
+        [T.StructField("m", T.ArrayType(_metadata_as_text(layout))), T.StructField("end", T.IntegerType()), T.StructField(S.CORRUPT_COLUMN, T.StringType())]
+    )
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT_COLUMN, "allowSingleQuotes": "false"}
     staged = with_envelope(log, captured).select(
         "topic",
         "partition",
@@ -72,17 +93,20 @@ def parse_records(log: DataFrame, captured: DataFrame, image: T.StructType = S.I
         "envelope",
         F.col("value"),
         text.alias("_text"),
-        F.from_json(text, _any_layout(image), opts).alias("_j"),
+        F.from_json(framed, frame, opts).alias("_j"),
     )
     # Filters on the classification would otherwise be pushed below this
     # projection and inline the parse a second time; a generator output is
     # opaque to predicate pushdown, so each message is parsed exactly once.
     staged = staged.select(F.inline(F.array(F.struct(*staged.columns))))
-    j = F.col("_j")
+    j = F.get(F.col("_j.m"), 0)
+    single = F.coalesce((F.size("_j.m") == 1) & j.isNotNull() & (F.col("_j.end") == 1), F.lit(False))
+    types = {f.name: f.dataType for f in S.envelope(image).fields}
     wrapped = F.col("envelope") == F.lit("wrapped")
 
     def field(name: str) -> Column:
-        return F.when(wrapped, j.getField("payload").getField(name)).otherwise(j.getField(name))
+        read = F.when(wrapped, j.getField("payload").getField(name)).otherwise(j.getField(name))
+        return read if name in ("before", "after", "op") else _typed(read, types[name])
 
     env = staged.select(
         "topic",
@@ -92,8 +116,8 @@ def parse_records(log: DataFrame, captured: DataFrame, image: T.StructType = S.I
         "envelope",
         "value",
         "_text",
-        j.isNull().alias("_unparsed"),
-        j.getField(S.CORRUPT_COLUMN).alias("_corrupt"),
+        (~single).alias("_unparsed"),
+        F.col("_j").getField(S.CORRUPT_COLUMN).alias("_corrupt"),
         *[field(n).alias(n) for n in _ENVELOPE_FIELDS],
     )
 
@@ -104,9 +128,8 @@ def parse_records(log: DataFrame, captured: DataFrame, image: T.StructType = S.I
     reason = (
         F.when(F.col("value").isNull(), F.lit(None).cast("string"))
         .when(~F.is_valid_utf8(F.col("_text")), F.lit("not_utf8"))
-        .when(F.col("_unparsed") | (corrupt & F.json_object_keys(F.col("_text")).isNull()), F.lit("bad_json"))
-        .when(F.col("envelope").isNull(), F.lit("unknown_topic"))
-        .when(F.col("op").isNull() | ~F.col("op").isin(*S.OPS), F.lit("no_op"))
+        .when(F.col("_unparsed"), F.lit("bad_json"))
+        .when(F.col("envelope").isNull() | F.col("op").isNull() | ~F.col("op").isin(*S.OPS), F.lit("no_op"))
         .when(corrupt | image_incomplete("before") | image_incomplete("after"), F.lit("bad_type"))
     )
     return env.select(
