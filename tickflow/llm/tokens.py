@@ -9,6 +9,7 @@ of the column, so no Python string is made per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _CODES = np.random.default_rng(20240301).integers(1, 2**63, 256, dtype=np.uint64) * _U64(2) + _U64(1)
+_LOWER_CODES = _CODES[_LOWER]
 _BASE = _U64(0x9E3779B97F4A7C15)
 
 
@@ -57,22 +59,32 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def power_table(n: int) -> np.ndarray:
-    table = np.full(max(n, 1), _BASE, np.uint64)
+def power_table(n: int, base: int = int(_BASE)) -> np.ndarray:
+    table = np.full(max(n, 1), base, np.uint64)
     table[0] = 1
     return np.cumprod(table)
 
 
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse modulo 2**64, for ``2**bits`` positions."""
+    return power_table(1 << bits), power_table(1 << bits, pow(int(_BASE), -1, 1 << 64))
+
+
 def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hash of every byte range; the ranges are in order and do not overlap."""
+    """Polynomial hash of every byte range; the ranges are in order and do not overlap.
+
+    A range's hash is a difference of two running sums, moved back to position 0.
+    """
     out, at = np.empty(len(starts), np.uint64), 0
     while at < len(starts):
-        to = max(at + 1, int(np.searchsorted(ends, starts[at] + PIECE)))
-        lengths = ends[at:to] - starts[at:to]
-        heads = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-        inside = np.arange(int(lengths.sum())) - np.repeat(heads, lengths)
-        codes = _CODES[_LOWER[data[inside + np.repeat(starts[at:to], lengths)]]]
-        out[at:to] = np.add.reduceat(codes * power_table(int(lengths.max()))[inside], heads)
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + PIECE, "right")))
+        origin, length = int(starts[at]), int(ends[to - 1] - starts[at])
+        powers, inverse = _powers(20) if length <= PIECE else _powers.__wrapped__(length.bit_length())
+        sums = np.zeros(length + 1, np.uint64)
+        np.cumsum(_LOWER_CODES[data[origin : origin + length]] * powers[:length], out=sums[1:])
+        heads = starts[at:to] - origin
+        out[at:to] = (sums[ends[at:to] - origin] - sums[heads]) * inverse[heads]
         at = to
     return mix(out)
 
