@@ -10,7 +10,6 @@ and a hot table is split across tasks like any other.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +20,6 @@ from tickflow.operators.cdc import key_time_us
 # Integer codes of the change kinds; integers keep aggregation buffers
 # fixed-width so the planner can use a hash aggregate.
 OP_CODES = {"r": 0, "c": 1, "u": 2, "d": 3}
-MAX_SNAPSHOT_INSTANTS = 10_000
 
 
 def op_code(op: Column | str = "op") -> Column:
@@ -124,14 +122,6 @@ def distinct_snapshot_rows(snapshots: DataFrame) -> DataFrame:
     return snapshots.distinct()
 
 
-def snapshot_instants(snapshots: DataFrame) -> list[dt.datetime]:
-    """The instants at which full reads were taken (a short driver-side list)."""
-    rows = snapshots.select("taken_at").distinct().orderBy("taken_at").limit(MAX_SNAPSHOT_INSTANTS + 1).collect()
-    if len(rows) > MAX_SNAPSHOT_INSTANTS:
-        raise ValueError(f"more than {MAX_SNAPSHOT_INSTANTS} snapshot instants")
-    return [tm.as_utc(r[0]) for r in rows]
-
-
 def snapshot_bootstrap(snapshots: DataFrame, captured: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Rows that existed before capture began, as snapshot-read (``op = r``) changes.
 
@@ -203,49 +193,48 @@ def diff_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def log_state_at(changes: DataFrame, instants: Sequence[dt.datetime]) -> DataFrame:
-    """Mirror of the source tables as the log implies it at each instant.
+def log_state_at(changes: DataFrame, instants: DataFrame) -> DataFrame:
+    """Mirror of the source tables as the log implies it at each ``taken_at`` of ``instants``.
 
-    One ``groupBy`` on the row key computes, for every instant, the winning
-    change among those committed by then (snapshot reads always count); keys
-    whose winner is a delete, or that have no change yet, give no row.
+    Each change counts from the first instant at or after its commit (snapshot
+    reads from the first of all).  The winner per row key and instant is carried
+    forward to the key's next change, so the plan is the same for any number of
+    instants.  Keys whose winner is a delete, or without a change yet, give no row.
     """
-    key = key_time_us(changes)
-    base = changes.select(
-        "topic",
-        key.alias("key_us"),
-        op_code().alias("_op"),
-        "op",
-        "after_price",
-        "after_volume",
-        "source_lsn",
-        "source_ts_us",
+    times = instants.agg(F.sort_array(F.collect_set("taken_at"))).scalar()
+    committed = F.timestamp_micros("source_ts_us")
+    earlier = F.size(F.filter("_times", lambda t: t < committed))
+    dated = (
+        changes.where(F.col("source_lsn").isNotNull())
+        .withColumn("_times", times)
+        .withColumn("_slot", F.when(F.col("op") == "r", F.lit(0)).when(F.col("source_ts_us").isNotNull(), earlier))
+        .where(F.col("_slot") < F.size("_times"))
     )
-    aggs = []
-    for i, t in enumerate(instants):
-        eligible = (F.col("op") == "r") | (F.col("source_ts_us") <= F.unix_micros(F.lit(t).cast("timestamp")))
-        ordering = F.when(eligible, F.col("source_lsn"))
-        aggs += [
-            F.max_by("_op", ordering).alias(f"op_{i}"),
-            F.max_by("after_price", ordering).alias(f"p_{i}"),
-            F.max_by("after_volume", ordering).alias(f"v_{i}"),
-        ]
-    grouped = base.groupBy("topic", "key_us").agg(*aggs)
-    states = F.array(
-        *[
-            F.struct(
-                F.lit(t).cast("timestamp").alias("taken_at"),
-                F.col(f"op_{i}").alias("op_code"),
-                F.col(f"p_{i}").alias("price"),
-                F.col(f"v_{i}").alias("volume"),
-            )
-            for i, t in enumerate(instants)
-        ]
+    lsn = F.col("source_lsn")
+    winners = (
+        dated.select("topic", key_time_us(dated).alias("key_us"), "_slot", op_code().alias("_op"), "after_price", "after_volume", "source_lsn")
+        .groupBy("topic", "key_us", "_slot")
+        .agg(
+            F.max(lsn).alias("lsn"),
+            F.max_by("_op", lsn).alias("op_code"),
+            F.max_by("after_price", lsn).alias("price"),
+            F.max_by("after_volume", lsn).alias("volume"),
+        )
     )
+    by_key = Window.partitionBy("topic", "key_us").orderBy("_slot")
+    so_far = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = winners.select(
+        "topic",
+        "key_us",
+        "_slot",
+        F.lead("_slot").over(by_key).alias("_next"),
+        F.max(F.struct("lsn", "op_code", "price", "volume")).over(so_far).alias("_state"),
+    ).where(F.col("_state.op_code") != OP_CODES["d"])
+    until = F.coalesce("_next", F.size("_times"))
     return (
-        grouped.select("topic", "key_us", F.inline(states))
-        .where(F.col("op_code").isNotNull() & (F.col("op_code") != OP_CODES["d"]))
-        .select("taken_at", "topic", tm.micros_to_ntz("key_us").alias("datetime_created"), "price", "volume")
+        state.withColumn("_times", times)
+        .withColumn("taken_at", F.explode(F.slice("_times", F.col("_slot") + 1, until - F.col("_slot"))))
+        .select("taken_at", "topic", tm.micros_to_ntz("key_us").alias("datetime_created"), "_state.price", "_state.volume")
     )
 
 
@@ -255,8 +244,7 @@ def reconcile(changes: DataFrame, snapshots: DataFrame, captured: DataFrame) ->
     ``kind`` is ``only_in_log``, ``only_in_snapshot`` or ``different`` (price or
     volume differ, nulls equal to nulls).
     """
-    instants = snapshot_instants(snapshots)
-    log = log_state_at(changes, instants).select(
+    log = log_state_at(changes, snapshots).select(
         "taken_at", "topic", "datetime_created", F.col("price").alias("log_price"), F.col("volume").alias("log_volume"),
         F.lit(True).alias("_in_log"),
     )

@@ -16,7 +16,6 @@ from tickflow.functions import times as tm
 from tickflow.operators.cdc import key_time_us
 
 HLL_LG_K = 14  # sketch size 2^14: about 0.8% standard error, exact for small sets
-MAX_CONSUMER_GROUPS = 10_000
 
 
 KINDS = ("r", "c", "u", "d", "tombstones", "rejects")
@@ -123,14 +122,11 @@ def consumer_lag(log: DataFrame, offsets: DataFrame) -> DataFrame:
     """How far each group's committed position trails the end of each partition.
 
     Every group is reported against every partition of the log (a partition
-    the group never committed counts from 0), so the partitions are paired
-    with the short list of consumer groups.
+    the group never committed counts from 0), so the result has one row per
+    group and partition.
     """
     groups = offsets.select("group_id").distinct()
-    n_groups = groups.limit(MAX_CONSUMER_GROUPS + 1).count()
-    if n_groups > MAX_CONSUMER_GROUPS:
-        raise ValueError(f"more than {MAX_CONSUMER_GROUPS} consumer groups")
-    grid = end_offsets(log).crossJoin(F.broadcast(groups))
+    grid = end_offsets(log).crossJoin(groups)
     latest = latest_commits(offsets)
     committed = F.coalesce(F.col("committed"), F.lit(0).cast("long"))
     return grid.join(latest, ["group_id", "topic", "partition"], "left").select(
@@ -163,9 +159,12 @@ def starting_offsets_json(positions: DataFrame) -> str:
     return json.dumps(spec)
 
 
-def next_commits(ticks_written: DataFrame, group: str) -> DataFrame:
-    """New positions to commit after a write: one past the last offset written per partition."""
-    return ticks_written.groupBy("topic", "partition").agg(
+def next_commits(records: DataFrame, group: str) -> DataFrame:
+    """New positions to commit once ``records`` are handled: one past the last one read per partition.
+
+    Deletes, tombstones and rejects count too, although they leave no tick.
+    """
+    return records.groupBy("topic", "partition").agg(
         F.lit(group).alias("group_id"),
         (F.max("offset") + 1).alias("committed_offset"),
         F.current_timestamp().alias("committed_at"),

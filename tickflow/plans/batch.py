@@ -244,8 +244,9 @@ def mirror_source_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rebuilds the source tables, writes the mirror keyed by (topic, datetime_created)
     under the checkpoint folder, and returns it as written."""
     out = new_work_dir(spark, "mirror")
-    mirror.write_mirror(mirror.mirror_source_tables(_unmerged_changes(spark, root)), out)
-    return spark.read.parquet(out).select("topic", "datetime_created", "price", "volume", "source_lsn")
+    state = mirror.mirror_source_tables(_unmerged_changes(spark, root))
+    mirror.write_mirror(state, out)
+    return spark.read.schema(state.schema).parquet(out).select("topic", "datetime_created", "price", "volume", "source_lsn")
 
 
 def upsert_ticks_by_key(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +254,7 @@ def upsert_ticks_by_key(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "ticks-by-key")
     merged = mirror.merge_ticks_by_key(_stored(spark, root))
     tables.append_ticks(merged, out)
-    return spark.read.parquet(out).select("topic", "datetime_created", "price", "volume", "seq")
+    return spark.read.schema(merged.schema).parquet(out).select("topic", "datetime_created", "price", "volume", "seq")
 
 
 def snapshot_bootstrap(spark: SparkSession, root: str) -> DataFrame:
@@ -310,12 +311,12 @@ def cdc_ingest_resume(spark: SparkSession, root: str, group: str = INGEST_GROUP)
     ticks it had not consumed to a tick table, then commits the new positions
     next to it.
     """
-    use_utc(spark)
+    log, captured = _log(spark, root)
     offsets = tables.read_table(spark, root, "group_offsets")
-    positions = monitor.resume_positions(offsets, group)
-    ticks = monitor.after_positions(_change_ticks(spark, root), positions)
+    records = monitor.after_positions(log, monitor.resume_positions(offsets, group))
+    ticks = cdc.to_ticks(cdc.decode_records(records, captured), "second")
     out = new_work_dir(spark, "resume")
     tables.append_ticks(ticks, f"{out}/ticks")
-    written = spark.read.parquet(f"{out}/ticks")
-    monitor.next_commits(written, group).write.mode("append").parquet(f"{out}/commits")
+    written = spark.read.schema(ticks.schema).parquet(f"{out}/ticks")
+    monitor.next_commits(records, group).write.mode("append").parquet(f"{out}/commits")
     return written.select("topic", "partition", "offset", "price", "volume", "datetime_created", "seq")

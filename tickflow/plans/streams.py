@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tickflow.operators import drawdown
+from tickflow.functions import schemas as S
+from tickflow.operators import cdc, drawdown
 from tickflow.session import new_work_dir, use_utc
 from tickflow.sources import tables
 from tickflow.streaming import queries, sinks
@@ -20,7 +22,8 @@ from tickflow.streaming import queries, sinks
 REPLAY_FILES = 8
 RESUME_AFTER_BATCHES = 3
 
-_RECORD_TICK_COLUMNS = ["topic", "partition", "offset", "price", "volume", "datetime_created", "seq"]
+_RECORD_TICK_COLUMNS = S.RECORD_TICK.names
+_STORED_TICK = T.StructType([*S.RECORD_TICK.fields, T.StructField("date", T.DateType())])
 
 
 def _replay(spark: SparkSession, root: str, name: str, files: int = REPLAY_FILES):
@@ -41,7 +44,7 @@ def cdc_ingest_ticks(spark: SparkSession, root: str) -> DataFrame:
     work, glob, captured = _replay(spark, root, "ingest")
     q = queries.ingest(_stream(spark, glob), captured, f"{work}/ticks", f"{work}/quarantine", f"{work}/checkpoint")
     queries.run(q)
-    return tables.read_batches(spark, f"{work}/ticks").select(*_RECORD_TICK_COLUMNS, "date")
+    return tables.read_batches(spark, f"{work}/ticks", _STORED_TICK).select(*_RECORD_TICK_COLUMNS, "date")
 
 
 def stream_resume(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +58,7 @@ def stream_resume(spark: SparkSession, root: str) -> DataFrame:
 
     queries.ingest_until(start, RESUME_AFTER_BATCHES)
     queries.run(queries.ingest(_stream(spark, glob), captured, ticks, quarantine, checkpoint))
-    return tables.read_batches(spark, ticks).select(*_RECORD_TICK_COLUMNS)
+    return tables.read_batches(spark, ticks, _STORED_TICK).select(*_RECORD_TICK_COLUMNS)
 
 
 def stream_change_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -147,13 +150,14 @@ def live_ingest_and_views(spark: SparkSession, root: str) -> dict[str, DataFrame
         _stream(spark, glob), captured, work, f"{work}/checkpoint", with_drawdown=True
     )
     queries.run(q)
-    ticks = tables.read_batches(spark, f"{work}/ticks")
+    ticks = tables.read_batches(spark, f"{work}/ticks", _STORED_TICK)
+    rejects = cdc.reject_records(spark.createDataFrame([], S.CHANGE_LOG), captured).schema
     return {
         "views": views_sink.read(spark).select(
             "topic", "hour", "min_price", "max_price", "open_price", "open_time", "close_price", "close_time", "as_of"
         ),
         "ticks": ticks.select(*_RECORD_TICK_COLUMNS, "date"),
-        "quarantine": tables.read_batches(spark, f"{work}/quarantine"),
+        "quarantine": tables.read_batches(spark, f"{work}/quarantine", rejects),
         "drawdown": dd_sink.read(spark).select("topic", "max_drawdown"),
         "drawdown_on_demand": drawdown.max_drawdown(ticks),
     }

@@ -19,7 +19,6 @@ from tickflow.functions import times as tm
 from tickflow.operators import cdc, drawdown, mirror, views
 from tickflow.sources import tables
 
-MAX_TOUCHED_DAYS = 100_000
 VERSION = "result_version"
 
 
@@ -42,12 +41,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def touched_days(df: DataFrame, column: str = "date") -> list[dt.date]:
-    """Distinct days a micro-batch touched (a short driver-side list, bounded by history length)."""
-    rows = df.select(column).distinct().limit(MAX_TOUCHED_DAYS + 1).collect()
-    if len(rows) > MAX_TOUCHED_DAYS:
-        raise ValueError("micro-batch touches too many days")
-    return [r[0] for r in rows if r[0] is not None]
+def touched_span(df: DataFrame, column: str = "date") -> tuple[dt.date, dt.date] | None:
+    """First and last day a micro-batch touched, or None if it has no day."""
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    return None if low is None else (low, high)
+
+
+def on_touched_days(table: DataFrame, touched: DataFrame, span: tuple[dt.date, dt.date], column: str = "date") -> DataFrame:
+    """Rows of ``table`` on the days that ``touched`` holds.
+
+    The days stay a DataFrame, however many they are; the span and the semi-join
+    both prune the partitions read.
+    """
+    within = F.col(column).between(*span)
+    return table.where(within).join(touched.where(within).select(column).distinct(), column, "left_semi")
 
 
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:
@@ -151,11 +158,10 @@ class DrawdownSink:
             tables.with_date(ticks).select("topic", "date", tm.utc_hour("datetime_created").alias("bucket")).distinct()
         ).persist()
         try:
-            days = touched_days(touched)
-            if days:
+            span = touched_span(touched)
+            if span:
                 stored = (
-                    tables.read_batches(spark, self.store)
-                    .where(F.col("date").isin(days))
+                    on_touched_days(tables.read_batches(spark, self.store), touched, span)
                     .withColumn("bucket", tm.utc_hour("datetime_created"))
                     .join(touched.drop("date"), ["topic", "bucket"], "left_semi")
                 )
@@ -259,15 +265,17 @@ class MirrorSink:
             "key_date", tm.utc_date(tm.micros_to_instant("key_us"))
         ).persist()
         try:
-            days = touched_days(latest, "key_date")
+            span = touched_span(latest, "key_date")
             tables.write_batch(latest, self.store, batch_id, ("key_date",))
+            if span:
+                self._rebuild(on_touched_days(spark.read.parquet(self.store), latest, span, "key_date"))
         finally:
             latest.unpersist()
-        if not days:
-            return
+
+    def _rebuild(self, changes: DataFrame) -> None:
+        """Rewrites the mirror's partitions of the days that ``changes`` hold in full."""
         stored = (
-            spark.read.parquet(self.store)
-            .where(F.col("key_date").isin(days))
+            changes
             .select("topic", "key_us", "key_date", F.col("op_code").alias("_op"), F.col("price").alias("after_price"),
                     F.col("volume").alias("after_volume"), "source_lsn")
         )
@@ -317,12 +325,12 @@ class DedupeSink:
             .persist()
         )
         try:
-            days = touched_days(firsts, "key_date")
+            span = touched_span(firsts, "key_date")
             fresh = firsts
-            if days and _exists(spark, self.path):
+            if span and _exists(spark, self.path):
                 earlier = (
-                    spark.read.parquet(self.path)
-                    .where(F.col("key_date").isin(days) & (F.col(tables.INGEST_BATCH) < F.lit(int(batch_id))))
+                    on_touched_days(spark.read.parquet(self.path), firsts, span, "key_date")
+                    .where(F.col(tables.INGEST_BATCH) < F.lit(int(batch_id)))
                     .select("topic", "op", "source_lsn", "key_time")
                 )
                 fresh = firsts.join(earlier, ["topic", "op", "source_lsn", "key_time"], "left_anti")
