@@ -68,6 +68,15 @@ def test_repeated_lines_equal_brute_force(make_docs):
         assert row.text == (text if not gone else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
 
 
+def test_lines_of_one_template_equal_brute_force(make_docs):
+    # Made-up lines that differ in one word, and some that add a word to an earlier one.
+    texts = [f"Posted on this site by name{i}" for i in range(1000)] + [f"Posted on this site by name{i} today" for i in range(0, 1000, 90)]
+    sets = [set(words(t)) for t in texts]
+    want = {i for i, own in enumerate(sets) if any(jaccard(own, e) >= 0.8 for e in sets[:i])}
+    rows = without_repeated_lines(make_docs(texts)).collect()
+    assert {r.doc_id for r in rows if r.removed_lines} == want
+
+
 def test_leaks_are_found_with_replaced_words(spark, make_docs):
     passage = prose(50, 30)
     passages = spark.createDataFrame([(7, passage), (8, None), (9, "too short")], "item_id long, text string")
