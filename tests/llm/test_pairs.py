@@ -52,22 +52,37 @@ def test_components_follow_long_chains(spark):
 
 def test_repeated_lines_equal_brute_force(make_docs):
     texts = [*ODD, "\n".join([prose(3), "Short line.", prose(4)]), "\n".join([edited(prose(3), 30), "Short line.", edited(prose(4), 3), prose(5), prose(5)])]
-    earlier, want = [], []
+    texts += ["Short line.\nAnother one.", f"Short line.\n\nAnother one.\n{prose(5)}\nNew words.\nShort line.", f"{prose(6)}\nShort line.\n{prose(7)}"]
+    earlier, short, want = [], [], []
     for text in texts:
-        gone = []
-        for number, line in enumerate((text or "").split("\n")):
+        gone, copies, lines = [], [], (text or "").split("\n")
+        for number, line in enumerate(lines):
             if len(words(line)) >= 5:
                 own = set(words(line))
                 if any(jaccard(own, e) >= 0.8 for e in earlier):
                     gone.append(number)
                 earlier.append(own)
-        want.append(gone)
+            elif words(line):
+                copies += [number] * (set(words(line)) in short)
+                short.append(set(words(line)))
+        worded = [i for i, line in enumerate(lines) if words(line)]
+        for _ in lines:  # a short copy goes with a neighbour that goes
+            gone += [b for a, b in [*zip(worded, worded[1:]), *zip(worded[1:], worded)] if a in gone and b in copies and b not in gone]
+        want.append(sorted(set(gone)))
+    assert want[-3:] == [[], [0, 2, 3], []]
     rows = sorted(without_repeated_lines(make_docs(texts)).collect(), key=lambda r: r.doc_id)
     assert [r.removed_lines for r in rows] == want
     for row, text, gone in zip(rows, texts, want):
         assert row.text == (text if not gone else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
 
 
+def test_a_copied_document_leaves_no_short_lines(make_docs):
+    text = f"A title\n{prose(3)}\nRead on\nAll rights reserved.\n\n{prose(4)}\nThe end"
+    clean = f"{prose(5)}\nAll rights reserved.\n{prose(6)}"
+    rows = {r.doc_id: r.text.strip() for r in without_repeated_lines(make_docs([text, text, clean])).collect()}
+    assert rows == {0: text, 1: "", 2: clean}
+
+
 def test_lines_of_one_template_equal_brute_force(make_docs):
     # Made-up lines that differ in one word, and some that add a word to an earlier one.
     texts = [f"Posted on this site by name{i}" for i in range(1000)] + [f"Posted on this site by name{i} today" for i in range(0, 1000, 90)]
