@@ -108,3 +108,27 @@ def test_main_text_keeps_the_article_only():
       <div class="comments"><p>First!</p></div><footer>(c)</footer></body></html>"""
     assert main_text(page) == "A title\nOne & two.\nEnd."
     assert main_text(None) == main_text("") == main_text("<nav>only</nav>") == ""
+
+
+def test_main_text_goes_on_after_an_advert():
+    advert = '<div class="ad"><p>Buy</p><p>this</p><p>now</p></div><form><p>Your</p><p>name</p></form>'
+    before, after = [prose(s) for s in (1, 2)], [prose(s) for s in (3, 4, 5)]
+    tags = lambda texts: "".join(f"<p>{t}</p>" for t in texts)
+    assert main_text(f"<div>{tags(before)}{advert}{tags(after)}</div>") == "\n".join(before + after)
+
+
+@pytest.mark.parametrize("box", ["aside", "section", 'div class="related"'])
+def test_main_text_is_not_taken_from_teasers(box):
+    body = [prose(s) for s in range(1, 6)]
+    cards = "".join(f"<article><h3>Teaser {i}</h3><p>Short words.</p></article>" for i in range(4))
+    boxed = f"<{box}>{cards}</{box.split()[0]}>"
+    page = "<div>" + "".join(f"<p>{t}</p>" for t in body) + "</div>"
+    assert main_text(page + boxed) == main_text(boxed + page) == "\n".join(body)
+
+
+def test_main_text_begins_where_text_length_surges():
+    links = "".join(f"<p><a href='/{i}'>Topic {i}</a></p>" for i in range(5))
+    body = ["A title", "By me", "Today", "News", prose(1), "Yes.", "No.", "Why?", "So.", prose(2)]
+    page = "<p>Site</p>" + links + "".join(f"<p>{t}</p>" for t in body) + links + "<p>Imprint</p>"
+    assert main_text(page) == "\n".join(body)
+    assert main_text(f"<aside><p>Menu</p><article><p>{prose(1)}</p></article>") == prose(1)

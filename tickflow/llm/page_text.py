@@ -1,9 +1,10 @@
 """Main text of web pages by the distribution of text over their lines.
 
-Markup is stripped into lines, one per block element.  Menus, forms, adverts and
-the like leave empty lines behind.  Summed over a sliding window of lines, text
-length surges where the article begins and dives where it ends; everything between
-the two points is kept, short lines included.
+Markup is stripped into lines, one per block element; menus, forms, adverts and the
+like are left out.  Summed over a sliding window of lines, text length surges where
+the article begins and dives where it ends; everything between the two points is
+kept, short lines included.  Article elements are a hint only: pages also use them
+for teasers.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW = 3
+#: Characters in a window that open an article, on pages that have so many.
+SURGE = 80
 #: Elements that never hold article text.
 SKIPPED = "nav|aside|footer|form|button|select|option|textarea|noscript|template|svg|iframe|dialog|menu|object|canvas|head"
 #: Elements whose content is not markup.
@@ -46,32 +49,46 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return not _FURNITURE.isdisjoint(re.split(r"[^a-z]+", marks)) or bool(_HIDDEN.search(attributes))
 
 
-def page_lines(source: str) -> list[tuple[str, bool, float]]:
-    """One entry per block: its text ('' in place of page furniture), whether it lies in the article element, and the share of link text."""
-    lines: list[tuple[str, bool, float]] = []
+def _closed(parts: list[re.Match]) -> set[int]:
+    """Positions of the opening tags of page furniture that have a closing tag of their own."""
+    opened: dict[str, list[int]] = {}
+    closed = set()
+    for i, part in enumerate(parts):
+        name = (part[3] or "").lower()
+        if name in _SKIPPED:
+            if not part[2]:
+                opened.setdefault(name, []).append(i)
+            elif opened.get(name):
+                closed.add(opened[name].pop())
+    return closed
+
+
+def page_lines(source: str) -> list[tuple[str, int, float]]:
+    """One entry per block outside page furniture: its text, the number of the article element it lies in (0 for none), and the share of link text."""
+    lines: list[tuple[str, int, float]] = []
     text: list[str] = []
-    linked = depth = articles = links = 0
-    skipping = ""
+    linked = depth = articles = number = links = 0
+    skipping, whole = "", False
+    parts = list(_PARTS.finditer(source))
+    closed = _closed(parts)
 
     def end_line() -> None:
         nonlocal linked
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined:
-                lines.append((joined, articles > 0, linked / len(joined)))
+                lines.append((joined, number if articles else 0, linked / len(joined)))
             text.clear()
             linked = 0
 
-    for part in _PARTS.finditer(source):
+    for i, part in enumerate(parts):
         raw, closing, name, attributes, words = part.groups()
         name = (name or "").lower()
         if skipping:
             if name == skipping:
                 depth += -1 if closing else not attributes.endswith("/")
-            elif name in ("article", "main") and not closing and skipping not in ("article", "main"):
+            elif name in ("article", "main") and not closing and not whole:
                 depth = 0  # furniture that was never closed ends where the article begins
-            if words and words.strip():
-                lines.append(("", False, 0.0))
             if depth:
                 continue
             skipping = ""
@@ -89,33 +106,41 @@ def page_lines(source: str) -> list[tuple[str, bool, float]]:
             if furniture or name not in _INLINE:
                 end_line()
             if furniture and not attributes.endswith("/"):
-                skipping, depth = name, 1
-                lines.append(("", False, 0.0))
+                skipping, depth, whole = name, 1, i in closed
             elif name in ("article", "main"):
+                number += not closing and not articles
                 articles = max(0, articles + (-1 if closing else 1))
     end_line()
     return lines
 
 
+def _densest(lines: list[str]) -> list[str]:
+    """The longest run of text between a surge and a dive of the text length over windows of lines."""
+    lengths = [len(text) for text in lines] + [0] * WINDOW
+    sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lines) + 1)]
+    surge = max(1, min(SURGE, max(sums)))
+    best, start, chosen = 0, None, (0, 0)
+    for i, total in enumerate(sums):
+        if start is None and total >= surge:
+            start = i
+            while start and lines[start - 1]:  # short lines right before the surge, such as titles
+                start -= 1
+        elif start is not None and not total:
+            if (size := sum(lengths[start:i])) > best:
+                best, chosen = size, (start, i)
+            start = None
+    return [text for text in lines[slice(*chosen)] if text]
+
+
 def main_text(source: str | None) -> str:
     """The article of a page, one line per block; '' when there is none."""
     lines = page_lines(source or "")
-    marked = any(inside and text for text, inside, _ in lines)
+    marked = _densest([text if article else "" for text, article, _ in lines])
     # Outside an article element, lines made of links count as furniture too.
-    usable = [text if (inside if marked else links < 0.6) else "" for text, inside, links in lines]
-    best, start, total, chosen = 0, None, 0, (0, 0)
-    for i in range(len(usable) + 1):
-        surge = i < len(usable) and usable[i] != ""
-        dive = i == len(usable) or not any(usable[i : i + WINDOW])
-        if start is None and surge:
-            start, total = i, 0
-        elif start is not None and dive and not marked or i == len(usable):
-            if total > best:
-                best, chosen = total, (start, i)
-            start = None
-        if surge:
-            total += len(usable[i])
-    return "\n".join(text for text in usable[chosen[0] : chosen[1]] if text)
+    teasers = len({article for _, article, _ in lines if article}) > 1
+    free = _densest([text if (not teasers if article else links < 0.6) else "" for text, article, links in lines])
+    # Article elements that hold the smaller part of the text are not the article.
+    return "\n".join(marked if 2 * sum(map(len, marked)) >= sum(map(len, free)) else free)
 
 
 def with_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
