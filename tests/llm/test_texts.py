@@ -102,6 +102,17 @@ def test_disguised_insults_are_restored():
     assert scores[0] > 0.7 > scores[1] and scores[2] < 0.5
 
 
+def test_insults_of_signs_and_doubled_letters_are_found():
+    # Made-up chat lines for this test; the insults stand for any learned word.
+    mean, draw = ["bigot", "ass", "moron"], random.Random(5)
+    labels = [draw.random() < 0.4 for _ in range(400)]
+    texts = [f"{prose(s)} {draw.choice(mean) if bad else 'good friend 1990'} {prose(s + 500)}" for s, bad in enumerate(labels)]
+    model = toxicity.train(texts, np.array(labels, int))
+    for written in ("a$$", "(a$$),", "455", "@$$", "6!60+", "b1g0+", "mooron", "bbiiggoott", "#moron#"):
+        assert model.weigh(written) > 2, written
+    assert [model.weigh(w) for w in ("good,", "1990", "$1990", "...", "letter")] == [0.0] * 5
+
+
 def test_main_text_keeps_the_article_only():
     page = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><ul class="menu"><li><a>Home</a></li></ul>
       <article><h1>A title</h1><script>var a = "<p>no</p>";</script><p>One &amp; two.<p>End.<div class="ad">Buy</div></article>
