@@ -39,6 +39,13 @@ def test_line_rules_count_like_plain_python(make_docs):
     assert rows[8].kept and rows[8].clean_text == prose(3) and not rows[9].kept
 
 
+def test_abbreviations_in_scripts_without_case_are_no_shouting(make_docs):
+    quiet = ["בדיקת DNA היא בדיקה של החומר התורשתי", "تحليل DNA هو فحص للمادة الوراثية", "डीएनए DNA परीक्षण एक जाँच है", "유전자 DNA 검사는 유전 물질을 봅니다"]
+    loud = ["BREAKING NEWS FROM THE CITY", "ARTÍCULO 1º DE LA LEY"]
+    rows = apply_line_rules(make_docs([*quiet, *loud])).collect()
+    assert {r.doc_id: r.clean_text for r in rows} == dict(enumerate([*quiet, "", ""]))
+
+
 @pytest.mark.parametrize("rows", [0, 1, 2, 17, 100])
 def test_shards_are_even_and_reproducible(spark, rows):
     df = spark.range(rows).select((F.col("id") * 7).alias("key"))

@@ -36,9 +36,11 @@ def line_fails(line: Column) -> Column:
     lines count as boilerplate, since a paragraph may well mention a licence.
     """
     length = F.char_length(line)
+    # Letters of scripts without case are neither small nor capital; a few, as in "1º", don't make a line quiet.
+    capitals, letters = (F.char_length(F.regexp_replace(line, others, "")) for others in (r"\P{Lu}+", r"\P{L}+"))
     rules = [
         _count(line, SYMBOLS + "!") * 12 > length,  # punctuation: over a twelfth of the line are symbols
-        line.rlike(r"^\P{Ll}{12,}+$") & line.rlike(r"\p{Lu}"),  # capitals only
+        line.rlike(r"^\P{Ll}{12,}+$") & (capitals > 0) & (5 * capitals >= 4 * letters),  # capitals only
         line.rlike("[|•»›]") & (_count(line, "|•»›") >= 3),  # navigation: items between separators
         (length < 300) & line.rlike(BOILERPLATE),
     ]
