@@ -21,10 +21,13 @@ PIECE = 1 << 20
 _U64 = np.uint64
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Separators of words made of ASCII letters, digits and all characters beyond ASCII.
+SIGNS = np.ones(256, bool)
+SIGNS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
+LOWER = np.arange(256, dtype=np.uint8)  #: lower-cases A-Z
+LOWER[65:91] += 32
 _CODES = np.random.default_rng(20240301).integers(1, 2**63, 256, dtype=np.uint64) * _U64(2) + _U64(1)
-_LOWER_CODES = _CODES[_LOWER]
+_LOWER_CODES = _CODES[LOWER]
 _BASE = _U64(0x9E3779B97F4A7C15)
 
 
@@ -89,11 +92,14 @@ def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
-def words(column: pa.Array) -> Words:
-    """Split and hash the words of every text of a string column."""
+def words(column: pa.Array, separators: np.ndarray = _SEPARATOR) -> Words:
+    """Split and hash the words of every text of a string column.
+
+    ``separators`` marks the bytes between words, white space by default.
+    """
     data, offsets = text_bytes(column)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SEPARATOR[data]
+    inside[1:-1] = ~separators[data]
     edges = inside[1:] != inside[:-1]
     starts = np.flatnonzero(edges & inside[1:])
     ends = np.flatnonzero(edges & inside[:-1])
