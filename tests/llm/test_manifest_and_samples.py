@@ -48,8 +48,8 @@ def test_proofs_equal_a_plain_hash_tree(spark, sizes):
     rows = [(g, i, f"{g}{i}") for g, n in sizes.items() for i in range(n)]
     df = spark.createDataFrame(rows[::-1], "lang string, id long, text string")
     changed = F.when(F.col("id") % 3 == 1, F.lit("changed")).otherwise(F.col("text"))
-    leaves = df.select("lang", "id", leaf_hash("id", "text").alias("leaf"), leaf_hash("id", changed).alias("claimed"))
-    got = {(r.lang, r.id): r for r in prove(*build_manifest(leaves, "lang", "id")).collect()}
+    rows_hashed = df.select("lang", "id", leaf_hash("id", "text").alias("leaf"), leaf_hash("id", changed).alias("claimed"))
+    got = {(r.lang, r.id): r for r in prove(*build_manifest(rows_hashed, "lang", "id")).collect()}
     value = lambda v: f"{len(str(v).encode())}:{v}"
     groups = sorted(sizes, key=lambda g: (g is not None, (g or "").encode()))
     trees = {g: hash_levels([sha(value(i), value(f"{g}{i}")) for i in range(sizes[g])]) for g in groups}

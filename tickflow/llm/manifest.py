@@ -58,17 +58,22 @@ def _siblings(levels: Column, place: Column, climb: Column) -> Column:
 
 
 def _blocks(nodes: DataFrame, level: int) -> DataFrame:
-    """Node rows of one stored level, from ``tree``, ``place``, ``hash`` and ``left`` (levels to the tree's root)."""
+    """Node rows of one stored level.
+
+    ``nodes`` has ``tree``, ``place``, ``left`` (levels to the tree's root) and ``node``,
+    a struct of the node's ``hash`` and of any columns that stay with it.
+    """
     size = 1 << STRIDE
-    climb = F.least(F.first("left"), F.lit(STRIDE))
     block = nodes.groupBy("tree", F.floor(F.col("place") / size).cast("long").alias("block")).agg(
-        F.first("left").alias("left"), climb.alias("climb"), F.transform(F.sort_array(F.collect_list(F.struct("place", "hash"))), lambda s: s["hash"]).alias("hashes")
+        F.first("left").alias("left"), F.transform(F.sort_array(F.collect_list(F.struct("place", "node"))), lambda s: s["node"]).alias("nodes")
     )
+    block = block.withColumn("climb", F.least("left", F.lit(STRIDE)))
     steps = F.slice(F.array(*map(F.lit, range(STRIDE))), F.lit(1), F.col("climb"))
-    levels = F.aggregate(steps, F.array("hashes"), lambda built, _: F.concat(built, F.array(_above(F.element_at(built, -1)))))
-    each = block.withColumn("levels", levels).select("*", F.posexplode("hashes").alias("inside", "hash"))
+    levels = F.aggregate(steps, F.array(F.col("nodes")["hash"]), lambda built, _: F.concat(built, F.array(_above(F.element_at(built, -1)))))
+    each = block.withColumn("levels", levels).select("*", F.posexplode("nodes").alias("inside", "node"))
     ends = F.col("left") == F.col("climb")
     return each.select(
+        "node.*",
         "tree",
         F.lit(level).alias("level"),
         (F.col("block") * size + F.col("inside")).alias("place"),
@@ -83,41 +88,37 @@ def _blocks(nodes: DataFrame, level: int) -> DataFrame:
 
 
 def build_tree(leaves: DataFrame, height: int) -> list[DataFrame]:
-    """Node rows of all stored levels over ``tree``, ``place``, ``hash`` and ``left``; ``height`` is the largest ``left``."""
+    """Node rows of each stored level over ``tree``, ``place``, ``left`` and ``node``; ``height`` is the largest ``left``."""
     levels = [stored(_blocks(leaves, 0), "tree-level")]
     for level in range(1, -(-height // STRIDE)):
-        below = levels[-1].where(F.col("up_level") == level)
-        nodes = below.select("tree", F.col("up_place").alias("place"), F.col("top").alias("hash"), (F.col("left") - STRIDE).alias("left")).distinct()
+        # The first node of each block stands for it.
+        below = levels[-1].where((F.col("up_level") == level) & (F.col("place") % (1 << STRIDE) == 0))
+        nodes = below.select("tree", F.col("up_place").alias("place"), (F.col("left") - STRIDE).alias("left"), F.struct(F.col("top").alias("hash")).alias("node"))
         levels.append(stored(_blocks(nodes, level), "tree-level"))
     return levels
 
 
-def build_manifest(leaves: DataFrame, group_column: str, id_column: str) -> tuple[DataFrame, DataFrame]:
-    """Build the tree over ``leaves``, whose column ``leaf`` holds each row's hash.
+def build_manifest(rows: DataFrame, group_column: str, id_column: str) -> tuple[DataFrame, DataFrame]:
+    """Build the tree over ``rows``, whose column ``leaf`` holds each row's hash.
 
     Leaves ascend by id within their group, and groups by name, nulls first; rows that
-    share an id go by hash.  Returns the leaves with ``tree`` and ``place``, and the node
-    rows.  ``leaves`` is read several times, so pass a stored table.  An empty table has
-    no node.  Columns ``tree``, ``place`` and ``position`` are replaced.
+    share an id go by hash.  Returns the leaves, with the columns of ``rows`` in a struct
+    ``row``, and the nodes above them, a sixty-fourth of their number.  ``rows`` is read
+    several times, so pass a stored table.  An empty table has neither.
     """
-    ordered = in_order(leaves.drop("tree", "place"), [group_column, id_column, "leaf"])
-    groups = ordered.groupBy(F.col(group_column).alias("group_name")).agg(F.min("position").alias("first"), F.count("*").alias("rows"))
-    groups = in_order(stored(groups, "groups"), ["group_name"], "tree")
+    ordered = in_order(rows.select(F.struct("*").alias("row")), [f"row.{group_column}", f"row.{id_column}", "row.leaf"])
+    groups = ordered.groupBy(F.col(f"row.{group_column}").alias("name")).agg(F.min("position").alias("first"), F.count("*").alias("rows"))
+    groups = in_order(stored(groups, "groups"), ["name"], "tree")
     n_groups, most = groups.agg(F.count("*"), F.max("rows")).first()
-    height = lambda rows: F.ceil(F.log2(rows)).cast("int")
+    height = lambda rows: F.when(rows > 1, F.length(F.bin(rows - 1))).otherwise(0)  # pairings until one hash is left
     looked_up = F.broadcast(groups) if n_groups <= BROADCAST_GROUPS else groups
-    placed = stored(
-        ordered.join(looked_up, F.col(group_column).eqNullSafe(F.col("group_name")))
-        .withColumn("place", F.col("position") - F.col("first"))
-        .withColumn("left", height(F.col("rows")))
-        .drop("position", "group_name", "first", "rows"),
-        "leaves",
+    placed = ordered.join(looked_up, F.col(f"row.{group_column}").eqNullSafe(F.col("name"))).select(
+        "tree", (F.col("position") - F.col("first")).alias("place"), height(F.col("rows")).alias("left"), F.struct("row", F.col("row.leaf").alias("hash")).alias("node")
     )
-    below = build_tree(placed.select("tree", "place", F.col("leaf").alias("hash"), "left"), max(most or 1, 1).bit_length())
-    roots = reduce(DataFrame.unionByName, below).where((F.col("up_tree") == _TOP) & (F.col("place") == 0))
-    tops = roots.select(F.lit(_TOP).cast("long").alias("tree"), F.col("up_place").alias("place"), F.col("top").alias("hash"), height(F.lit(max(n_groups, 1))).alias("left"))
-    above = build_tree(tops, max(n_groups, 1).bit_length())
-    return placed.drop("left"), reduce(DataFrame.unionByName, [*below, *above]).drop("left")
+    leaves, *inner = build_tree(placed, (max(most or 1, 1) - 1).bit_length())
+    roots = reduce(DataFrame.unionByName, [x.drop("row") for x in (leaves, *inner)]).where((F.col("up_tree") == _TOP) & (F.col("place") == 0))
+    tops = roots.select(F.lit(_TOP).cast("long").alias("tree"), F.col("up_place").alias("place"), height(F.lit(max(n_groups, 1))).alias("left"), F.struct(F.col("top").alias("hash")).alias("node"))
+    return leaves, reduce(DataFrame.unionByName, [*inner, *build_tree(tops, (max(n_groups, 1) - 1).bit_length())])
 
 
 _FOLD = "aggregate({path}, {start}, (h, s) -> sha2(concat(s.before, h, s.after), 256))"
@@ -125,19 +126,19 @@ _BESIDE = "array_join(transform({path}, s -> concat(s.before, s.after)), '')"
 
 CLIMB_SQL = f"""
 WITH RECURSIVE climb AS (
-  SELECT l.*, n.up_tree, n.up_level, n.up_place, n.top,
-         {_FOLD.format(path="n.path", start="l.claimed")} AS folded,
-         {_BESIDE.format(path="n.path")} AS siblings,
-         CASE WHEN n.up_tree = {_TOP} THEN n.top END AS subroot
-  FROM {{leaves}} l JOIN {{first}} n ON n.tree = l.tree AND n.place = l.place
+  SELECT {{row}} AS row, up_tree, up_level, up_place, top,
+         {_FOLD.format(path="path", start="row.claimed")} AS folded,
+         {_BESIDE.format(path="path")} AS siblings,
+         CASE WHEN up_tree = {_TOP} THEN top END AS subroot
+  FROM {{leaves}}
   UNION ALL
-  SELECT {{kept}}, n.up_tree, n.up_level, n.up_place, n.top,
+  SELECT c.row, n.up_tree, n.up_level, n.up_place, n.top,
          {_FOLD.format(path="n.path", start="c.folded")},
          concat(c.siblings, {_BESIDE.format(path="n.path")}),
          coalesce(c.subroot, CASE WHEN n.up_tree = {_TOP} THEN n.top END)
-  FROM climb c JOIN {{upper}} n ON n.tree = c.up_tree AND n.level = c.up_level AND n.place = c.up_place
+  FROM climb c JOIN {{nodes}} n ON n.tree = c.up_tree AND n.level = c.up_level AND n.place = c.up_place
 )
-SELECT {{own}}, subroot, top AS root, sha2(siblings, 256) AS proof_sha256, folded AS folded_root, folded = top AS verified
+SELECT row.*, subroot, top AS root, sha2(siblings, 256) AS proof_sha256, folded AS folded_root, folded = top AS verified
 FROM climb WHERE up_tree IS NULL
 """
 
@@ -145,17 +146,16 @@ FROM climb WHERE up_tree IS NULL
 def prove(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
     """Climb from every leaf to the root, folding its ``claimed`` hash with the stored siblings.
 
-    ``leaves`` and ``nodes`` come from :func:`build_manifest`.  Adds ``subroot``, ``root``,
+    ``leaves`` and ``nodes`` come from :func:`build_manifest` over rows with a column
+    ``claimed``.  Returns the rows' other columns with ``subroot``, ``root``,
     ``proof_sha256`` (hash of all siblings on the way), ``folded_root`` and ``verified``:
     whether the claimed hash leads to the root, so false for a row that was changed.
     """
     spark = leaves.sparkSession
     # Recursive queries stop at a million rows unless told otherwise.
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
-    own = [c for c in leaves.columns if c not in ("tree", "place", "claimed")]
-    first, upper = nodes.where(f"level = 0 AND tree != {_TOP}"), nodes.where(f"level > 0 OR tree = {_TOP}")
-    query = CLIMB_SQL.replace("{kept}", ", ".join(f"c.`{c}`" for c in leaves.columns)).replace("{own}", ", ".join(f"`{c}`" for c in own))
-    return spark.sql(query, leaves=leaves, first=first, upper=upper)
+    kept = ", ".join(f"row.`{c}`" for c in leaves.select("row.*").columns if c != "claimed")
+    return spark.sql(CLIMB_SQL.replace("{row}", f"struct({kept})"), leaves=leaves, nodes=nodes)
 
 
 def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,6 +164,5 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
     row = ["doc_id", "source", "lang", "n_chars", "text"]
     leaf, claimed = leaf_hash(*row), leaf_hash("doc_id", "source", "lang", changed, "text")
-    leaves = stored(docs.select("lang", "doc_id", leaf.alias("leaf"), claimed.alias("claimed")), "row-hashes")
-    proofs = prove(*build_manifest(leaves, "lang", "doc_id"))
-    return proofs.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+    rows = stored(docs.select("lang", "doc_id", leaf.alias("leaf"), claimed.alias("claimed")), "row-hashes")
+    return prove(*build_manifest(rows, "lang", "doc_id")).select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
