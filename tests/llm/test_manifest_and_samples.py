@@ -62,14 +62,14 @@ def test_proofs_equal_a_plain_hash_tree(spark, sizes):
             for before, other in beside:
                 folded = sha(other, folded) if before else sha(folded, other)
             row = got[g, i]
-            assert (row.leaf, row.subroot, row.root) == (trees[g][0][i], trees[g][-1][0], top[-1][0])
-            assert row.proof_sha256 == sha(*[other for _, other in beside])
-            assert row.folded_root == folded and row.verified == (i % 3 != 1)
+            assert (row.leaf.hex(), row.subroot.hex(), row.root.hex()) == (trees[g][0][i], trees[g][-1][0], top[-1][0])
+            assert row.proof_sha256.hex() == sha(*[other for _, other in beside])
+            assert row.folded_root.hex() == folded and row.verified == (i % 3 != 1)
 
 
 def test_a_row_hash_tells_null_from_text_and_where_values_end(spark):
     df = spark.createDataFrame([(None, "-"), ("-", None), ("a", "bc"), ("ab", "c"), ("é", "")], "x string, y string")
-    hashes = [r[0] for r in df.select(leaf_hash("x", "y")).collect()]
+    hashes = [r[0].hex() for r in df.select(leaf_hash("x", "y")).collect()]
     assert len(set(hashes)) == 5 and hashes[4] == sha("2:é", "0:")
 
 
