@@ -150,3 +150,14 @@ def test_main_text_begins_where_text_length_surges():
     page = "<p>Site</p>" + links + "".join(f"<p>{t}</p>" for t in body) + links + "<p>Imprint</p>"
     assert main_text(page) == "\n".join(body)
     assert main_text(f"<aside><p>Menu</p><article><p>{prose(1)}</p></article>") == prose(1)
+
+
+def test_encoding_remembers_no_more_than_its_bound(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = sentencepieces.Pieces(file.read())
+    monkeypatch.setattr(sentencepieces, "REMEMBERED_LETTERS", 2000)
+    monkeypatch.setattr(sentencepieces, "REMEMBERED_PAIRS", 100)
+    texts = [sentencepieces._opened(prose(s, 40)) for s in range(60)]
+    alone = [sentencepieces.Pieces.encode_all(pieces, [t])[0] for t in texts]
+    assert sum(map(len, pieces._words)) <= 2000 and len(pieces._apart) <= 400
+    assert pieces.encode_all(texts) == alone

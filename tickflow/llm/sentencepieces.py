@@ -31,8 +31,10 @@ from tickflow.llm.shared import fresh, stored
 
 #: Letters in a chunk.  Longer texts are encoded in several tasks.
 CHUNK = 50_000
-#: Words remembered by each Python process, if one part of a batch has no more.
-REMEMBERED = 600_000
+#: Bytes of text whose words are encoded together.
+PART = 2 << 20
+#: What a Python process remembers, if one part needs no more: letters of words (and 20 for each word), and pairs of pieces.
+REMEMBERED_LETTERS, REMEMBERED_PAIRS = 5_000_000, 200_000
 _OPEN = "▁"
 _NEVER = float("-inf")
 _WORDS = re.compile(f"{_OPEN}*[^{_OPEN}]+|{_OPEN}+")
@@ -61,6 +63,7 @@ class Pieces:
         self._apart: dict[tuple[str, str], bool] = {}
         self._whole: dict[str, bool] = {}
         self._words: dict[str, tuple[int, ...]] = {}
+        self._letters = 0
 
     def merge(self, text: str) -> list[str]:
         """The model's merges on a short text: best score first, leftmost among equals."""
@@ -125,10 +128,17 @@ class Pieces:
 
     def remember(self, words: set[str]) -> None:
         """Encode new words in alphabetical order, so that each only walks on from what it shares with the one before."""
-        if len(self._words) + len(words) > REMEMBERED:
+        new = words.difference(self._words)
+        letters = sum(map(len, new)) + 20 * len(new)
+        if self._letters + letters > REMEMBERED_LETTERS:
             self._words.clear()
+            new, letters = words, sum(map(len, words)) + 20 * len(words)
+            self._letters = 0
+        self._letters += letters
+        if len(self._apart) > REMEMBERED_PAIRS:
+            self._apart.clear()
         before, last = "", {0: 0}
-        for text in sorted(words.difference(self._words)):
+        for text in sorted(new):
             shared = 0
             for a, b in zip(before, text):
                 if a != b:
@@ -255,9 +265,11 @@ def with_pieces(docs: DataFrame, model: bytes, text_column: str = "text", ids_co
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         pieces, batch = _pieces(held.value), pa.RecordBatch.from_arrays([texts], ["text"])
-        found = [pieces.encode_all([_opened(t or "") for t in part.column("text").to_pylist()]) for part in tokens.parts(batch, "text", 8 << 20)]
+        found = [pieces.encode_all([_opened(t or "") for t in part.column("text").to_pylist()]) for part in tokens.parts(batch, "text", PART)]
         return pa.concat_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in found] or [pa.array([], pa.list_(pa.int32()))])
 
+    # Functions of the ids would otherwise take the encoding into themselves and run it again.
+    encode = encode.asNondeterministic()
     short = docs.where(~is_long).withColumn(ids_column, encode(F.col(text_column)))
     long = stored(docs.where(is_long).withColumn(key, F.monotonically_increasing_id()), "long-texts")
 
