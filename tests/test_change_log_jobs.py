@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, to_pandas
-from tickflow.operators import bars, cdc, drawdown, mirror, monitor, views
+from tickflow.operators import bars, cdc, drawdown, history, mirror, monitor, views
 from tickflow.plans import batch
 
 CASES = [
@@ -29,6 +29,10 @@ CASES = [
     (batch.snapshot_bootstrap, mirror.SNAPSHOT_BOOTSTRAP_SQL),
     (batch.diff_snapshots, mirror.DIFF_SNAPSHOTS_SQL),
     (batch.reconcile_log_with_snapshots, mirror.RECONCILE_LOG_WITH_SNAPSHOTS_SQL),
+    (batch.row_version_history, history.ROW_VERSION_HISTORY_SQL),
+    (batch.rebuild_mirror_from_snapshot, mirror.REBUILD_MIRROR_FROM_SNAPSHOT_SQL),
+    (batch.row_columns_seen, cdc.ROW_COLUMNS_SEEN_SQL),
+    (batch.bars_changed_by_corrections, history.BARS_CHANGED_BY_CORRECTIONS_SQL),
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.operators import cdc, mirror, monitor
+from tickflow.operators import cdc, history, mirror, monitor
 from tickflow.plans import batch, streams
 
 
@@ -49,3 +49,16 @@ def test_log_state_at_many_instants(spark):
     instants = spark.range(300).select(F.timestamp_seconds("id").alias("taken_at"))
     rows = mirror.log_state_at(changes, instants).select(F.unix_seconds("taken_at"), "price").collect()
     assert sorted(map(tuple, rows)) == [(t, 1 if t < 151 else 2) for t in range(1, 290)]
+
+
+def test_past_states_come_from_version_history(spark, sf_dir):
+    log, captured = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("change_log", "captured_tables"))
+    changes = cdc.decode_records(log, captured, merge=False)
+    versions = history.row_version_history(changes)
+    at = F.lit("2024-03-08 00:00:00").cast("timestamp")
+    now = versions.where("valid_to IS NULL").select("topic", "datetime_created", "price", "volume")
+    assert now.exceptAll(mirror.mirror_source_tables(changes).select(now.columns)).isEmpty()
+    instants = spark.range(1).select(at.alias("taken_at"))
+    then = history.state_at(versions, at).select("topic", "datetime_created", "price", "volume")
+    implied = mirror.log_state_at(changes, instants).select(then.columns)
+    assert then.count() == implied.count() and then.exceptAll(implied).isEmpty()

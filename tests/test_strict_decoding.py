@@ -21,6 +21,11 @@ MESSAGES = [
     (GOOD.replace('"txId":1', '"txId":"many"').replace('"ts_ms":1', '"ts_ms":"late"'), None),
     (GOOD.replace('"price":5', '"price":"x"'), "bad_type"),
     (GOOD.replace('"op":"c"', '"op":"z"'), "no_op"),
+    (GOOD + '],"end":1} and more', "bad_json"),
+    (GOOD.replace('{"lsn":7,"txId":1}', '"none"'), None),
+    (GOOD.replace('"op":"c"', '"op":"c","transaction":[1]'), None),
+    (GOOD.replace('{"lsn":7,"txId":1}', '"none"').replace('"price":5', '"price":5.5'), "bad_type"),
+    (GOOD.replace('"before":null', '"before":7'), "bad_type"),
 ]
 
 

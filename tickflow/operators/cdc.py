@@ -16,13 +16,16 @@ a reason instead of failing the job:
 * ``no_op``     -- under the topic's layout, ``op`` is missing or not r/c/u/d
   (this catches a bare message in a wrapped topic);
 * ``bad_type``  -- a field of a present row image is not of its type, e.g. a
-  price of ``"x"`` or ``12.5``, or the image lacks its key time.
+  price of ``"x"`` or ``12.5``, or the image lacks its key time.  Only row
+  images are judged: mistyped metadata reads as null.
 
 Tombstones (null values) are neither changes nor rejects.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,20 +72,38 @@ def _typed(column: Column, kind: T.DataType) -> Column:
     return column.try_cast(kind)
 
 
-def parse_records(log: DataFrame, captured: DataFrame, image: T.StructType = S.IMAGE) -> DataFrame:
+def _image_fits(image: Column, kind: T.StructType | T.VariantType) -> Column:
+    """Whether a row image, read as a variant, is absent, null, or an object whose fields have their types."""
+    field = lambda name: F.try_variant_get(image, f"$.{name}", "variant")
+    named = lambda value: F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    numbers = F.lit(True)
+    for name in ("price", "volume"):
+        found = named(field(name))
+        whole = (found == "BIGINT") & F.try_variant_get(image, f"$.{name}", "int").isNotNull()
+        if kind == S.IMAGE_LENIENT:
+            whole = found.rlike("^(BIGINT|DOUBLE|DECIMAL)")
+        numbers = numbers & ((found == "VOID") | whole)
+    shape = named(image)
+    return (shape == "VOID") | (shape.startswith("OBJECT") & numbers & (named(field("datetime_created")) == "BIGINT"))
+
+
+def parse_records(log: DataFrame, captured: DataFrame, image: T.StructType | T.VariantType = S.IMAGE) -> DataFrame:
     """Parses every record once and classifies it.
 
     Returns one row per input row (copies of a record are not merged here; see
     :func:`classify_records`) with the record identity, broker time, the
-    envelope fields flattened, ``is_tombstone`` and ``reason``.
+    envelope fields flattened, ``is_tombstone`` and ``reason``.  With a variant
+    as ``image``, row images keep every field a message has.
     """
     text = F.col("value").cast("string")
     # The parser stops after the first object. As the only item of a list that more
-    # fields follow, a message is one JSON object or the whole does not parse.
-    framed = F.concat(F.lit('{"m":['), text, F.lit('],"end":1}'))
+    # fields follow, a message is one JSON object or the whole does not parse. No
+    # message knows the last field's name, so none can end the frame by itself.
+    end = f"end_{uuid.uuid4().hex}"
+    framed = F.concat(F.lit('{"m":['), text, F.lit(f'],"{end}":1}}'))
     layout = T.StructType([f for f in _any_layout(image).fields if f.name != S.CORRUPT_COLUMN])
     frame = T.StructType(
-        [T.StructField("m", T.ArrayType(_metadata_as_text(layout))), T.StructField("end", T.IntegerType()), T.StructField(S.CORRUPT_COLUMN, T.StringType())]
+        [T.StructField("m", T.ArrayType(_metadata_as_text(layout))), T.StructField(end, T.IntegerType()), T.StructField(S.CORRUPT_COLUMN, T.StringType())]
     )
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT_COLUMN, "allowSingleQuotes": "false"}
     staged = with_envelope(log, captured).select(
@@ -100,7 +121,7 @@ def parse_records(log: DataFrame, captured: DataFrame, image: T.StructType = S.I
     # opaque to predicate pushdown, so each message is parsed exactly once.
     staged = staged.select(F.inline(F.array(F.struct(*staged.columns))))
     j = F.get(F.col("_j.m"), 0)
-    single = F.coalesce((F.size("_j.m") == 1) & j.isNotNull() & (F.col("_j.end") == 1), F.lit(False))
+    single = F.coalesce((F.size("_j.m") == 1) & j.isNotNull() & (F.col("_j")[end] == 1), F.lit(False))
     types = {f.name: f.dataType for f in S.envelope(image).fields}
     wrapped = F.col("envelope") == F.lit("wrapped")
 
@@ -121,16 +142,23 @@ def parse_records(log: DataFrame, captured: DataFrame, image: T.StructType = S.I
         *[field(n).alias(n) for n in _ENVELOPE_FIELDS],
     )
 
-    def image_incomplete(img: str) -> Column:
-        return F.col(img).isNotNull() & F.col(img).getField("datetime_created").isNull()
+    if isinstance(image, T.VariantType):
+        mistyped = ~(_image_fits(F.col("before"), image) & _image_fits(F.col("after"), image))
+    else:
+        incomplete = [F.col(img).isNotNull() & F.col(img).getField("datetime_created").isNull() for img in ("before", "after")]
+        # Of the few records the parser flags, those whose row images fit are kept. They
+        # are read again for that, inside a branch that other records do not enter.
+        again = F.try_parse_json("_text")
+        images = [F.try_variant_get(again, F.when(wrapped, F.lit(f"$.payload.{img}")).otherwise(F.lit(f"$.{img}")), "variant") for img in ("before", "after")]
+        flagged = F.when(F.col("_corrupt").isNotNull(), ~(_image_fits(images[0], image) & _image_fits(images[1], image)))
+        mistyped = incomplete[0] | incomplete[1] | F.coalesce(flagged, F.lit(False))
 
-    corrupt = F.col("_corrupt").isNotNull()
     reason = (
         F.when(F.col("value").isNull(), F.lit(None).cast("string"))
         .when(~F.is_valid_utf8(F.col("_text")), F.lit("not_utf8"))
         .when(F.col("_unparsed"), F.lit("bad_json"))
         .when(F.col("envelope").isNull() | F.col("op").isNull() | ~F.col("op").isin(*S.OPS), F.lit("no_op"))
-        .when(corrupt | image_incomplete("before") | image_incomplete("after"), F.lit("bad_type"))
+        .when(mistyped, F.lit("bad_type"))
     )
     return env.select(
         "topic",
@@ -415,6 +443,28 @@ def encode_changes(ticks: DataFrame) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------- schema drift
+
+
+def row_columns_seen(log: DataFrame, captured: DataFrame) -> DataFrame:
+    """Columns that the row images of each topic carry, since when and until when.
+
+    Images are read as variants, so columns that no schema declares are seen too, and
+    each message is still parsed once.  A column counts where a field of its name is
+    present, even as null, and once per record, however often the log lists the record.
+    """
+    names = lambda img: F.coalesce(F.map_keys(F.try_variant_get(F.col(img), "$", "map<string,variant>")), F.array().cast("array<string>"))
+    records = decoded(parse_records(log, captured, T.VariantType())).select(
+        *S.RECORD_KEY, "timestamp", F.array_union(names("before"), names("after")).alias("names")
+    )
+    return (
+        merge_copies(records)
+        .select("topic", "timestamp", F.explode("names").alias("column_name"))
+        .groupBy("topic", "column_name")
+        .agg(F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    )
+
+
 # -------------------------------------------------------------- deduplication
 
 
@@ -603,3 +653,14 @@ SELECT topic, op, source_lsn, make_timestamp(coalesce(after_dtc_us, before_dtc_u
 FROM (SELECT *, {{'partition': "partition", 'offset': "offset"}} AS po FROM ({CHANGES_SQL}))
 GROUP BY topic, op, source_lsn, coalesce(after_dtc_us, before_dtc_us)
 """
+
+ROW_COLUMNS_SEEN_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT topic, "partition", "offset", l."timestamp" AS seen,
+         CASE WHEN envelope = 'wrapped' THEN decode(l.value)::JSON -> '$.payload' ELSE decode(l.value)::JSON END AS e
+  FROM change_log l JOIN captured_tables USING (topic) SEMI JOIN ({CHANGES_SQL}) USING (topic, "partition", "offset")
+),
+n AS (SELECT topic, seen, unnest(list_distinct(coalesce(json_keys(e -> '$.before'), []) || coalesce(json_keys(e -> '$.after'), []))) AS column_name FROM e)
+SELECT topic, column_name, count(*) AS records, min(seen) AT TIME ZONE 'UTC' AS first_seen, max(seen) AT TIME ZONE 'UTC' AS last_seen
+FROM n GROUP BY ALL
+"""

@@ -141,6 +141,37 @@ def snapshot_bootstrap(snapshots: DataFrame, captured: DataFrame, at: dt.datetim
     )
 
 
+def rebuild_from_snapshot(snapshots: DataFrame, changes: DataFrame, captured: DataFrame, at: dt.datetime) -> DataFrame:
+    """Content of every captured table from the full read at ``at`` and the changes committed after it.
+
+    For when the log before ``at`` is lost or broken.  Snapshot rows count as the oldest
+    change of their key, so one aggregation by key picks what is left; ``from_log`` tells
+    whether a change decided.  The order of arrival and repeated rows do not matter.
+    """
+    instant = F.lit(tm.utc_instant(at)).cast("timestamp")
+    topics = captured.select("schema_name", "table_name", "topic")
+    start = snapshots.where(F.col("taken_at") == instant).join(topics, ["schema_name", "table_name"]).select(
+        "topic",
+        F.unix_micros(F.col("datetime_created").cast("timestamp")).alias("key_us"),
+        F.struct(F.lit(False).alias("from_log"), F.lit(None).cast("long").alias("lsn"), F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset")).alias("order"),
+        F.lit("r").alias("op"),
+        "price",
+        "volume",
+    )
+    later = changes.where(F.col("source_ts_us") > F.unix_micros(instant)).select(
+        "topic",
+        key_time_us(changes).alias("key_us"),
+        F.struct(F.lit(True).alias("from_log"), F.col("source_lsn").alias("lsn"), "partition", "offset").alias("order"),
+        "op",
+        F.col("after_price").alias("price"),
+        F.col("after_volume").alias("volume"),
+    )
+    last = start.unionByName(later).groupBy("topic", "key_us").agg(F.max_by(F.struct("op", "price", "volume", "order.from_log"), "order").alias("last"))
+    return last.where(F.col("last.op") != "d").select(
+        "topic", tm.micros_to_ntz("key_us").alias("datetime_created"), "last.price", "last.volume", "last.from_log"
+    )
+
+
 def diff_snapshots(snapshots: DataFrame) -> DataFrame:
     """Inserts, updates and deletes between consecutive full reads of each table.
 
@@ -362,3 +393,26 @@ WHERE l.topic IS NULL OR s.topic IS NULL
 
 
 RECONCILE_LOG_WITH_SNAPSHOTS_SQL = _reconcile_sql()
+
+
+def _rebuild_sql() -> str:
+    from tickflow.operators.cdc import CHANGES_SQL
+
+    return f"""
+WITH s AS (
+  SELECT DISTINCT c.topic, s.datetime_created, s.price, s.volume
+  FROM table_snapshots s JOIN captured_tables c USING (schema_name, table_name)
+  WHERE s.taken_at = TIMESTAMPTZ '2024-03-08 00:00:00+00'
+),
+l AS (
+  SELECT topic, make_timestamp(coalesce(after_dtc_us, before_dtc_us)) AS datetime_created, op, after_price, after_volume
+  FROM ({CHANGES_SQL}) WHERE source_ts_us > epoch_us(TIMESTAMPTZ '2024-03-08 00:00:00+00')
+  QUALIFY row_number() OVER (PARTITION BY topic, coalesce(after_dtc_us, before_dtc_us) ORDER BY source_lsn DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT topic, datetime_created, CASE WHEN l.op IS NULL THEN s.price ELSE after_price END AS price,
+       CASE WHEN l.op IS NULL THEN s.volume ELSE after_volume END AS volume, l.op IS NOT NULL AS from_log
+FROM s FULL OUTER JOIN l USING (topic, datetime_created) WHERE l.op IS DISTINCT FROM 'd'
+"""
+
+
+REBUILD_MIRROR_FROM_SNAPSHOT_SQL = _rebuild_sql()

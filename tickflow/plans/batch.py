@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import bars, cdc, drawdown, mirror, monitor, views
+from tickflow.operators import bars, cdc, drawdown, history, mirror, monitor, views
 from tickflow.session import new_work_dir, use_utc
 from tickflow.sources import tables
 
@@ -19,6 +19,8 @@ from tickflow.sources import tables
 READ_SINCE = dt.datetime(2024, 2, 28, tzinfo=dt.timezone.utc)
 FIRST_TICKS_N = 3
 INGEST_GROUP = "tick-ingest"
+# Full read that ``rebuild_mirror_from_snapshot`` starts from.
+REBUILD_AT = dt.datetime(2024, 3, 8, tzinfo=dt.timezone.utc)
 
 _TICK_COLUMNS = ["topic", "price", "volume", "datetime_created", "seq"]
 
@@ -237,9 +239,33 @@ def dedupe_changes(spark: SparkSession, root: str) -> DataFrame:
     return cdc.dedupe_changes(_changes(spark, root))
 
 
+def row_columns_seen(spark: SparkSession, root: str) -> DataFrame:
+    return cdc.row_columns_seen(*_log(spark, root))
+
+
 # ------------------------------------------------------------ table state
 
 
+def row_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.row_version_history(_unmerged_changes(spark, root))
+
+
+def bars_changed_by_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return history.bars_changed_by_corrections(_unmerged_changes(spark, root))
+
+
+def rebuild_mirror_from_snapshot(spark: SparkSession, root: str, at: dt.datetime = REBUILD_AT) -> DataFrame:
+    """Rebuilds every captured table from the full read at ``at`` and the later log, writes
+    the mirror under the checkpoint folder, and returns it as written."""
+    log, captured = _log(spark, root)
+    state = mirror.rebuild_from_snapshot(
+        tables.read_table(spark, root, "table_snapshots"), cdc.decode_records(log, captured, merge=False), captured, at
+    )
+    out = new_work_dir(spark, "rebuilt-mirror")
+    mirror.write_mirror(state, out)
+    return spark.read.schema(state.schema).parquet(out).select("topic", "datetime_created", "price", "volume", "from_log")
+
+
 def mirror_source_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rebuilds the source tables, writes the mirror keyed by (topic, datetime_created)
     under the checkpoint folder, and returns it as written."""
