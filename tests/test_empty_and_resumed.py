@@ -19,7 +19,22 @@ def without_ticks(spark, sf_dir, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", [batch.cdc_ingest_resume, batch.mirror_source_tables, streams.cdc_ingest_ticks])
+@pytest.mark.parametrize(
+    "job",
+    [
+        batch.cdc_ingest_resume,
+        batch.mirror_source_tables,
+        streams.cdc_ingest_ticks,
+        streams.live_recent_views,
+        streams.stream_change_audit,
+        streams.stream_hourly_ohlc,
+        streams.stream_ohlc_final,
+        streams.stream_mirror_upsert,
+        streams.stream_dedupe_changes,
+        streams.stream_max_drawdown,
+        streams.per_batch_ratio,
+    ],
+)
 def test_a_log_without_ticks_gives_no_rows(spark, without_ticks, job):
     assert job(spark, without_ticks).count() == 0
 

@@ -25,7 +25,7 @@ def replay(spark, sf_dir):
     work = new_work_dir(spark, "watermarks")
     log = tables.read_table(spark, sf_dir, "change_log")
     captured = tables.read_table(spark, sf_dir, "captured_tables")
-    pattern = tables.stage_replay(log, f"{work}/source", 6)
+    pattern = tables.stage_replay(log, f"{work}/source", 6).glob
     chunks = sorted(globlib.glob(pattern))
     return work, pattern, chunks, captured
 

@@ -227,3 +227,37 @@ FROM r GROUP BY ALL
 
 
 RECENT_VIEWS_FROM_CHANGES_SQL = _recent_views_from_changes_sql()
+
+
+def _live_results_sql() -> str:
+    from tickflow.operators.cdc import CHANGES_TO_TICKS_SQL
+
+    order = 'datetime_created, seq, "partition", "offset"'
+    hour = "date_trunc('hour', datetime_created + INTERVAL 210 MINUTE) - INTERVAL 210 MINUTE"
+    return f"""
+WITH l AS (SELECT DISTINCT topic, "partition", "offset", CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day FROM change_log),
+t AS (
+  SELECT DATE '1970-01-01' AS day, topic, price, datetime_created AT TIME ZONE 'UTC' AS datetime_created, seq, -1 AS "partition", -1 AS "offset"
+  FROM stored_ticks
+  UNION ALL
+  SELECT day, topic, price, datetime_created, seq, "partition", "offset" FROM ({CHANGES_TO_TICKS_SQL}) JOIN l USING (topic, "partition", "offset")
+),
+s AS (SELECT read_date, t.* FROM (SELECT DISTINCT day AS read_date FROM l) JOIN t ON day <= read_date),
+a AS (SELECT read_date, max(datetime_created) AS as_of FROM s GROUP BY ALL),
+i AS (SELECT read_date, topic, datetime_created, max(price)::BIGINT AS hi, min(price)::BIGINT AS lo FROM s WHERE price IS NOT NULL GROUP BY ALL),
+p AS (
+  SELECT *, max(hi) OVER (PARTITION BY read_date, topic ORDER BY datetime_created ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS peak
+  FROM i
+),
+m AS (SELECT read_date, topic, max(peak - lo) AS max_drawdown FROM p GROUP BY ALL),
+h AS (
+  SELECT read_date, topic, {hour} AS hour, min(price) AS min_price, max(price) AS max_price,
+         first(price ORDER BY {order}) AS open_price, last(price ORDER BY {order}) AS close_price, any_value(as_of) AS as_of
+  FROM s JOIN a USING (read_date) WHERE datetime_created >= as_of - INTERVAL 1 HOUR GROUP BY ALL
+)
+SELECT read_date, topic, hour, min_price, max_price, open_price, close_price, max_drawdown, as_of
+FROM h LEFT JOIN m USING (read_date, topic)
+"""
+
+
+LIVE_RESULTS_BY_NAME_SQL = _live_results_sql()

@@ -1,7 +1,7 @@
 """Named streaming jobs over a folder of Parquet tables.
 
-Each job replays the folder's change log as a file stream (several files in
-broker-time order, one per micro-batch), runs its query until the replay is
+Each job replays the folder's change log as a file stream (ranges of
+broker time in order, one per micro-batch), runs its query until the replay is
 drained, and returns what the query's sink holds at the end as a DataFrame.
 Checkpoints, sinks and the replay live in a fresh folder under the session's
 ``spark.checkpoint.dir``.
@@ -19,30 +19,31 @@ from tickflow.session import new_work_dir, use_utc
 from tickflow.sources import tables
 from tickflow.streaming import queries, sinks
 
-REPLAY_FILES = 8
+REPLAY_BATCHES = 8
 RESUME_AFTER_BATCHES = 3
 
+FINAL_BARS = "topic string, window_start timestamp, window_end timestamp, open_price int, close_price int, min_price int, max_price int"
+
 _RECORD_TICK_COLUMNS = S.RECORD_TICK.names
 _STORED_TICK = T.StructType([*S.RECORD_TICK.fields, T.StructField("date", T.DateType())])
 
 
-def _replay(spark: SparkSession, root: str, name: str, files: int = REPLAY_FILES):
+def _replay(spark: SparkSession, root: str, name: str, batches: int = REPLAY_BATCHES):
     use_utc(spark)
     work = new_work_dir(spark, name)
     log = tables.read_table(spark, root, "change_log")
     captured = tables.read_table(spark, root, "captured_tables")
-    glob = tables.stage_replay(log, f"{work}/source", files)
-    return work, glob, captured
+    return work, tables.stage_replay(log, f"{work}/source", batches), captured
 
 
-def _stream(spark: SparkSession, glob: str) -> DataFrame:
-    return tables.read_changes(spark, glob, max_files_per_trigger=1)
+def _stream(spark: SparkSession, replay: tables.Replay) -> DataFrame:
+    return tables.read_changes(spark, replay.glob, max_files_per_trigger=replay.files_per_batch)
 
 
 def cdc_ingest_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Streams the whole log into the tick table; returns the table's final content."""
-    work, glob, captured = _replay(spark, root, "ingest")
-    q = queries.ingest(_stream(spark, glob), captured, f"{work}/ticks", f"{work}/quarantine", f"{work}/checkpoint")
+    work, replay, captured = _replay(spark, root, "ingest")
+    q = queries.ingest(_stream(spark, replay), captured, f"{work}/ticks", f"{work}/quarantine", f"{work}/checkpoint")
     queries.run(q)
     return tables.read_batches(spark, f"{work}/ticks", _STORED_TICK).select(*_RECORD_TICK_COLUMNS, "date")
 
@@ -50,29 +51,29 @@ def cdc_ingest_ticks(spark: SparkSession, root: str) -> DataFrame:
 def stream_resume(spark: SparkSession, root: str) -> DataFrame:
     """Stops the ingest after a few micro-batches, restarts it from its checkpoint,
     and returns the final tick table."""
-    work, glob, captured = _replay(spark, root, "resume")
+    work, replay, captured = _replay(spark, root, "resume")
     ticks, quarantine, checkpoint = f"{work}/ticks", f"{work}/quarantine", f"{work}/checkpoint"
 
     def start(on_batch):
-        return queries.ingest(_stream(spark, glob), captured, ticks, quarantine, checkpoint, on_batch=on_batch)
+        return queries.ingest(_stream(spark, replay), captured, ticks, quarantine, checkpoint, on_batch=on_batch)
 
     queries.ingest_until(start, RESUME_AFTER_BATCHES)
-    queries.run(queries.ingest(_stream(spark, glob), captured, ticks, quarantine, checkpoint))
+    queries.run(queries.ingest(_stream(spark, replay), captured, ticks, quarantine, checkpoint))
     return tables.read_batches(spark, ticks, _STORED_TICK).select(*_RECORD_TICK_COLUMNS)
 
 
 def stream_change_audit(spark: SparkSession, root: str) -> DataFrame:
-    work, glob, captured = _replay(spark, root, "audit")
-    queries.run(queries.audit(_stream(spark, glob), captured, f"{work}/audit", f"{work}/checkpoint"))
+    work, replay, captured = _replay(spark, root, "audit")
+    queries.run(queries.audit(_stream(spark, replay), captured, f"{work}/audit", f"{work}/checkpoint"))
     return tables.read_batches(spark, f"{work}/audit")
 
 
 def _bars(spark: SparkSession, root: str, name: str, **kwargs) -> DataFrame:
-    work, glob, captured = _replay(spark, root, name)
+    work, replay, captured = _replay(spark, root, name)
     out = f"{work}/bars"
-    queries.run(queries.hourly_bars(_stream(spark, glob), captured, out, f"{work}/checkpoint", **kwargs))
+    queries.run(queries.hourly_bars(_stream(spark, replay), captured, out, f"{work}/checkpoint", **kwargs))
     if kwargs.get("final"):
-        return spark.read.parquet(out)
+        return spark.read.schema(FINAL_BARS).parquet(out)  # holds no file before the first bar is final
     return sinks.latest_revisions(spark, out, ["topic", "window_start"])
 
 
@@ -103,35 +104,35 @@ def stream_ohlc_final(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_max_drawdown(spark: SparkSession, root: str) -> DataFrame:
-    work, glob, captured = _replay(spark, root, "drawdown")
-    q, sink = queries.max_drawdown(_stream(spark, glob), captured, work, f"{work}/checkpoint")
+    work, replay, captured = _replay(spark, root, "drawdown")
+    q, sink = queries.max_drawdown(_stream(spark, replay), captured, work, f"{work}/checkpoint")
     queries.run(q)
     return sink.read(spark).select("topic", "max_drawdown")
 
 
 def stream_mirror_upsert(spark: SparkSession, root: str) -> DataFrame:
-    work, glob, captured = _replay(spark, root, "mirror")
-    q, sink = queries.mirror_upsert(_stream(spark, glob), captured, work, f"{work}/checkpoint")
+    work, replay, captured = _replay(spark, root, "mirror")
+    q, sink = queries.mirror_upsert(_stream(spark, replay), captured, work, f"{work}/checkpoint")
     queries.run(q)
     return sink.read(spark).select("topic", "datetime_created", "price", "volume", "source_lsn")
 
 
 def stream_dedupe_changes(spark: SparkSession, root: str) -> DataFrame:
-    work, glob, captured = _replay(spark, root, "dedupe")
-    q, sink = queries.dedupe(_stream(spark, glob), captured, f"{work}/firsts", f"{work}/checkpoint")
+    work, replay, captured = _replay(spark, root, "dedupe")
+    q, sink = queries.dedupe(_stream(spark, replay), captured, f"{work}/firsts", f"{work}/checkpoint")
     queries.run(q)
     return sink.read(spark).select("topic", "op", "source_lsn", "key_time", "partition", "offset")
 
 
 def per_batch_ratio(spark: SparkSession, root: str) -> DataFrame:
-    work, glob, captured = _replay(spark, root, "ratio")
-    queries.run(queries.per_batch_ratio(_stream(spark, glob), captured, f"{work}/ratio", f"{work}/checkpoint"))
+    work, replay, captured = _replay(spark, root, "ratio")
+    queries.run(queries.per_batch_ratio(_stream(spark, replay), captured, f"{work}/ratio", f"{work}/checkpoint"))
     return tables.read_batches(spark, f"{work}/ratio").select("batch_id", "topic", "ratio")
 
 
 def live_recent_views(spark: SparkSession, root: str) -> DataFrame:
-    work, glob, captured = _replay(spark, root, "live-views")
-    q, views_sink, _ = queries.live_views(_stream(spark, glob), captured, work, f"{work}/checkpoint")
+    work, replay, captured = _replay(spark, root, "live-views")
+    q, views_sink, _ = queries.live_views(_stream(spark, replay), captured, work, f"{work}/checkpoint")
     queries.run(q)
     return views_sink.read(spark).select(
         "topic", "hour", "min_price", "max_price", "open_price", "open_time", "close_price", "close_time", "as_of"
@@ -145,9 +146,9 @@ def live_ingest_and_views(spark: SparkSession, root: str) -> dict[str, DataFrame
     quarantine, and the drawdown view as maintained after each batch and as
     read on demand from the tick table.
     """
-    work, glob, captured = _replay(spark, root, "live")
+    work, replay, captured = _replay(spark, root, "live")
     q, views_sink, dd_sink = queries.live_views(
-        _stream(spark, glob), captured, work, f"{work}/checkpoint", with_drawdown=True
+        _stream(spark, replay), captured, work, f"{work}/checkpoint", with_drawdown=True
     )
     queries.run(q)
     ticks = tables.read_batches(spark, f"{work}/ticks", _STORED_TICK)
@@ -171,9 +172,9 @@ def stream_live_ingest_and_views(spark: SparkSession, root: str) -> DataFrame:
 def stream_fan_out(spark: SparkSession, root: str) -> DataFrame:
     """Hourly bars and all-history drawdown side by side on one replayed stream,
     each query with its own checkpoint; returns the bars with their topic's drawdown."""
-    work, glob, captured = _replay(spark, root, "fan-out")
-    bars_q = queries.hourly_bars(_stream(spark, glob), captured, f"{work}/bars", f"{work}/checkpoint-bars")
-    dd_q, dd_sink = queries.max_drawdown(_stream(spark, glob), captured, f"{work}/drawdown", f"{work}/checkpoint-drawdown")
+    work, replay, captured = _replay(spark, root, "fan-out")
+    bars_q = queries.hourly_bars(_stream(spark, replay), captured, f"{work}/bars", f"{work}/checkpoint-bars")
+    dd_q, dd_sink = queries.max_drawdown(_stream(spark, replay), captured, f"{work}/drawdown", f"{work}/checkpoint-drawdown")
     for q in (bars_q, dd_q):
         queries.run(q)
     bars = sinks.latest_revisions(spark, f"{work}/bars", ["topic", "window_start"])
@@ -182,3 +183,42 @@ def stream_fan_out(spark: SparkSession, root: str) -> DataFrame:
         "topic", "window_start", "window_end", "open_price", "close_price", "min_price", "max_price",
         "topic_max_drawdown",
     )
+
+
+LIVE_READING_SQL = """
+SELECT DATE '{day}' AS read_date, r.topic, r.hour, r.min_price, r.max_price, o.open_price, c.close_price, d.max_drawdown, r.as_of
+FROM {db}.min_max_price_last_hour r
+JOIN {db}.open_price_last_hour o ON o.topic = r.topic AND o.hour = r.hour
+JOIN {db}.close_price_last_hour c ON c.topic = r.topic AND c.hour = r.hour
+LEFT JOIN {db}.max_drawdown_view d ON d.topic = r.topic
+"""
+
+
+def live_results_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Stored history and arriving changes in one named tick table, with live results read by name.
+
+    The query starts over the stored ticks and keeps running while the log arrives, one
+    UTC date of broker time at a time.  After each date the results are read in SQL by
+    name, as any user of the catalog would, and all readings are returned.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "live-by-name")
+    database = f"live_{work[-12:]}"
+    log, captured = tables.read_table(spark, root, "change_log"), tables.read_table(spark, root, "captured_tables")
+    tables.create_tick_table(spark, f"{work}/ticks")
+    stored = tables.read_table(spark, root, "stored_ticks").withColumns({"partition": F.lit(None).cast("int"), "offset": F.lit(None).cast("long")})
+    tables.append_ticks(stored.select(*_RECORD_TICK_COLUMNS), f"{work}/ticks")
+    arrived = F.to_date("timestamp")
+    days = [r[0] for r in log.select(arrived).distinct().orderBy(arrived).collect()]
+    tables.ensure_schema(spark, f"{work}/source/day=none", S.CHANGE_LOG, ())
+    query, _, _ = queries.live_views(
+        tables.read_changes(spark, f"{work}/source/day=*"), captured, work, f"{work}/checkpoint", with_drawdown=True, available_now=False, database=database
+    )
+    try:
+        for day in days:
+            log.where(arrived == F.lit(day)).write.parquet(f"{work}/source/day={day}")
+            query.processAllAvailable()
+            spark.sql(LIVE_READING_SQL.format(day=day, db=database)).write.mode("append").parquet(f"{work}/readings")
+    finally:
+        query.stop()
+    return spark.read.parquet(f"{work}/readings")

@@ -1,16 +1,20 @@
 """Tables of the tick model: the change log, the tick table and its quarantine.
 
-The tick table is a Parquet dataset partitioned by the UTC ``date`` of each
-tick, sorted by (topic, time) inside its files so time predicates prune row
-groups, and append-only: updates add ticks, duplicates are kept.  Streaming
-writers add a second partition level, ``ingest_batch``, and overwrite exactly
-the partitions of their batch, which makes a replayed micro-batch replace its
-own earlier output instead of doubling it.
+The tick table is a Parquet dataset partitioned by the UTC ``date`` of each tick
+and by ``ingest_batch``, sorted by (topic, time) inside its files so time
+predicates prune row groups, and append-only: updates add ticks, duplicates are
+kept.  A streaming writer overwrites exactly the partitions of its micro-batch, so
+a replayed one replaces its own earlier output instead of doubling it; rows
+appended otherwise carry the batch ``APPENDED``.  The same folder can be read by
+path and, once registered, by name in SQL.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +25,10 @@ from tickflow.functions import schemas as S
 from tickflow.functions import times as tm
 from tickflow.session import table_path
 
-TICK_TABLE = T.StructType(list(S.RECORD_TICK.fields) + [T.StructField("date", T.DateType())])
 INGEST_BATCH = "ingest_batch"
+#: Batch of rows that no stream wrote.
+APPENDED = -1
+TICK_TABLE = T.StructType([*S.RECORD_TICK.fields, T.StructField("date", T.DateType()), T.StructField(INGEST_BATCH, T.LongType())])
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,30 +39,55 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 # ------------------------------------------------------------- tick table
 
 
-def create_tick_table(
-    spark: SparkSession, path: str, schema: T.StructType = TICK_TABLE, name: str | None = None
-) -> DataFrame:
+def create_tick_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
     """Creates the tick table at ``path`` if absent and returns it.
 
-    An existing table is left as it is.  With ``name`` (``db.table``) the
-    namespace and a Parquet table over ``path``, partitioned by ``date``, are
-    also registered in the session catalog if absent; the catalog tracks the
-    table's partitions, so after appends by path call
-    ``spark.catalog.recoverPartitions(name)``.
+    An existing table is left as it is.  With ``name`` (``db.table``) the namespace and
+    a table over ``path`` are also registered in the session catalog if absent, with the
+    partitions there are.  Writers that are told the name add theirs; after writes by
+    path alone call ``spark.catalog.recoverPartitions(name)``.
     """
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        spark.createDataFrame([], schema).write.mode("append").partitionBy("date").parquet(path)
+    ensure_schema(spark, path, TICK_TABLE, ("date", INGEST_BATCH))
     if name:
         if "." in name:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY (date) LOCATION '{path}'"
-        )
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TICK_TABLE.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY (date, {INGEST_BATCH}) LOCATION '{path}'")
         spark.catalog.recoverPartitions(name)
-    return read_ticks(spark, path, schema=schema)
+    return read_ticks(spark, path)
+
+
+_SEEN: set[str] = set()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet dataset with a schema exists at ``path`` (remembered once seen: writers only add data)."""
+    if path not in _SEEN:
+        try:
+            spark.read.parquet(path).schema
+        except AnalysisException:
+            return False
+        _SEEN.add(path)
+    return True
+
+
+def ensure_schema(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
+    """Writes a file without rows if nothing is at ``path``, so that a result that stays empty can be read back."""
+    if exists(spark, path):
+        return
+    # Partition columns take their type from the folder names, so these must look like one.
+    folder = "/".join(f"{c}={'1970-01-01' if schema[c].dataType == T.DateType() else APPENDED}" for c in partition_by)
+    columns = T.StructType([f for f in schema.fields if f.name not in partition_by])
+    spark.createDataFrame([], columns).write.mode("append").parquet(f"{path}/{folder}")
+
+
+def add_partitions(spark: SparkSession, name: str, days: DataFrame, batch_id: int) -> None:
+    """Tells the catalog of the partitions that a batch wrote: one per day in ``days``."""
+    dates = [r["date"] for r in days.select("date").distinct().collect()]
+    if dates:
+        parts = " ".join(f"PARTITION (date = DATE '{d}', {INGEST_BATCH} = {batch_id})" for d in dates)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {parts}")
+    spark.catalog.refreshTable(name)
 
 
 def read_ticks(
@@ -70,8 +101,7 @@ def read_ticks(
     The time bound is applied to the stored column (row-group pruning) and, when
     the table is date-partitioned, to ``date`` as well (partition pruning).
     """
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(path)
+    df = read_batches(spark, path, schema)
     if since is not None:
         since = tm.utc_instant(since)
         df = df.where(F.col("datetime_created") >= F.lit(since).cast("timestamp"))
@@ -84,36 +114,41 @@ def with_date(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("date", tm.utc_date("datetime_created"))
 
 
-def _clustered(ticks: DataFrame) -> DataFrame:
-    return ticks.repartitionByRange("date", "topic", "datetime_created").sortWithinPartitions(
-        "date", "topic", "datetime_created", "seq"
-    )
-
-
-def append_ticks(ticks: DataFrame, path: str) -> None:
-    """Appends ticks to a date-partitioned tick table, time-ordered within files."""
-    _clustered(with_date(ticks)).write.mode("append").partitionBy("date").parquet(path)
+def append_ticks(ticks: DataFrame, path: str, name: str | None = None) -> None:
+    """Appends ticks, time-ordered within files, and registers new days under ``name`` if given."""
+    dated = with_date(ticks).withColumn(INGEST_BATCH, F.lit(APPENDED).cast("long"))
+    ordered = dated.repartitionByRange("date", "topic", "datetime_created").sortWithinPartitions("date", "topic", "datetime_created", "seq")
+    ordered.write.mode("append").partitionBy("date", INGEST_BATCH).parquet(path)
+    if name:
+        add_partitions(ticks.sparkSession, name, dated, APPENDED)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (), tag: str = INGEST_BATCH) -> None:
     """Writes one micro-batch idempotently.
 
-    Rows are tagged with ``ingest_batch`` and only the partitions present in the
-    batch are overwritten, so running the same batch again leaves one copy.
+    Rows are tagged with the batch and only the partitions present in it are
+    overwritten, so running the same batch again leaves one copy.
     """
-    tagged = df.withColumn(INGEST_BATCH, F.lit(int(batch_id)).cast("long"))
+    tagged = df.withColumn(tag, F.lit(int(batch_id)).cast("long"))
+    ensure_schema(df.sparkSession, path, tagged.schema, (*partition_by, tag))
     (
         tagged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, INGEST_BATCH)
+        .partitionBy(*partition_by, tag)
         .parquet(path)
     )
 
 
-def append_ticks_batch(ticks: DataFrame, path: str, batch_id: int) -> None:
-    """Idempotent append of one micro-batch of ticks, partitioned by date."""
-    staged = with_date(ticks).sortWithinPartitions("date", "topic", "datetime_created", "seq")
+def append_ticks_batch(ticks: DataFrame, path: str, batch_id: int, name: str | None = None) -> None:
+    """Idempotent append of one micro-batch of ticks, partitioned by date.
+
+    Ticks are dealt out by date first, so that a day is written by few tasks, more for a busy one.
+    """
+    dated = with_date(ticks)
+    staged = dated.hint("rebalance", "date").sortWithinPartitions("date", "topic", "datetime_created", "seq")
     write_batch(staged, path, batch_id, ("date",))
+    if name:
+        add_partitions(ticks.sparkSession, name, dated, batch_id)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -176,19 +211,31 @@ def read_changes(
     return reader.parquet(source)
 
 
-def stage_replay(log: DataFrame, out_dir: str, files: int = 8) -> str:
-    """Lays a bounded log out as ``files`` folders of Parquet in broker-time order.
+class Replay(NamedTuple):
+    """Where a staged log lies, and how many files make up one micro-batch."""
+
+    glob: str
+    files_per_batch: int
+
+
+#: Records in a replay file; larger ranges are written and parsed by several tasks.
+ROWS_PER_FILE = 200_000
+
+
+def stage_replay(log: DataFrame, out_dir: str, batches: int = 8) -> Replay:
+    """Lays a bounded log out as ``batches`` folders of Parquet in broker-time order.
 
     Each folder holds one contiguous range of broker time (equal times stay
     together, so a record listed twice lands in one micro-batch), and folders
     are written oldest first so a file stream replays them in that order.
-    Returns the glob to stream from.
     """
     us = F.unix_micros("timestamp")
     bounded = log.persist()
     try:
+        rows = bounded.count()
         cuts = sorted({int(c) for c in bounded.select(us.alias("_us")).approxQuantile(
-            "_us", [i / files for i in range(1, files)], 0.001)})
+            "_us", [i / batches for i in range(1, batches)], 0.001)})
+        files = -(-rows // (batches * ROWS_PER_FILE)) or 1
         edges = [None, *cuts, None]
         for i in range(len(edges) - 1):
             lo, hi = edges[i], edges[i + 1]
@@ -197,10 +244,10 @@ def stage_replay(log: DataFrame, out_dir: str, files: int = 8) -> str:
                 cond = cond & (us >= F.lit(lo))
             if hi is not None:
                 cond = cond & (us < F.lit(hi))
-            bounded.where(cond).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/chunk-{i:05d}")
+            bounded.where(cond).repartition(files).write.mode("overwrite").parquet(f"{out_dir}/chunk-{i:05d}")
     finally:
         bounded.unpersist()
-    return f"{out_dir}/chunk-*"
+    return Replay(f"{out_dir}/chunk-*", files)
 
 
 # ------------------------------------------------------------- snapshots
@@ -230,3 +277,16 @@ def read_snapshot(
     else:
         df = spark.read.jdbc(url, table, properties=props)
     return df.select("datetime_created", "price", "volume", F.lit("r").alias("op"))
+
+
+def read_snapshots(captured: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
+    """Full read of every table in the catalog of captured tables, with each row's topic.
+
+    ``read`` loads one table by its name ``schema.table``, for instance
+    ``lambda table: read_snapshot(spark, url, table)``.  The reads are one plan, so
+    Spark runs them side by side.  An empty catalog gives a ``ValueError``.
+    """
+    listed = captured.select("topic", F.concat_ws(".", "schema_name", "table_name").alias("table")).distinct().orderBy("topic").collect()
+    if not listed:
+        raise ValueError("the catalog lists no captured table")
+    return reduce(DataFrame.unionByName, [read(r["table"]).withColumn("topic", F.lit(r["topic"])) for r in listed])

@@ -13,10 +13,11 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.operators import bars, cdc
+from tickflow.sources import tables
 from tickflow.streaming import sinks
 
 WINDOW = "1 hour"
@@ -56,12 +57,14 @@ def ingest(
     after: Callable | None = None,
     on_batch: Callable[[int], None] | None = None,
     available_now: bool = True,
+    table: str | None = None,
 ) -> StreamingQuery:
-    """Decodes the change stream into the date-partitioned tick table, quarantining rejects."""
-    from tickflow.sources import tables
+    """Decodes the change stream into the date-partitioned tick table, quarantining rejects.
 
-    tables.create_tick_table(changes.sparkSession, tick_path)
-    sink = sinks.IngestSink(captured, tick_path, quarantine_path, after)
+    With ``table`` the tick table can be read by that name in SQL all along.
+    """
+    tables.create_tick_table(changes.sparkSession, tick_path, table)
+    sink = sinks.IngestSink(captured, tick_path, quarantine_path, after, table)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         sink(batch, batch_id)
@@ -85,8 +88,8 @@ def ingest_until(start: Callable[[Callable[[int], None]], StreamingQuery], batch
     query.stop()
 
 
-def audit(changes: DataFrame, captured: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return _start(changes.writeStream.foreachBatch(sinks.AuditSink(captured, path)), checkpoint)
+def audit(changes: DataFrame, captured: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    return _start(changes.writeStream.foreachBatch(sinks.AuditSink(captured, path)), checkpoint, available_now)
 
 
 def hourly_bars(
@@ -97,6 +100,7 @@ def hourly_bars(
     lateness: str | None = None,
     final: bool = False,
     open_close_only: bool = False,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Hourly bars per topic on one-hour UTC windows.
 
@@ -120,26 +124,26 @@ def hourly_bars(
         writer = agg.writeStream.outputMode("append").format("parquet").option("path", path)
     else:
         writer = agg.writeStream.outputMode("update").foreachBatch(sinks.RevisionSink(path))
-    return _start(writer, checkpoint)
+    return _start(writer, checkpoint, available_now)
 
 
-def max_drawdown(changes: DataFrame, captured: DataFrame, work: str, checkpoint: str) -> tuple[StreamingQuery, sinks.DrawdownSink]:
+def max_drawdown(changes: DataFrame, captured: DataFrame, work: str, checkpoint: str, available_now: bool = True) -> tuple[StreamingQuery, sinks.DrawdownSink]:
     sink = sinks.DrawdownSink(captured, work)
-    return _start(changes.writeStream.foreachBatch(sink), checkpoint), sink
+    return _start(changes.writeStream.foreachBatch(sink), checkpoint, available_now), sink
 
 
-def mirror_upsert(changes: DataFrame, captured: DataFrame, work: str, checkpoint: str) -> tuple[StreamingQuery, sinks.MirrorSink]:
+def mirror_upsert(changes: DataFrame, captured: DataFrame, work: str, checkpoint: str, available_now: bool = True) -> tuple[StreamingQuery, sinks.MirrorSink]:
     sink = sinks.MirrorSink(captured, work)
-    return _start(changes.writeStream.foreachBatch(sink), checkpoint), sink
+    return _start(changes.writeStream.foreachBatch(sink), checkpoint, available_now), sink
 
 
-def dedupe(changes: DataFrame, captured: DataFrame, path: str, checkpoint: str) -> tuple[StreamingQuery, sinks.DedupeSink]:
+def dedupe(changes: DataFrame, captured: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> tuple[StreamingQuery, sinks.DedupeSink]:
     sink = sinks.DedupeSink(captured, path)
-    return _start(changes.writeStream.foreachBatch(sink), checkpoint), sink
+    return _start(changes.writeStream.foreachBatch(sink), checkpoint, available_now), sink
 
 
-def per_batch_ratio(changes: DataFrame, captured: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return _start(changes.writeStream.foreachBatch(sinks.RatioSink(captured, path)), checkpoint)
+def per_batch_ratio(changes: DataFrame, captured: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    return _start(changes.writeStream.foreachBatch(sinks.RatioSink(captured, path)), checkpoint, available_now)
 
 
 def live_views(
@@ -148,10 +152,17 @@ def live_views(
     work: str,
     checkpoint: str,
     with_drawdown: bool = False,
+    available_now: bool = True,
+    database: str | None = None,
 ) -> tuple[StreamingQuery, sinks.LiveViewsSink, sinks.DrawdownSink | None]:
     """The deployed arrangement: ingest ticks, then refresh the last-hour views
-    (and, optionally, the drawdown summaries) from the tick table after each batch."""
-    tick_path = f"{work}/ticks"
+    (and, optionally, the drawdown summaries) from the tick table after each batch.
+
+    With ``database`` the tick table is named ``<database>.ticks``, the results are
+    refreshed once for the ticks there already, and :func:`name_live_results` makes them
+    readable by name for as long as the query runs and after.
+    """
+    spark, tick_path = changes.sparkSession, f"{work}/ticks"
     view_sink = sinks.LiveViewsSink(tick_path, f"{work}/views")
     dd_sink = None
     if with_drawdown:
@@ -163,10 +174,29 @@ def live_views(
         if dd_sink is not None:
             dd_sink.refresh(ticks, batch_id)
 
-    query = ingest(changes, captured, tick_path, f"{work}/quarantine", checkpoint, after=after)
+    table = f"{database}.ticks" if database else None
+    if database:
+        stored = tables.create_tick_table(spark, tick_path, table)
+        if not tables.exists(spark, view_sink.result):
+            after(stored, tables.APPENDED)
+        name_live_results(spark, database, view_sink.result, dd_sink.result if dd_sink else None)
+    query = ingest(changes, captured, tick_path, f"{work}/quarantine", checkpoint, after=after, available_now=available_now, table=table)
     return query, view_sink, dd_sink
 
 
+def name_live_results(spark: SparkSession, database: str, views_path: str, drawdown_path: str | None) -> None:
+    """Names the live results in the catalog; each read by name takes the newest version."""
+    columns = {
+        "min_max_price_last_hour": "topic, hour, min_price, max_price, as_of",
+        "open_price_last_hour": "topic, hour, open_price, open_time AS datetime_created",
+        "close_price_last_hour": "topic, hour, close_price, close_time AS datetime_created",
+    }
+    for name, wanted in columns.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {wanted} FROM ({sinks.latest_version_sql(views_path)})")
+    if drawdown_path:
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.max_drawdown_view AS SELECT topic, max_drawdown FROM ({sinks.latest_version_sql(drawdown_path)})")
+
+
 # ------------------------------------------------ result statements (DuckDB)
 # DuckDB statements of what the streaming bars hold once the whole log has
 # been read with no lateness limit: every tick counts, however late.

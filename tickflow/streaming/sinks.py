@@ -11,36 +11,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.functions import schemas as S
 from tickflow.functions import times as tm
 from tickflow.operators import cdc, drawdown, mirror, views
 from tickflow.sources import tables
 
 VERSION = "result_version"
+EPOCH = dt.date(1970, 1, 1)
 
 
 def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
-_SEEN: set[str] = set()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet dataset exists at ``path`` (remembered once seen: sinks only add data)."""
-    if path in _SEEN:
-        return True
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    _SEEN.add(path)
-    return True
-
-
 def touched_span(df: DataFrame, column: str = "date") -> tuple[dt.date, dt.date] | None:
     """First and last day a micro-batch touched, or None if it has no day."""
     low, high = df.agg(F.min(column), F.max(column)).first()
@@ -59,16 +45,17 @@ def on_touched_days(table: DataFrame, touched: DataFrame, span: tuple[dt.date, d
 
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:
     """Writes a whole result as version ``batch_id`` (replaces that version only)."""
-    df.withColumn(VERSION, F.lit(int(batch_id)).cast("long")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(VERSION).parquet(path)
+    tables.write_batch(df, path, batch_id, tag=VERSION)
 
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of a result written by :func:`write_version`."""
-    df = spark.read.parquet(path)
-    latest = df.agg(F.max(VERSION)).first()[0]
-    return df.where(F.col(VERSION) == F.lit(latest)).drop(VERSION)
+    return spark.sql(latest_version_sql(path)).drop(VERSION)
+
+
+def latest_version_sql(path: str) -> str:
+    """SQL of the newest version at ``path``; each run looks for newer ones."""
+    return f"SELECT * FROM parquet.`{path}` WHERE {VERSION} = (SELECT max({VERSION}) FROM parquet.`{path}`)"
 
 
 def latest_revisions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
@@ -91,20 +78,25 @@ class IngestSink:
 
     Records listed twice inside the batch are merged; ticks are appended by
     date, rejects are written with their reason.  ``after`` is called with
-    the batch's ticks once both writes are done.
+    the batch's ticks once both writes are done.  With ``table`` the catalog
+    table of that name shows the new ticks too.
     """
 
-    def __init__(self, captured: DataFrame, tick_path: str, quarantine_path: str, after=None):
+    COLUMNS = [*S.RECORD_KEY, "is_tombstone", "reason", "after_price", "after_volume", "after_dtc_us", "source_lsn", "raw_value"]
+
+    def __init__(self, captured: DataFrame, tick_path: str, quarantine_path: str, after=None, table: str | None = None):
         self.captured = captured
         self.tick_path = tick_path
         self.quarantine_path = quarantine_path
         self.after = after
+        self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        records = cdc.classify_records(batch, self.captured).persist()
+        # Only what is written goes through the merge and into memory.
+        records = cdc.merge_copies(cdc.classify_records(batch, self.captured, distinct=False).select(*self.COLUMNS)).persist()
         try:
             ticks = cdc.to_ticks(cdc.decoded(records), "second")
-            tables.append_ticks_batch(ticks, self.tick_path, batch_id)
+            tables.append_ticks_batch(ticks, self.tick_path, batch_id, self.table)
             tables.write_batch(cdc.rejects(records), self.quarantine_path, batch_id)
             if self.after is not None:
                 self.after(ticks, batch_id)
@@ -159,9 +151,9 @@ class DrawdownSink:
         ).persist()
         try:
             span = touched_span(touched)
-            if span:
+            if span or not tables.exists(spark, self.summaries):
                 stored = (
-                    on_touched_days(tables.read_batches(spark, self.store), touched, span)
+                    on_touched_days(tables.read_batches(spark, self.store), touched, span or (EPOCH, EPOCH))
                     .withColumn("bucket", tm.utc_hour("datetime_created"))
                     .join(touched.drop("date"), ["topic", "bucket"], "left_semi")
                 )
@@ -169,10 +161,9 @@ class DrawdownSink:
                 tables.write_batch(fresh, self.summaries, batch_id, ("date",))
         finally:
             touched.unpersist()
-        if _exists(spark, self.summaries):
-            current = latest_rows(spark.read.parquet(self.summaries), ["topic", "bucket"])
-            folded = drawdown.max_drawdown_of_summaries(current.select("topic", "bucket", "hi", "lo", "mdd"))
-            write_version(folded, self.result, batch_id)
+        current = latest_rows(spark.read.parquet(self.summaries), ["topic", "bucket"])
+        folded = drawdown.max_drawdown_of_summaries(current.select("topic", "bucket", "hi", "lo", "mdd"))
+        write_version(folded, self.result, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_latest_version(spark, self.result)
@@ -207,7 +198,7 @@ class LiveViewsSink:
         # Read once per run (after a restart it comes from the stored result),
         # then carried along; it only ever grows.
         if not self._as_of_loaded:
-            if _exists(spark, self.result):
+            if tables.exists(spark, self.result):
                 self._as_of = tm.as_utc(read_latest_version(spark, self.result).agg(F.max("as_of")).first()[0])
             self._as_of_loaded = True
         return self._as_of
@@ -216,11 +207,9 @@ class LiveViewsSink:
         spark = _spark(ticks)
         newest = tm.as_utc(ticks.agg(F.max("datetime_created")).first()[0])
         previous = self._previous_as_of(spark)
-        candidates = [t for t in (newest, previous) if t is not None]
-        if not candidates:
-            return
-        as_of = max(candidates)
-        self._as_of = as_of
+        seen = [t for t in (newest, previous) if t is not None]
+        self._as_of = max(seen, default=None)
+        as_of = self._as_of or dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)  # no tick yet, so no row either
         since = as_of - views.span_delta(views.LOOK_BACK)
         stored = tables.read_ticks(spark, self.tick_path, since=since)
         write_version(views.recent_views(stored, as_of, self.tz), self.result, batch_id)
@@ -267,8 +256,7 @@ class MirrorSink:
         try:
             span = touched_span(latest, "key_date")
             tables.write_batch(latest, self.store, batch_id, ("key_date",))
-            if span:
-                self._rebuild(on_touched_days(spark.read.parquet(self.store), latest, span, "key_date"))
+            self._rebuild(on_touched_days(spark.read.parquet(self.store), latest, span or (EPOCH, EPOCH), "key_date"))
         finally:
             latest.unpersist()
 
@@ -295,6 +283,7 @@ class MirrorSink:
             (F.col("op_code") == F.lit(mirror.OP_CODES["d"])).alias("deleted"),
             "key_date",
         )
+        tables.ensure_schema(_spark(changes), self.mirror, state.schema, ("key_date",))
         state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("key_date").parquet(
             self.mirror
         )
@@ -327,7 +316,7 @@ class DedupeSink:
         try:
             span = touched_span(firsts, "key_date")
             fresh = firsts
-            if span and _exists(spark, self.path):
+            if span and tables.exists(spark, self.path):
                 earlier = (
                     on_touched_days(spark.read.parquet(self.path), firsts, span, "key_date")
                     .where(F.col(tables.INGEST_BATCH) < F.lit(int(batch_id)))
