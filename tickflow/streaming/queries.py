@@ -16,9 +16,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickflow.functions import schemas as S
 from tickflow.operators import bars, cdc
 from tickflow.sources import tables
-from tickflow.streaming import sinks
+from tickflow.streaming import last_hour, sinks
 
 WINDOW = "1 hour"
 LATENESS = "1 hour"
@@ -58,11 +59,18 @@ def ingest(
     on_batch: Callable[[int], None] | None = None,
     available_now: bool = True,
     table: str | None = None,
+    repeats_within: str | None = None,
 ) -> StreamingQuery:
     """Decodes the change stream into the date-partitioned tick table, quarantining rejects.
 
-    With ``table`` the tick table can be read by that name in SQL all along.
+    With ``table`` the tick table can be read by that name in SQL all along.  A record
+    listed twice is stored once within a micro-batch; with ``repeats_within`` (such as
+    ``"2 hours"``) also across micro-batches that near in broker time.  The state store then
+    holds the records of that span, and records that arrive later than it are dropped, so
+    it must exceed how far partitions lag behind each other.
     """
+    if repeats_within:
+        changes = changes.withWatermark("timestamp", repeats_within).dropDuplicatesWithinWatermark(S.RECORD_KEY)
     tables.create_tick_table(changes.sparkSession, tick_path, table)
     sink = sinks.IngestSink(captured, tick_path, quarantine_path, after, table)
 
@@ -197,6 +205,18 @@ def name_live_results(spark: SparkSession, database: str, views_path: str, drawd
         spark.sql(f"CREATE OR REPLACE VIEW {database}.max_drawdown_view AS SELECT topic, max_drawdown FROM ({sinks.latest_version_sql(drawdown_path)})")
 
 
+def last_hour_by_clock(
+    changes: DataFrame, captured: DataFrame, path: str, checkpoint: str, span_s: int = last_hour.SPAN_S, every: str = "10 seconds"
+) -> StreamingQuery:
+    """Keeps the last-hour results current by the wall clock, on an idle source too.
+
+    Runs until stopped; :func:`last_hour.read_last_hour` reads what ``path`` holds.
+    """
+    ticks = stream_ticks(changes, captured, "second")
+    writer = last_hour.last_hour(ticks, span_s).writeStream.outputMode("update").foreachBatch(sinks.RevisionSink(path))
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
 # ------------------------------------------------ result statements (DuckDB)
 # DuckDB statements of what the streaming bars hold once the whole log has
 # been read with no lateness limit: every tick counts, however late.
