@@ -324,8 +324,9 @@ def decoded(ids_column: str, model: bytes, spark: SparkSession):
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        pieces = _pieces(held.value)
-        return pa.array([None if row is None else pieces.decode(row) for row in ids.to_pylist()], pa.string())
+        # A batch's ids are many more bytes as Python numbers, so only one text has them at a time.
+        pieces, lists = _pieces(held.value), (row.as_py() for row in ids)
+        return pa.array((None if row is None else pieces.decode(row) for row in lists), pa.string())
 
     return decode(F.col(ids_column))
 
