@@ -23,8 +23,8 @@ from tickflow.llm.shared import stored
 
 #: Stored levels of a tree, and the least number of pairings between two of them.
 STEPS, LEAST_STRIDE = 3, 6
-#: Up to so many groups are sent to every executor when rows look up their group.
-BROADCAST_GROUPS = 100_000
+#: Up to so many groups, or nodes above the leaves, are sent to every executor that looks them up. A node takes some 500 bytes.
+BROADCAST_ROWS = 100_000
 #: Number of the tree whose leaves are the roots of the groups.
 _TOP = -1
 
@@ -117,7 +117,7 @@ def build_manifest(rows: DataFrame, group_column: str, id_column: str) -> tuple[
     groups = in_order(stored(groups, "groups"), ["name"], "tree")
     n_groups, most = groups.agg(F.count("*"), F.max("rows")).first()
     height = lambda rows: F.when(rows > 1, F.length(F.bin(rows - 1))).otherwise(0)  # pairings until one hash is left
-    looked_up = F.broadcast(groups) if n_groups <= BROADCAST_GROUPS else groups
+    looked_up = F.broadcast(groups) if n_groups <= BROADCAST_ROWS else groups
     placed = ordered.join(looked_up, F.col(f"row.{group_column}").eqNullSafe(F.col("name"))).select(
         "tree", (F.col("position") - F.col("first")).alias("place"), height(F.col("rows")).alias("left"), F.struct("row", F.col("row.leaf").alias("hash")).alias("node")
     )
@@ -138,7 +138,7 @@ WITH RECURSIVE climb AS (
          CASE WHEN up_tree = {_TOP} THEN top END AS subroot
   FROM {{leaves}}
   UNION ALL
-  SELECT c.row, n.up_tree, n.up_level, n.up_place, CASE WHEN n.up_tree IS NULL THEN n.top END,
+  SELECT {{hint}} c.row, n.up_tree, n.up_level, n.up_place, CASE WHEN n.up_tree IS NULL THEN n.top END,
          {_FOLD.format(path="n.path", start="c.folded")},
          concat(c.siblings, {_BESIDE.format(path="n.path")}),
          coalesce(c.subroot, CASE WHEN n.up_tree = {_TOP} THEN n.top END)
@@ -161,7 +161,8 @@ def prove(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
     # Recursive queries stop at a million rows unless told otherwise.
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     kept = ", ".join(f"row.`{c}`" for c in leaves.select("row.*").columns if c != "claimed")
-    return spark.sql(CLIMB_SQL.replace("{row}", f"struct({kept})"), leaves=leaves, nodes=nodes)
+    hint = "/*+ BROADCAST(n) */" if nodes.count() <= BROADCAST_ROWS else ""
+    return spark.sql(CLIMB_SQL.replace("{row}", f"struct({kept})").replace("{hint}", hint), leaves=leaves, nodes=nodes)
 
 
 def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
