@@ -251,26 +251,32 @@ def _opened(text: str) -> str:
     return _OPEN + text.replace(" ", _OPEN) if text else ""
 
 
-def with_pieces(docs: DataFrame, model: bytes, text_column: str = "text", ids_column: str = "piece_ids") -> DataFrame:
-    """Add the ids of every text's pieces.
+def with_pieces(docs: DataFrame, model: bytes, text_column: str = "text", ids_column: str = "piece_ids", decoded_column: str | None = None) -> DataFrame:
+    """Add the ids of every text's pieces, and with ``decoded_column`` also the text decoded from them.
 
     A null or empty text has no pieces.  A letter outside the vocabulary is written
-    as its bytes.  An existing column named ``ids_column`` is replaced.
+    as its bytes.  Existing columns of these names are replaced.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop(ids_column)
-    key = fresh("text_number", docs.columns)
+    added = [c for c in (ids_column, decoded_column) if c]
+    docs = docs.drop(*added)
+    key, found = fresh("text_number", docs.columns), fresh("found", docs.columns)
     is_long = F.coalesce(F.char_length(text_column) > CHUNK, F.lit(False))
 
-    @F.arrow_udf("array<int>")
+    # One function for both columns, so that a task needs one Python process and one model.
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encode(texts: pa.Array) -> pa.Array:
-        pieces, batch = _pieces(held.value), pa.RecordBatch.from_arrays([texts], ["text"])
-        found = [pieces.encode_all([_opened(t or "") for t in part.column("text").to_pylist()]) for part in tokens.parts(batch, "text", PART)]
-        return pa.concat_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in found] or [pa.array([], pa.list_(pa.int32()))])
-
-    # Functions of the ids would otherwise take the encoding into themselves and run it again.
-    encode = encode.asNondeterministic()
-    short = docs.where(~is_long).withColumn(ids_column, encode(F.col(text_column)))
+        pieces, batch, out = _pieces(held.value), pa.RecordBatch.from_arrays([texts], ["text"]), []
+        kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+        for part in tokens.parts(batch, "text", PART):
+            ids = pieces.encode_all([_opened(t or "") for t in part.column("text").to_pylist()])
+            decoded = pa.array([pieces.decode(i) for i in ids] if decoded_column else [None] * len(ids), pa.string())
+            out.append(pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), decoded], fields=list(kind)))
+        return pa.concat_arrays(out or [pa.array([], kind)])
+
+    # Later uses of the columns would otherwise take the encoding into themselves and run it again.
+    encoded = docs.where(~is_long).withColumn(found, encode.asNondeterministic()(F.col(text_column)))
+    short = encoded.select(*docs.columns, *[F.col(f"{found}.{f}").alias(c) for f, c in zip(("ids", "decoded"), added)])
     long = stored(docs.where(is_long).withColumn(key, F.monotonically_increasing_id()), "long-texts")
 
     window_schema = pa.schema([("number", pa.int64()), ("chunk", pa.int32()), ("window", pa.string()), ("left", pa.int32()), ("right", pa.int32())])
@@ -315,7 +321,10 @@ def with_pieces(docs: DataFrame, model: bytes, text_column: str = "text", ids_co
     states = matrices.groupBy("number").applyInArrow(scan, "number long, chunk int, states array<int>")
     traced = windows.join(states, ["number", "chunk"]).select("number", "chunk", trace("window", "left", "right", "states").alias("ids"))
     whole = traced.groupBy(F.col("number").alias(key)).agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("chunk", "ids"))), lambda c: c["ids"])).alias(ids_column))
-    return short.unionByName(long.join(whole, key).drop(key))
+    joined = long.join(whole, key).drop(key)
+    if decoded_column:
+        joined = joined.withColumn(decoded_column, decoded(ids_column, model, docs.sparkSession))
+    return short.unionByName(joined)
 
 
 def decoded(ids_column: str, model: bytes, spark: SparkSession):
@@ -334,6 +343,6 @@ def decoded(ids_column: str, model: bytes, spark: SparkSession):
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again."""
     docs, model = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), read_model(spark)
-    encoded = with_pieces(docs, model).withColumn("decoded_text", decoded("piece_ids", model, spark))
+    encoded = with_pieces(docs, model, decoded_column="decoded_text")
     same = F.col("decoded_text") == F.translate(F.coalesce("text", F.lit("")), _OPEN, " ")
     return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "decoded_text", same.alias("round_trip"))
