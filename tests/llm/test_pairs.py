@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD, prose
 from tickflow.llm.components import connected_components
-from tickflow.llm.decontamination import leaked_passages
+from tickflow.llm.decontamination import MASKS, leaked_passages
 from tickflow.llm.near_duplicates import near_duplicates
 from tickflow.llm.repeated_lines import without_repeated_lines
 
@@ -101,3 +101,40 @@ def test_leaks_are_found_with_replaced_words(spark, make_docs):
     keys = docs.select("doc_id", F.xxhash64("text").alias("text_key"))
     found = keys.join(leaked_passages(docs, passages), "text_key").collect()
     assert {(r.doc_id, r.item_id, r.equal_words) for r in found} == {(len(ODD), 7, 30), (len(ODD) + 1, 7, 28)}
+
+
+def test_short_and_very_long_passages_are_found(spark, make_docs):
+    short, long = " ".join(prose(60).split()[:8]), prose(61, 20_000)
+    passages = spark.createDataFrame([(1, short), (2, long), (3, short), (4, "four words are few")], "item_id long, text string")
+    docs = make_docs([f"{prose(62)} {short} {prose(63)}", f"{prose(64)} {' '.join(short.split()[:7])} end", " ".join(long.split()[5000:5100]), "four words are few"])
+    keys = docs.select("doc_id", F.xxhash64("text").alias("text_key"))
+    found = keys.join(leaked_passages(docs, passages), "text_key").collect()
+    assert {(r.doc_id, r.item_id, r.shared_words) for r in found} == {(0, 1, 8), (0, 3, 8), (2, 2, 100)}
+
+
+def test_leaks_equal_brute_force(spark, make_docs):
+    # Passages of many lengths, each put into one text with some words replaced.
+    passages = [" ".join(prose(100 + n, 60).split()[:n]) for n in range(5, 45, 3)]
+    texts = [f"{prose(200 + i)} {edited(p, step)} {prose(300 + i)}" for i, p in enumerate(passages) for step in (6, 11, 99)]
+
+    def runs(text: str, passage: str) -> bool:
+        """Whether a mask, or the whole passage if short, fits both somewhere and enough words around it are shared."""
+        a, b = words(text), words(passage)
+        for shift in range(1 - len(b), len(a)):
+            equal = [0 <= i + shift < len(a) and a[i + shift] == w for i, w in enumerate(b)]
+            if len(b) < 9:
+                if all(equal):
+                    return True
+                continue
+            if any(all(equal[i + j] for j, sign in enumerate(m) if sign == "#") for m in MASKS for i in range(len(b) - len(m) + 1)):
+                most = max((sum(1 if e else -3 for e in equal[i:j]), j - i) for i in range(len(b)) for j in range(i + 1, len(b) + 1))
+                if most[1] >= min(13, 0.75 * len(b)):
+                    return True
+        return False
+
+    want = {(i, j) for i, t in enumerate(texts) for j, p in enumerate(passages) if runs(t, p)}
+    docs = make_docs(texts)
+    found = leaked_passages(docs, spark.createDataFrame(list(enumerate(passages)), "item_id long, text string"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key")).join(found, "text_key").collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == want
+    assert len(want) >= 2 * len(passages)
