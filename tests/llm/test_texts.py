@@ -144,6 +144,22 @@ def test_main_text_is_not_taken_from_teasers(box):
     assert main_text(page + boxed) == main_text(boxed + page) == "\n".join(body)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content has-sidebar">{}</div><div class="sidebar"><p>Aside</p></div>',
+        '<div class="with-header no-sidebar">{}</div>',
+        '<form action="/"><input name="state">{}</form>',
+        '<svg/><svg class="icon" />{}<svg><text>Sign</text></svg>',
+        "<title-bar></title-bar>{}<title>Name</title>",
+        "{}<form><p>Your name</p></form>",
+    ],
+)
+def test_main_text_is_found_in_any_frame(page):
+    body = [prose(s) for s in (1, 2, 3)]
+    assert main_text(page.format("".join(f"<p>{t}</p>" for t in body))) == "\n".join(body)
+
+
 def test_main_text_begins_where_text_length_surges():
     links = "".join(f"<p><a href='/{i}'>Topic {i}</a></p>" for i in range(5))
     body = ["A title", "By me", "Today", "News", prose(1), "Yes.", "No.", "Why?", "So.", prose(2)]

@@ -31,12 +31,14 @@ FURNITURE = (
     "footer|gdpr|header|masthead|menu|menubar|modal|nav|navbar|navigation|newsletter|notice|pagination|pager|popup|promo|"
     "related|replies|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget"
 )
+#: First words of class names that describe the page around furniture, such as ``has-sidebar``.
+LAYOUT = "has|with|no|not|without|is|hide|hidden"
 _PARTS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I
+    rf"<!--.*?(?:-->|\Z)|<(?!svg\b[^>]*/>)({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I
 )
 _MARKS = re.compile(r"(?:\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
-_SKIPPED, _INLINE, _FURNITURE = (frozenset(x.split("|")) for x in (SKIPPED, INLINE, FURNITURE))
+_SKIPPED, _INLINE, _FURNITURE, _LAYOUT = (frozenset(x.split("|")) for x in (SKIPPED, INLINE, FURNITURE, LAYOUT))
 _VOID = frozenset("area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr".split("|"))
 
 
@@ -46,7 +48,8 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     if not attributes:
         return False
     marks = " ".join("".join(m) for m in _MARKS.findall(attributes)).lower()
-    return not _FURNITURE.isdisjoint(re.split(r"[^a-z]+", marks)) or bool(_HIDDEN.search(attributes))
+    named = (re.split(r"[^a-z]+", mark) for mark in marks.split())
+    return any(words[0] not in _LAYOUT and not _FURNITURE.isdisjoint(words) for words in named) or bool(_HIDDEN.search(attributes))
 
 
 def _closed(parts: list[re.Match]) -> set[int]:
@@ -63,6 +66,23 @@ def _closed(parts: list[re.Match]) -> set[int]:
     return closed
 
 
+def _wrapping_forms(parts: list[re.Match]) -> set[int]:
+    """Positions of the opening tags of forms that hold most of the page's text: the page is built inside them."""
+    opened: list[tuple[int, int]] = []
+    spans, total = [], 0
+    for i, part in enumerate(parts):
+        if part[5]:
+            total += len(part[5].strip())
+        elif (part[3] or "").lower() == "form":
+            if not part[2]:
+                opened.append((i, total))
+            elif opened:
+                start, before = opened.pop()
+                spans.append((start, total - before))
+    spans += [(start, total - before) for start, before in opened]
+    return {start for start, size in spans if 2 * size > total and size > SURGE}
+
+
 def page_lines(source: str) -> list[tuple[str, int, float]]:
     """One entry per block outside page furniture: its text, the number of the article element it lies in (0 for none), and the share of link text."""
     lines: list[tuple[str, int, float]] = []
@@ -70,7 +90,7 @@ def page_lines(source: str) -> list[tuple[str, int, float]]:
     linked = depth = articles = number = links = 0
     skipping, whole = "", False
     parts = list(_PARTS.finditer(source))
-    closed = _closed(parts)
+    closed, wrapping = _closed(parts), _wrapping_forms(parts)
 
     def end_line() -> None:
         nonlocal linked
@@ -102,7 +122,7 @@ def page_lines(source: str) -> list[tuple[str, int, float]]:
         elif name == "a":
             links = 0 if closing else 1
         elif name:
-            furniture = not closing and name not in _VOID and name not in ("html", "body", "article", "main") and _is_furniture(name, attributes, articles > 0)
+            furniture = not closing and name not in _VOID and name not in ("html", "body", "article", "main") and i not in wrapping and _is_furniture(name, attributes, articles > 0)
             if furniture or name not in _INLINE:
                 end_line()
             if furniture and not attributes.endswith("/"):
