@@ -39,13 +39,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; of rows that share an id one stays too.
+    """Keep one document of each group of near duplicates; of rows that share an id one stays too,
+    the same in every run.
 
     Rows without an id are kept, one of each text.
     """
     kept = near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select("doc_id")
     number = fresh("number", docs.columns)
-    named = docs.join(kept, "doc_id", "left_semi").withColumn(number, F.row_number().over(W.partitionBy("doc_id").orderBy("doc_id")))
+    named = docs.join(kept, "doc_id", "left_semi").withColumn(number, F.row_number().over(W.partitionBy("doc_id").orderBy(F.xxhash64("text"))))
     nameless = docs.where("doc_id IS NULL").dropDuplicates(["text"])
     return named.where(F.col(number) == 1).select(*docs.columns).union(nameless.select(*docs.columns))
 
