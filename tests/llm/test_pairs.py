@@ -138,3 +138,8 @@ def test_leaks_equal_brute_force(spark, make_docs):
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key")).join(found, "text_key").collect()
     assert {(r.doc_id, r.item_id) for r in rows} == want
     assert len(want) >= 2 * len(passages)
+
+
+def test_repeated_lines_leave_a_column_named_place(make_docs):
+    docs = make_docs([prose(1), prose(1)]).withColumn("place", F.lit("here"))
+    assert {(r.doc_id, r.text, r.place) for r in without_repeated_lines(docs).collect()} == {(0, prose(1), "here"), (1, "", "here")}
