@@ -66,6 +66,33 @@ def test_scores_have_exact_base_counts(make_docs):
         assert rows[i].score < 0
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_equal_a_plain_walk_with_failure_arcs(make_docs, order):
+    texts = [*ODD[:6], prose(5, 900), prose(6, 700), prose(5, 900)[:2000] + " never seen", "ti ti ti ti " * 200]
+    rows = {r.doc_id: r.score for r in score_texts(make_docs(texts), "doc_id", "text", F.col("doc_id") % 4 != 0, order).collect()}
+    read = [["", *words((t or "").lower()), ""] for t in texts]  # an end before and after every text
+    learned = Counter(tuple(t[i - k + 1 : i + 1]) for n, t in enumerate(read) if n % 4 for i in range(1, len(t)) for k in range(1, order + 1) if k <= i + 1)
+    total = sum(n for run, n in learned.items() if len(run) == 1)
+    free = max(0.05 * total, 1.0)
+
+    def chance(state, word):
+        """Chance of reading the word, and the state after it."""
+        n = learned[(*state, word)]
+        if not state:
+            return (n or free) / (total + free), (word,) if n and order > 1 else ()
+        shorter, after = chance(state[1:], word)
+        if not n:
+            return 10 * shorter / (learned[state] + 10), after
+        return (n + 10 * shorter) / (learned[state] + 10), (*state, word) if len(state) + 1 < order else after
+
+    for i, text in enumerate(read):
+        state, want = ("",) if order > 1 else (), 0.0
+        for word in text[1:]:
+            weight, state = chance(state, word)
+            want += math.log10(weight)
+        assert rows[i] == pytest.approx(want), i
+
+
 def test_pieces_equal_the_library_in_any_chunks():
     sentencepiece = pytest.importorskip("sentencepiece")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:

@@ -12,6 +12,8 @@ blocks, and each block gets back the counts of its own runs only.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +30,8 @@ PRIOR = 10.0
 UNKNOWN = 0.05
 #: Bytes of text in one block.
 BLOCK = 24 << 20
-#: Bytes of a longer run's key that are sent; two of a billion runs share one with a chance under 0.1 %.
-SENT = 5
+#: Words that the automaton reads of one text before it starts another piece of it beside the first.
+STRETCH = 256
 _END = np.uint64(0xE0D)
 
 
@@ -44,27 +46,25 @@ def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return out, begins
 
 
-def _longer(runs: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Runs one word longer: those that end before each word, and the word. An end stands before every text."""
-    return tokens.mix(np.append(_END, runs[:-1]) * np.uint64(0x9E3779B97F4A7C15) + words)
-
-
-def _by_order(words: np.ndarray) -> list[np.ndarray]:
+def _by_order(words: np.ndarray, order: int) -> list[np.ndarray]:
+    """Keys of the runs of 1 to ``order`` words that end at each word. An end stands before every text."""
     runs = [words]
-    while len(runs) < ORDER:
-        runs.append(_longer(runs[-1], words))
+    while len(runs) < order:
+        runs.append(tokens.mix(np.append(_END, runs[-1][:-1]) * np.uint64(0x9E3779B97F4A7C15) + words))
     return runs
 
 
-def _counted(block: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+def _counted(block: pa.Table, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length the distinct runs of a block in order, with their counts in texts to learn from."""
-    found = [([], []) for _ in range(ORDER)]
+    found = [([], []) for _ in range(order)]
     for batch in (part for b in block.to_batches() for part in tokens.parts(b, "text")):
         words, begins = _read(batch)
         learn = np.repeat(batch.column("learn").to_numpy(zero_copy_only=False), np.diff(begins))
-        for (keys, counts), runs in zip(found, _by_order(words)):
-            every, count = np.unique(runs[learn], return_counts=True)
-            unseen = np.unique(runs[~learn])
+        place = np.arange(len(words)) - np.repeat(begins[:-1], np.diff(begins))
+        for length, ((keys, counts), runs) in enumerate(zip(found, _by_order(words, order)), 1):
+            inside = place >= length - 2  # no run reaches back beyond the end before its text
+            every, count = np.unique(runs[learn & inside], return_counts=True)
+            unseen = np.unique(runs[~learn & inside])
             keys += [every, unseen]
             counts += [count, np.zeros(len(unseen), np.int64)]
     return [_summed(np.concatenate(k), np.concatenate(n)) for k, n in found]
@@ -77,94 +77,161 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[heads], np.add.reduceat(counts[order], heads) if len(heads) else counts
 
 
-def _bounds(keys: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each of the equal ranges of the key space begins in a sorted array."""
-    limits = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
-    return np.concatenate(([0], np.searchsorted(keys, limits), [len(keys)]))
+def _packed(numbers: np.ndarray) -> bytes:
+    """First bytes of all numbers, then their second bytes and so on: sorted or small numbers compress well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
 
 
-def _lists(ranges: int):
-    """Function that lists a block's runs, one row per range of keys."""
-    names = [f"{what}{k}" for k in range(ORDER) for what in ("keys", "counts")]
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def _lists(ranges: int, order: int):
+    """Function that lists a block's runs, one row per range of keys that holds any."""
+    limits = lambda: np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
 
     def run(block: pa.Table) -> pa.Table:
-        columns = {name: [] for name in names}
-        for k, (keys, counts) in enumerate(_counted(block)):
-            at = _bounds(keys, ranges)
-            sent = np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, 8 - SENT :]) if k else keys
-            columns[f"keys{k}"] = [sent[a:b].tobytes() for a, b in zip(at, at[1:])]
-            columns[f"counts{k}"] = [counts[a:b].astype(np.int32).tobytes() for a, b in zip(at, at[1:])]
-        number = block.column("block")[0].as_py()
-        return pa.table({"block": pa.array([number] * ranges, pa.int32()), "span": pa.array(range(ranges), pa.int32())} | {n: pa.array(v, pa.binary()) for n, v in columns.items()})
+        runs = _counted(block, order)
+        cuts = [np.concatenate(([0], np.searchsorted(keys, limits()), [len(keys)])) for keys, _ in runs]
+        spans = np.flatnonzero(np.any([np.diff(at) > 0 for at in cuts], axis=0))
+        out = {"block": pa.array([block.column("block")[0].as_py()] * len(spans), pa.int32()), "span": pa.array(spans.astype(np.int32))}
+        for k, ((keys, counts), at) in enumerate(zip(runs, cuts)):
+            out[f"keys{k}"] = pa.array([_packed(keys[at[i] : at[i + 1]]) for i in spans], pa.binary())
+            out[f"counts{k}"] = pa.array([_packed(counts[at[i] : at[i + 1]].astype(np.int32)) for i in spans], pa.binary())
+        return pa.table(out)
 
-    return run, "block int, span int, " + ", ".join(f"{n} binary" for n in names)
+    return run, "block int, span int, " + ", ".join(f"keys{k} binary, counts{k} binary" for k in range(order))
 
 
 def _sum_range(rows: pa.Table) -> pa.Table:
     """Replace the counts of one range of keys by their sums over all blocks."""
     out = {"block": rows.column("block"), "span": rows.column("span")}
-    for k in range(ORDER):
-        parts = rows.column(f"keys{k}").to_pylist()
-        if k:
-            wide = np.zeros((sum(map(len, parts)) // SENT, 8), np.uint8)
-            wide[:, 8 - SENT :] = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, SENT)
-            keys, size = wide.view(np.uint64).ravel(), SENT
-        else:
-            keys, size = np.frombuffer(b"".join(parts), np.uint64), 8
-        counts = np.frombuffer(b"".join(rows.column(f"counts{k}").to_pylist()), np.int32).astype(np.int64)
+    for k in range((rows.num_columns - 2) // 2):
+        parts = [_unpacked(value.as_buffer(), np.uint64) for value in rows.column(f"keys{k}")]
+        counts = np.concatenate([_unpacked(value.as_buffer(), np.int32) for value in rows.column(f"counts{k}")]).astype(np.int64)
+        keys = np.concatenate(parts)
         every, total = _summed(keys, counts)
         sums = total[np.searchsorted(every, keys)]
-        at = np.concatenate(([0], np.cumsum([len(p) // size for p in parts])))
-        out[f"sums{k}"] = pa.array([sums[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
+        at = np.concatenate(([0], np.cumsum([len(p) for p in parts])))
+        out[f"sums{k}"] = pa.array([_packed(sums[a:b]) for a, b in zip(at, at[1:])], pa.binary())
         if not k:  # distinct words learned, told to one block only
             out["distinct"] = pa.array([int((total > 0).sum())] + [0] * (len(parts) - 1), pa.int64())
     return pa.table(out)
 
 
-class Automaton:
-    """Arcs and failure arcs over the counted runs that occur in one block."""
+class Counts(NamedTuple):
+    """Runs of one length that occur in a block, and how often the whole corpus to learn from holds each."""
 
-    def __init__(self, keys: list[np.ndarray], counts: list[np.ndarray], learned: int):
-        self.keys, self.counts, self.learned = keys, counts, learned
-        self.texts = int(counts[0][np.searchsorted(keys[0], _END)])
+    keys: np.ndarray
+    sums: np.ndarray
 
-    def count(self, runs: np.ndarray, length: int) -> np.ndarray:
-        return self.counts[length - 1][np.searchsorted(self.keys[length - 1], runs)]
+    def of(self, runs: np.ndarray) -> np.ndarray:
+        return self.sums[np.searchsorted(self.keys, runs)]
 
-    def read(self, words: np.ndarray) -> np.ndarray:
-        """Log-probability of every word given the run before it.
 
-        The state before a word is the run that ends there.  With the arc's count ``n``
-        and the state's count ``m``, reading costs ``(n + PRIOR * shorter) / (m + PRIOR)``;
-        at ``n`` = 0 that is the price of the failure arc times the shorter run's weight.
-        """
-        runs = _by_order(words)
-        seen = self.count(words, 1)
-        free = max(UNKNOWN * self.learned, 1.0)
-        chance = np.where(seen > 0, seen, free) / (self.learned + free)
-        for length in range(2, ORDER + 1):
-            before = np.append(self.texts, self.count(runs[length - 2], length - 1)[:-1])
-            chance = (self.count(runs[length - 1], length) + PRIOR * chance) / (before + PRIOR)
-        return np.log10(chance)
+class Automaton:
+    """Weighted automaton with failure arcs, made of the runs of words that some texts hold.
 
+    State 0 knows nothing of what was read.  Every other state is a learned run of fewer
+    words than the order, the last ones read.  Arc ``arcs[i]`` = state * words + word leads
+    to state ``target[i]`` and weighs ``weight[i]``.  A state without an arc for a word
+    hands over to ``shorter[state]``, its run without the first word, at ``price[state]``;
+    state 0 has an arc for every word.
 
-def _score_block(block: pa.Table, sums: pa.Table, learned: int) -> pa.Table:
+    An arc for a run learned ``n`` times, from a state learned ``m`` times, stands for the
+    chance ``(n + PRIOR * c) / (m + PRIOR)``, where ``c`` is the shorter run's chance.  At
+    ``n`` = 0 this is ``PRIOR / (m + PRIOR)``, the price of failure, times ``c``.
+    """
+
+    def __init__(self, words: np.ndarray, begins: np.ndarray, counts: list[Counts], learned: int):
+        self.begins, self.order = begins, len(counts)
+        every, self.word = np.unique(words, return_inverse=True)
+        self.seen = counts[0].of(every)
+        free = max(UNKNOWN * learned, 1.0)
+        chance = np.where(self.seen > 0, self.seen, free) / (learned + free)
+        known = (self.seen > 0) & (self.order > 1)
+        numbers = np.where(known, np.cumsum(known), 0)
+        sizes, shorter = [np.zeros(1, np.int64), self.seen[known]], [np.zeros(1 + numbers.max(), np.int64)]
+        arcs, weights, targets = [np.arange(len(every))], [np.log10(chance)], [numbers]
+        self.start = int(numbers[np.searchsorted(every, _END)])
+        state, chance, runs = numbers[self.word], chance[self.word], _by_order(words, self.order)
+        for length in range(2, self.order + 1):
+            before = np.append(0, state[:-1])
+            before[begins[:-1]] = self.start if length == 2 else 0
+            here = np.flatnonzero(before)
+            arc, first, which = np.unique(before[here] * len(every) + self.word[here], return_index=True, return_inverse=True)
+            first = here[first]
+            n, m = counts[length - 1].of(runs[length - 1][first]), np.concatenate(sizes)[before[first]]
+            likely, known = (n + PRIOR * chance[first]) / (m + PRIOR), n > 0
+            target = state[first]
+            if length < self.order:
+                shorter.append(target[known])
+                target = np.where(known, sum(map(len, sizes)) - 1 + np.cumsum(known), 0)
+                sizes.append(n[known])
+                state, chance = np.zeros_like(state), chance.copy()
+                state[here], chance[here] = target[which], likely[which]
+            arcs.append(arc[known])
+            weights.append(np.log10(likely[known]))
+            targets.append(target[known])
+        self.shorter, self.price = np.concatenate(shorter), np.log10(PRIOR / (np.concatenate(sizes) + PRIOR))
+        # States are numbered by length, so the arcs are in order already.
+        self.arcs, self.weight, self.target = np.concatenate(arcs), np.concatenate(weights), np.concatenate(targets)
+
+    def follow(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read one word in each of many states: the states it leads to, and what that weighs."""
+        state, weight, going = state.copy(), np.zeros(len(word)), np.arange(len(word))
+        while len(going):
+            wanted = state[going] * len(self.seen) + word[going]
+            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            there = self.arcs[arc] == wanted
+            done, arc, going = going[there], arc[there], going[~there]
+            weight[done] += self.weight[arc]
+            state[done] = self.target[arc]
+            weight[going] += self.price[state[going]]
+            state[going] = self.shorter[state[going]]
+        return state, weight
+
+    def read(self) -> np.ndarray:
+        """Weight of every text, read once from left to right.
+
+        All texts advance together, one word at a time.  A long one is read in stretches
+        side by side: a state never reaches back further than the order, so a stretch that
+        starts that many words early, without weighing them, arrives in the right state.
+        """
+        lengths = np.diff(self.begins)
+        pieces = -(-lengths // STRETCH)
+        text = np.repeat(np.arange(len(lengths)), pieces)
+        skip = (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * STRETCH
+        early = np.minimum(skip, self.order - 1)
+        size = np.minimum(lengths[text] - skip, STRETCH) + early
+        order = np.argsort(-size, kind="stable")
+        text, size, early, at = text[order], size[order], early[order], (self.begins[text] + skip - early)[order]
+        state, total = np.where(at == self.begins[text], self.start, 0), np.zeros(len(text))
+        for step in range(size[0]):
+            live = np.searchsorted(-size, -step)
+            state, weight = self.follow(state[:live], self.word[at[:live] + step])
+            total[:live] += np.where(early[:live] <= step, weight, 0.0)
+        return np.bincount(text, total, len(lengths))
+
+
+def _score_block(block: pa.Table, sums: pa.Table, learned: int, order: int) -> pa.Table:
     sums = sums.sort_by("span")
-    totals = [np.frombuffer(b"".join(sums.column(f"sums{k}").to_pylist()), np.int64) for k in range(ORDER)]
-    automaton = Automaton([keys for keys, _ in _counted(block)], totals, learned)
+    totals = [np.concatenate([_unpacked(value.as_buffer(), np.int64) for value in sums.column(f"sums{k}")]) for k in range(order)]
+    counts = [Counts(keys, total) for (keys, _), total in zip(_counted(block, order), totals)]
     new_words, parts = sum(sums.column("distinct").to_pylist()), []
     for batch in (part for b in block.to_batches() for part in tokens.parts(b, "text")):
         words, begins = _read(batch)
-        seen = automaton.count(words, 1)
-        add_up = lambda values: np.add.reduceat(values, begins[:-1])
+        automaton = Automaton(words, begins, counts, learned)
+        add_up = lambda by_word: np.add.reduceat(by_word[automaton.word], begins[:-1])
         parts.append(
             pa.table(
                 {
                     "id": batch.column("id"),
                     "n_tokens": np.diff(begins),
-                    "n_known": add_up((seen > 0).astype(np.int64)),
-                    "known_log": add_up(np.log10(seen + 1.0)),
-                    "score": add_up(automaton.read(words)),
+                    "n_known": add_up((automaton.seen > 0).astype(np.int64)),
+                    "known_log": add_up(np.log10(automaton.seen + 1.0)),
+                    "score": automaton.read(),
                     "new_words": np.where(np.arange(batch.num_rows) == 0, 0 if parts else new_words, 0),
                 }
             )
@@ -172,12 +239,12 @@ def _score_block(block: pa.Table, sums: pa.Table, learned: int) -> pa.Table:
     return pa.concat_tables(parts)
 
 
-def score_texts(docs: DataFrame, id_column: str, text_column: str, learn: Column) -> DataFrame:
+def score_texts(docs: DataFrame, id_column: str, text_column: str, learn: Column, order: int = ORDER) -> DataFrame:
     """Score every text under a model learned from the rows where ``learn`` is true.
 
     Returns the id column, ``n_tokens`` (words and one end), ``n_known`` (tokens seen
     while learning), ``train_tokens``, ``base_score`` (add-one word counts) and
-    ``score``, both log10 probabilities of the whole text.  Words never seen while
+    ``score`` (runs of up to ``order`` words), both log10 probabilities of the whole text.  Words never seen while
     learning are one type in both.
 
     A null text counts as empty: one token, the end.  Null and repeated ids are
@@ -188,12 +255,12 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, learn: Column
     size, learned = size or 0, learned or 0
     blocks = size // BLOCK + 1
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
-    run, schema = _lists(2 * blocks)
+    run, schema = _lists(2 * blocks, order)
     lists = dealt.groupBy("block").applyInArrow(run, schema)
-    names = ", ".join(f"sums{k} binary" for k in range(ORDER))
+    names = ", ".join(f"sums{k} binary" for k in range(order))
     sums = lists.groupBy("span").applyInArrow(_sum_range, f"block int, span int, {names}, distinct long")
     schema = f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long, n_known long, known_log double, score double, new_words long"
-    score = lambda block, sums: _score_block(block, sums, learned)
+    score = lambda block, sums: _score_block(block, sums, learned, order)
     scored = stored(dealt.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(score, schema), "text-scores")
     distinct = scored.agg(F.sum("new_words")).first()[0] or 0
     return scored.select(
