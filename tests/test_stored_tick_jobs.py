@@ -25,6 +25,7 @@ CASES = [
     (batch.daily_drawdown_summary, drawdown.DAILY_DRAWDOWN_SUMMARY_SQL),
     (batch.hourly_bars_with_drawdown, drawdown.HOURLY_BARS_WITH_DRAWDOWN_SQL),
     (batch.drawdown_with_dates, drawdown.DRAWDOWN_WITH_DATES_SQL),
+    (batch.drawdown_by_period, drawdown.DRAWDOWN_BY_PERIOD_SQL),
     (batch.drawdown_pairs, drawdown.DRAWDOWN_PAIRS_SQL),
     (batch.trailing_ticks, views.TRAILING_TICKS_SQL),
     (batch.recent_range, views.RECENT_RANGE_SQL),

@@ -303,6 +303,20 @@ d AS (
 SELECT topic, max(dd) AS max_drawdown FROM d GROUP BY topic
 """
 
+DRAWDOWN_BY_PERIOD_SQL = """
+WITH s AS (
+  SELECT days, topic, datetime_created AS t, max(price)::BIGINT AS hi, min(price)::BIGINT AS lo
+  FROM stored_ticks, (VALUES (1), (7), (30)) AS periods(days)
+  WHERE datetime_created >= (SELECT max(datetime_created) FROM stored_ticks) - to_hours(24 * days)
+  GROUP BY ALL
+),
+d AS (
+  SELECT days, topic, max(hi) OVER (PARTITION BY days, topic ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - lo AS dd
+  FROM s
+)
+SELECT topic, days, max(dd) AS max_drawdown FROM d GROUP BY ALL
+"""
+
 RANGE_RATIO_SQL = """
 SELECT topic,
        CASE WHEN max(price) > 0 THEN (max(price)::DOUBLE - min(price)::DOUBLE) / max(price)::DOUBLE END AS ratio

@@ -8,12 +8,16 @@ published columns.  Jobs pin the session zone to UTC, the zone of the data.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickflow.functions import times as tm
 from tickflow.operators import bars, cdc, drawdown, history, mirror, monitor, views
 from tickflow.session import new_work_dir, use_utc
 from tickflow.sources import tables
+from tickflow.streaming.summary_tree import DrawdownTree
 
 # Default start of ``read_ticks_since``.
 READ_SINCE = dt.datetime(2024, 2, 28, tzinfo=dt.timezone.utc)
@@ -346,3 +350,17 @@ def cdc_ingest_resume(spark: SparkSession, root: str, group: str = INGEST_GROUP)
     written = spark.read.schema(ticks.schema).parquet(f"{out}/ticks")
     monitor.next_commits(records, group).write.mode("append").parquet(f"{out}/commits")
     return written.select("topic", "partition", "offset", "price", "volume", "datetime_created", "seq")
+
+
+def drawdown_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Largest fall per topic over the day, week and 30 days up to the newest tick.
+
+    Builds the summaries of all hours, days and months once; each period then reads few of them.
+    """
+    ticks = tables.with_date(_stored(spark, root))
+    tree = DrawdownTree(new_work_dir(spark, "drawdown-periods"))
+    tree.update(ticks, ticks, 0)
+    newest = tm.as_utc(ticks.agg(F.max("datetime_created")).first()[0]) or READ_SINCE
+    until = newest + dt.timedelta(microseconds=1)
+    periods = [tree.max_drawdown_between(ticks, newest - dt.timedelta(days=days), until).withColumn("days", F.lit(days)) for days in (1, 7, 30)]
+    return reduce(DataFrame.unionByName, periods).select("topic", "days", "max_drawdown")

@@ -18,31 +18,16 @@ from tickflow.functions import schemas as S
 from tickflow.functions import times as tm
 from tickflow.operators import cdc, drawdown, mirror, views
 from tickflow.sources import tables
+from tickflow.streaming.summary_tree import DrawdownTree
+from tickflow.streaming.touched import EPOCH, latest_rows, on_touched_days, touched_span
 
 VERSION = "result_version"
-EPOCH = dt.date(1970, 1, 1)
 
 
 def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
-def touched_span(df: DataFrame, column: str = "date") -> tuple[dt.date, dt.date] | None:
-    """First and last day a micro-batch touched, or None if it has no day."""
-    low, high = df.agg(F.min(column), F.max(column)).first()
-    return None if low is None else (low, high)
-
-
-def on_touched_days(table: DataFrame, touched: DataFrame, span: tuple[dt.date, dt.date], column: str = "date") -> DataFrame:
-    """Rows of ``table`` on the days that ``touched`` holds.
-
-    The days stay a DataFrame, however many they are; the span and the semi-join
-    both prune the partitions read.
-    """
-    within = F.col(column).between(*span)
-    return table.where(within).join(touched.where(within).select(column).distinct(), column, "left_semi")
-
-
 def write_version(df: DataFrame, path: str, batch_id: int) -> None:
     """Writes a whole result as version ``batch_id`` (replaces that version only)."""
     tables.write_batch(df, path, batch_id, tag=VERSION)
@@ -119,19 +104,16 @@ class AuditSink:
 class DrawdownSink:
     """Keeps the all-history maximum drawdown per topic exact for any lateness.
 
-    Each batch's ticks are stored by date.  The hourly summaries of exactly the
-    (topic, hour) buckets the batch touched are recomputed from the stored
-    ticks of those buckets (so a late tick lands in the right hour whatever
-    its arrival order) and appended to a summary log tagged with the batch id;
-    the newest summary of every bucket is then folded per topic and written as
-    a new result version.  A batch costs the ticks of the buckets it touched
-    plus one row per bucket of history, never a rescan of all ticks.
+    Each batch's ticks are stored by date, and a tree of summaries renews the hours,
+    days and months that hold them, whatever their arrival order.  The months are then
+    folded per topic and written as a new result version, so a batch costs the ticks of
+    its own hours, the summaries next to them, and one row per topic and month.
     """
 
     def __init__(self, captured: DataFrame, work: str, store_ticks: bool = True):
         self.captured = captured
         self.store = f"{work}/ticks"
-        self.summaries = f"{work}/hour_summaries"
+        self.summaries = DrawdownTree(f"{work}/summaries")
         self.result = f"{work}/max_drawdown"
         self.store_ticks = store_ticks
 
@@ -146,39 +128,13 @@ class DrawdownSink:
 
     def refresh(self, ticks: DataFrame, batch_id: int) -> None:
         spark = _spark(ticks)
-        touched = (
-            tables.with_date(ticks).select("topic", "date", tm.utc_hour("datetime_created").alias("bucket")).distinct()
-        ).persist()
-        try:
-            span = touched_span(touched)
-            if span or not tables.exists(spark, self.summaries):
-                stored = (
-                    on_touched_days(tables.read_batches(spark, self.store), touched, span or (EPOCH, EPOCH))
-                    .withColumn("bucket", tm.utc_hour("datetime_created"))
-                    .join(touched.drop("date"), ["topic", "bucket"], "left_semi")
-                )
-                fresh = drawdown.bucket_summaries(stored).withColumn("date", tm.utc_date("bucket"))
-                tables.write_batch(fresh, self.summaries, batch_id, ("date",))
-        finally:
-            touched.unpersist()
-        current = latest_rows(spark.read.parquet(self.summaries), ["topic", "bucket"])
-        folded = drawdown.max_drawdown_of_summaries(current.select("topic", "bucket", "hi", "lo", "mdd"))
-        write_version(folded, self.result, batch_id)
+        self.summaries.update(tables.read_batches(spark, self.store), ticks, batch_id)
+        write_version(self.summaries.max_drawdown(spark), self.result, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_latest_version(spark, self.result)
 
 
-def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Newest row per key of a log whose rows carry ``ingest_batch``."""
-    values = [c for c in log.columns if c not in (*keys, tables.INGEST_BATCH)]
-    return (
-        log.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), F.col(tables.INGEST_BATCH)).alias("_v"))
-        .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-    )
-
-
 class LiveViewsSink:
     """Keeps the last-hour range, open and close current.
 
