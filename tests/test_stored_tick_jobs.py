@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, to_pandas
-from tickflow.operators import bars, drawdown, mirror, views
+from tickflow.operators import bars, drawdown, mirror, views, window_folds
 from tickflow.plans import batch
 
 CASES = [
@@ -18,6 +18,7 @@ CASES = [
     (batch.join_bars, bars.JOIN_BARS_SQL),
     (batch.first_ticks_per_hour, bars.FIRST_TICKS_PER_HOUR_SQL),
     (batch.hourly_vwap, bars.HOURLY_VWAP_SQL),
+    (batch.longest_rises, window_folds.LONGEST_RISES_SQL),
     (batch.max_drawdown, drawdown.MAX_DRAWDOWN_SQL),
     (batch.range_ratio, drawdown.RANGE_RATIO_SQL),
     (batch.relative_drawdown, drawdown.RELATIVE_DRAWDOWN_SQL),

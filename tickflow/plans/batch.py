@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions import times as tm
-from tickflow.operators import bars, cdc, drawdown, history, mirror, monitor, views
+from tickflow.operators import bars, cdc, drawdown, history, mirror, monitor, views, window_folds
 from tickflow.session import new_work_dir, use_utc
 from tickflow.sources import tables
 from tickflow.streaming.summary_tree import DrawdownTree
@@ -364,3 +364,8 @@ def drawdown_by_period(spark: SparkSession, root: str) -> DataFrame:
     until = newest + dt.timedelta(microseconds=1)
     periods = [tree.max_drawdown_between(ticks, newest - dt.timedelta(days=days), until).withColumn("days", F.lit(days)) for days in (1, 7, 30)]
     return reduce(DataFrame.unionByName, periods).select("topic", "days", "max_drawdown")
+
+
+def longest_rises(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run of rising ticks per topic and UTC hour."""
+    return window_folds.longest_rises(_stored(spark, root))
