@@ -60,3 +60,10 @@ def test_a_batch_renews_only_the_spans_above_its_ticks(spark):
     tree.update(ticks, ticks.limit(0), 2)
     renewed = [spark.read.parquet(f"{tree.path}/{unit}").where("ingest_batch > 0").count() for unit in ("hour", "day", "month")]
     assert renewed == [3, 2, 2]
+
+
+def test_no_ticks_leave_readable_summaries(spark):
+    ticks = tables.with_date(spark.createDataFrame([], "topic string, price int, volume int, datetime_created timestamp, seq long"))
+    tree = DrawdownTree(new_work_dir(spark, "tree"))
+    tree.update(ticks, ticks, 0)
+    assert result(tree.max_drawdown(spark)) == {} == result(tree.max_drawdown_between(ticks, at(0), at(90_000)))
