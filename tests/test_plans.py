@@ -5,7 +5,11 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from tickflow.plans import batch
+from tickflow.session import new_work_dir
+from tickflow.sources import tables
 
 
 def plan(df) -> str:
@@ -46,3 +50,15 @@ def test_time_bound_reaches_the_scan(spark, sf_dir):
 def test_pairs_are_an_equi_join(spark, sf_dir):
     p = plan(batch.drawdown_pairs(spark, sf_dir))
     assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
+
+
+def test_a_log_is_laid_out_for_replay_without_holding_it_in_memory(spark, sf_dir, monkeypatch):
+    log, out = spark.read.parquet(f"{sf_dir}/change_log.parquet"), f"{new_work_dir(spark, 'replay')}/source"
+    held = []
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(log), name, lambda df, *a, **k: held.append(df) or df)
+    tables.stage_replay(log, out, 4)
+    folders = [spark.read.parquet(f"{out}/chunk-{i:05d}") for i in range(4)]
+    spans = [f.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")).first() for f in folders]
+    assert not held and sum(s[2] for s in spans) == log.count()
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))

@@ -228,25 +228,24 @@ def stage_replay(log: DataFrame, out_dir: str, batches: int = 8) -> Replay:
     Each folder holds one contiguous range of broker time (equal times stay
     together, so a record listed twice lands in one micro-batch), and folders
     are written oldest first so a file stream replays them in that order.
+
+    The log is scanned once per folder, not held in memory: its messages are many times
+    larger there than in Parquet, and a scan skips row groups outside its time range.
     """
-    us = F.unix_micros("timestamp")
-    bounded = log.persist()
-    try:
-        rows = bounded.count()
-        cuts = sorted({int(c) for c in bounded.select(us.alias("_us")).approxQuantile(
-            "_us", [i / batches for i in range(1, batches)], 0.001)})
-        files = -(-rows // (batches * ROWS_PER_FILE)) or 1
-        edges = [None, *cuts, None]
-        for i in range(len(edges) - 1):
-            lo, hi = edges[i], edges[i + 1]
-            cond = F.lit(True)
-            if lo is not None:
-                cond = cond & (us >= F.lit(lo))
-            if hi is not None:
-                cond = cond & (us < F.lit(hi))
-            bounded.where(cond).repartition(files).write.mode("overwrite").parquet(f"{out_dir}/chunk-{i:05d}")
-    finally:
-        bounded.unpersist()
+    at = F.col("timestamp")
+    rows = log.count()
+    cuts = sorted({int(c) for c in log.select(F.unix_micros(at).alias("_us")).approxQuantile(
+        "_us", [i / batches for i in range(1, batches)], 0.001)})
+    files = -(-rows // (batches * ROWS_PER_FILE)) or 1
+    edges = [None, *cuts, None]
+    for i in range(len(edges) - 1):
+        lo, hi = edges[i], edges[i + 1]
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (at >= F.timestamp_micros(F.lit(lo)))
+        if hi is not None:
+            cond = cond & (at < F.timestamp_micros(F.lit(hi)))
+        log.where(cond).repartition(files).write.mode("overwrite").parquet(f"{out_dir}/chunk-{i:05d}")
     return Replay(f"{out_dir}/chunk-*", files)
 
 
