@@ -7,9 +7,11 @@ import io
 
 from pyspark.sql import functions as F
 
+from tickflow.functions import schemas as S
 from tickflow.plans import batch
 from tickflow.session import new_work_dir
 from tickflow.sources import tables
+from tickflow.streaming import sinks
 
 
 def plan(df) -> str:
@@ -62,3 +64,13 @@ def test_a_log_is_laid_out_for_replay_without_holding_it_in_memory(spark, sf_dir
     spans = [f.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")).first() for f in folders]
     assert not held and sum(s[2] for s in spans) == log.count()
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_results_refreshed_after_a_batch_start_from_its_stored_ticks(spark, sf_dir):
+    work, seen = new_work_dir(spark, "after"), []
+    log, captured = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("change_log", "captured_tables"))
+    sink = sinks.IngestSink(captured, f"{work}/ticks", f"{work}/rejects", after=lambda ticks, _: seen.append((plan(ticks), ticks.count(), ticks.columns)))
+    for batch_id in range(2):
+        sink(log.where(F.col("offset") % 2 == batch_id), batch_id)
+    assert all("from_json" not in p and "InMemoryTableScan" not in p for p, _, _ in seen)
+    assert sum(rows for _, rows, _ in seen) == batch.changes_to_ticks(spark, sf_dir).count() and seen[0][2] == S.RECORD_TICK.names

@@ -9,6 +9,8 @@ Checkpoints, sinks and the replay live in a fresh folder under the session's
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -210,13 +212,13 @@ def live_results_by_name(spark: SparkSession, root: str) -> DataFrame:
     tables.append_ticks(stored.select(*_RECORD_TICK_COLUMNS), f"{work}/ticks")
     arrived = F.to_date("timestamp")
     days = [r[0] for r in log.select(arrived).distinct().orderBy(arrived).collect()]
-    tables.ensure_schema(spark, f"{work}/source/day=none", S.CHANGE_LOG, ())
     query, _, _ = queries.live_views(
         tables.read_changes(spark, f"{work}/source/day=*"), captured, work, f"{work}/checkpoint", with_drawdown=True, available_now=False, database=database
     )
     try:
         for day in days:
-            log.where(arrived == F.lit(day)).write.parquet(f"{work}/source/day={day}")
+            since, until = (F.lit(d).cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
+            log.where((F.col("timestamp") >= since) & (F.col("timestamp") < until)).write.parquet(f"{work}/source/day={day}")
             query.processAllAvailable()
             spark.sql(LIVE_READING_SQL.format(day=day, db=database)).write.mode("append").parquet(f"{work}/readings")
     finally:

@@ -158,6 +158,11 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
     return df.drop(INGEST_BATCH) if INGEST_BATCH in df.columns else df
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The ticks that one micro-batch stored in the tick table, without their date and batch."""
+    return spark.read.schema(TICK_TABLE).parquet(path).where(F.col(INGEST_BATCH) == F.lit(int(batch_id))).drop("date", INGEST_BATCH)
+
+
 # ------------------------------------------------------------- change log
 
 

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions import schemas as S
 from tickflow.operators import bars, cdc
+from tickflow.session import run_together
 from tickflow.sources import tables
 from tickflow.streaming import last_hour, sinks
 
@@ -178,9 +180,8 @@ def live_views(
         dd_sink.store = tick_path
 
     def after(ticks: DataFrame, batch_id: int) -> None:
-        view_sink.refresh(ticks, batch_id)
-        if dd_sink is not None:
-            dd_sink.refresh(ticks, batch_id)
+        kept = [view_sink] if dd_sink is None else [view_sink, dd_sink]
+        run_together(spark, *[partial(sink.refresh, ticks, batch_id) for sink in kept])
 
     table = f"{database}.ticks" if database else None
     if database:

@@ -83,10 +83,11 @@ class IngestSink:
             ticks = cdc.to_ticks(cdc.decoded(records), "second")
             tables.append_ticks_batch(ticks, self.tick_path, batch_id, self.table)
             tables.write_batch(cdc.rejects(records), self.quarantine_path, batch_id)
-            if self.after is not None:
-                self.after(ticks, batch_id)
         finally:
             records.unpersist()
+        if self.after is not None:
+            # Read back, so that what follows neither plans nor repeats the decoding.
+            self.after(tables.read_batch(_spark(batch), self.tick_path, batch_id), batch_id)
 
 
 class AuditSink:
@@ -118,13 +119,11 @@ class DrawdownSink:
         self.store_ticks = store_ticks
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        ticks = cdc.to_ticks(cdc.decoded(cdc.classify_records(batch, self.captured)), "second").persist()
-        try:
-            if self.store_ticks:
-                tables.append_ticks_batch(ticks, self.store, batch_id)
-            self.refresh(ticks, batch_id)
-        finally:
-            ticks.unpersist()
+        ticks = cdc.to_ticks(cdc.decoded(cdc.classify_records(batch, self.captured)), "second")
+        if self.store_ticks:
+            tables.append_ticks_batch(ticks, self.store, batch_id)
+            ticks = tables.read_batch(_spark(batch), self.store, batch_id)
+        self.refresh(ticks, batch_id)
 
     def refresh(self, ticks: DataFrame, batch_id: int) -> None:
         spark = _spark(ticks)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickflow.functions import times as tm
 from tickflow.operators import drawdown
 from tickflow.sources import tables
-from tickflow.streaming.touched import EPOCH, latest_rows, on_touched_days, touched_span
+from tickflow.streaming.touched import EPOCH, latest_rows
 
 #: Spans from small to large, what each is made of, and the span of one folder (``date``) of its table.
 LEVELS = (("hour", "tick", "day"), ("day", "hour", "month"), ("month", "day", "year"))
@@ -73,13 +73,16 @@ class DrawdownTree:
         spark = ticks.sparkSession
         touched = batch.select("topic", tm.utc_hour("datetime_created").alias("bucket")).distinct().persist()
         try:
+            first, last = touched.agg(F.min("bucket").alias("first"), F.max("bucket").alias("last")).select(*[
+                F.struct(*[tm.utc_date(_start(end, FOLDERS[below])).alias(unit) for unit, below, _ in LEVELS]) for end in ("first", "last")
+            ]).first()
             for unit, below, folder in LEVELS:
-                spans = touched.select("topic", _start("bucket", unit).alias("span")).distinct().withColumn("date", tm.utc_date(_start("span", FOLDERS[below])))
-                days = touched_span(spans)
-                if days is None and tables.exists(spark, f"{self.path}/{unit}"):
+                if first[unit] is None and tables.exists(spark, f"{self.path}/{unit}"):
                     continue
+                within = F.col("date").between(first[unit] or EPOCH, last[unit] or EPOCH)
+                spans = touched.select("topic", _start("bucket", unit).alias("span")).distinct().withColumn("date", tm.utc_date(_start("span", FOLDERS[below])))
                 source = ticks.withColumn("bucket", tm.utc_hour("datetime_created")) if below == "tick" else self._summaries(spark, below)
-                rows = on_touched_days(source, spans, days or (EPOCH, EPOCH)).withColumn("span", _start("bucket", unit)).join(spans.drop("date"), ["topic", "span"], "left_semi")
+                rows = source.where(within).withColumn("span", _start("bucket", unit)).join(spans.where(within), ["date", "topic", "span"], "left_semi")
                 if below == "tick":
                     fresh = drawdown.bucket_summaries(rows)
                 else:
