@@ -111,6 +111,16 @@ def test_pieces_equal_the_library_in_any_chunks():
         assert [i for w, a, b in zip(windows, cuts, cuts[1:]) for i in pieces.chunk(*w, a, b)] == want
 
 
+def test_words_beside_signs_are_encoded_once():
+    sentencepiece = pytest.importorskip("sentencepiece")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    pieces, library = sentencepieces.Pieces(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = [f"{word}{sign}{after}" for word in ("harbour", "été", "дом") for sign in (".", ",\n", '")', "7", " (", "日") for after in ("", "lamp")]
+    assert pieces.encode_all([sentencepieces._opened(t) for t in texts]) == [library.encode(t) for t in texts]
+    assert len(pieces._words) <= 4 + 8  # words, and what stands beside them
+
+
 def test_long_and_odd_texts_round_trip(spark, make_docs):
     model = sentencepieces.read_model(spark)
     docs = sentencepieces.with_pieces(make_docs(ODD), model).withColumn("back", sentencepieces.decoded("piece_ids", model, spark))

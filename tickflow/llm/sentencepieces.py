@@ -11,14 +11,18 @@ covers its right cut; the matrices of a text are combined by an associative prod
 and once the pieces at the cuts are known, every chunk is traced back on its own.
 
 Inside a chunk no piece crosses from another letter to a word's opening sign, so the
-matrix splits there and words are encoded once each and remembered.
+matrix splits there.  Nor does a piece hold letters that the vocabulary never brings
+together, such as a letter and a full stop.  Words are split there too, and each part is
+encoded once and remembered.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+import sys
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -32,17 +36,51 @@ from tickflow.llm.shared import fresh, stored
 #: Letters in a chunk.  Longer texts are encoded in several tasks.
 CHUNK = 50_000
 #: Bytes of text whose words are encoded together.
-PART = 2 << 20
-#: What a Python process remembers, if one part needs no more: letters of words (and 20 for each word), and pairs of pieces.
-REMEMBERED_LETTERS, REMEMBERED_PAIRS = 5_000_000, 200_000
+PART = 1 << 20
+#: What a Python process remembers, if one part needs no more: letters of words (and 20 for each word), and pairs of pieces
+#: or steps between endings.
+REMEMBERED_LETTERS, REMEMBERED_PAIRS = 20_000_000, 400_000
 _OPEN = "▁"
 _NEVER = float("-inf")
-_WORDS = re.compile(f"{_OPEN}*[^{_OPEN}]+|{_OPEN}+")
 
 State = tuple[int, int]  #: letters of a piece before and after a cut
 Matrix = dict[State, dict[State, float]]
 
 
+class Ending(dict):
+    """The last letters of a text, as far as a piece may begin with them, and the ending that each next letter leads to."""
+
+    __slots__ = ("find", "pieces", "text")
+
+    def __init__(self, text: str, pieces: tuple[tuple[int, str], ...], find: Callable[[str], Ending]):
+        self.text = text
+        self.pieces = pieces  #: length and name of the pieces that end here, longest first
+        self.find = find
+
+    def __missing__(self, letter: str) -> Ending:
+        self[letter] = found = self.find(self.text + letter)
+        return found
+
+
+def _pack(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
+def _unpack(ids: bytes) -> list[int]:
+    return memoryview(ids).cast("i").tolist()
+
+
+def letter_groups(names: Iterable[str]) -> list[set[str]]:
+    """Groups of letters such that every name has letters of one group only, the opening sign aside."""
+    groups: list[set[str]] = []
+    for name in names:
+        letters = set(name) - {_OPEN}
+        if not any(letters <= group for group in groups):
+            joined = letters.union(*(group for group in groups if group & letters))
+            groups = [*(group for group in groups if not group & letters), joined]
+    return groups
+
+
 class Pieces:
     """The vocabulary of a SentencePiece model of type BPE, and paths over it."""
 
@@ -54,27 +92,37 @@ class Pieces:
         special = lambda i: library.is_control(i) or library.is_unknown(i) or library.is_byte(i) or library.is_unused(i)
         self.names = [library.id_to_piece(i) for i in every]
         self.ids = {self.names[i]: i for i in every if not special(i)}
+        self.packed = {name: _pack([i]) for name, i in self.ids.items()}
         self.scores = {name: library.get_score(i) for name, i in self.ids.items()}
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.byte_of = {i: b for b, i in enumerate(self.bytes)}
-        self.special = {i for i in every if library.is_control(i) or library.is_unknown(i)}
+        self.written = [b"" if library.is_control(i) or library.is_unknown(i) else self.names[i].replace(_OPEN, " ").encode("utf-8") for i in every]
+        for b, i in enumerate(self.bytes):
+            self.written[i] = bytes([b])
         self.longest = max(map(len, self.ids), default=1)
-        self.endings = {name[i:] for name in self.ids for i in range(1, len(name))}
+        self.beginnings = {name[:i] for name in self.ids for i in range(1, len(name) + 1)}
+        groups = sorted(letter_groups(name for name in self.ids if len(name) > 1), key=len, reverse=True)
+        runs = "|".join(f"[{re.escape(''.join(sorted(group)))}]+" for group in groups if group)
+        #: Splits a text into parts of words that no piece crosses.
+        self.parts = re.compile(f"{_OPEN}*(?:{runs})|{_OPEN}+|[^{_OPEN}]" if runs else f"{_OPEN}+|[^{_OPEN}]").findall
+        self._endings: dict[str, Ending] = {}
+        self._steps = 0
         self._apart: dict[tuple[str, str], bool] = {}
         self._whole: dict[str, bool] = {}
-        self._words: dict[str, tuple[int, ...]] = {}
+        self._words: dict[str, bytes] = {}  #: ids of four bytes each
         self._letters = 0
 
     def merge(self, text: str) -> list[str]:
         """The model's merges on a short text: best score first, leftmost among equals."""
         parts, score = list(text), self.scores.get
-        while len(parts) > 1:
-            best = [score(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
-            most = max(best)
-            if most == _NEVER:
-                break
+        best = [score(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
+        while best and (most := max(best)) != _NEVER:
             at = best.index(most)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del best[at]
+            if at:
+                best[at - 1] = score(parts[at - 1] + parts[at], _NEVER)
+            if at < len(best):
+                best[at] = score(parts[at] + parts[at + 1], _NEVER)
         return parts
 
     def is_step(self, piece: str) -> bool:
@@ -90,41 +138,58 @@ class Pieces:
             self._apart[pair] = self.is_step(right) and (not left or self.merge(left + right) == [left, right])
         return self._apart[pair]
 
-    def reach(self, text: str, begin: int, previous: str, end: int, last: dict[int, int] | None = None, done: int | None = None) -> dict[int, int]:
-        """Start of the last piece of the path of weight 0 from ``begin`` to each position up to ``end``.
-
-        ``last`` may hold the answer up to position ``done``, from a text that begins alike.
-        """
-        last = {begin: begin - len(previous)} if last is None else last
-        ids, endings, known = self.ids, self.endings, self._apart
-        for stop in range((begin if done is None else done) + 1, end + 1):
-            options, start = [], stop - 1
-            while start >= begin:
-                piece = text[start:stop]
-                if start in last and (piece in ids or stop - start == 1):
-                    options.append((start, piece))
-                if piece not in endings:
-                    break
-                start -= 1
-            for start, piece in reversed(options):
-                before = previous if start == begin else text[last[start] : start]
-                fits = known.get((before, piece))
-                if fits if fits is not None else self.apart(before, piece):
-                    last[stop] = start
-                    break
-        return last
+    def ending(self, text: str) -> Ending:
+        """The longest end of the text that begins a piece; its last letter always counts."""
+        while len(text) > 1 and text not in self.beginnings:
+            text = text[1:]
+        self._steps += 1
+        if text not in self._endings:
+            names = (sys.intern(text[i:]) for i in range(len(text)))
+            self._endings[text] = Ending(text, tuple((len(n), n) for n in names if n in self.ids or len(n) == 1), self.ending)
+        return self._endings[text]
+
+    def walk(self, letters: str, path: list[str | None], endings: list[Ending]) -> None:
+        """Go on by some letters: add the last piece of the path of weight 0 to each position, None if there is no such path."""
+        ending, known = endings[-1], self._apart
+        for letter in letters:
+            ending = ending[letter]
+            for size, piece in ending.pieces:
+                before = path[-size]
+                if before is not None:
+                    fits = known.get((before, piece))
+                    if fits if fits is not None else self.apart(before, piece):
+                        path.append(piece)
+                        break
+            else:
+                path.append(None)
+            endings.append(ending)
+
+    def start(self) -> Ending:
+        """The ending of a text without letters."""
+        return Ending("", (), self.ending)
+
+    def reach(self, text: str, begin: int, previous: str, end: int) -> dict[int, int]:
+        """Start of the last piece of the path of weight 0 from ``begin`` to each position up to ``end``."""
+        path: list[str | None] = [previous]
+        self.walk(text[begin:end], path, [self.start()])
+        return {stop: stop - len(piece) for stop, piece in enumerate(path, begin) if piece is not None}
 
     def trace(self, text: str, begin: int, previous: str, end: int) -> list[int]:
         """Ids of the pieces from ``begin`` to ``end``."""
-        return self._follow(self.reach(text, begin, previous, end), text, begin, end)
-
-    def _follow(self, last: dict[int, int], text: str, begin: int, end: int) -> list[int]:
-        out: list[int] = []
-        while end > begin:
-            piece = text[last[end] : end]
-            out += (self.ids[piece],) if piece in self.ids else [self.bytes[b] for b in reversed(piece.encode("utf-8"))]
-            end = last[end]
-        return out[::-1]
+        path: list[str | None] = [previous]
+        self.walk(text[begin:end], path, [self.start()])
+        return _unpack(self._follow(path))
+
+    def _follow(self, path: list[str | None]) -> bytes:
+        """Ids of the pieces on the way to the last position, four bytes each."""
+        out: list[bytes] = []
+        end, packed = len(path) - 1, self.packed
+        while end > 0:
+            piece = path[end]
+            out.append(packed.get(piece) or _pack(self.bytes[b] for b in piece.encode("utf-8")))
+            end -= len(piece)
+        out.reverse()
+        return b"".join(out)
 
     def remember(self, words: set[str]) -> None:
         """Encode new words in alphabetical order, so that each only walks on from what it shares with the one before."""
@@ -137,35 +202,32 @@ class Pieces:
         self._letters += letters
         if len(self._apart) > REMEMBERED_PAIRS:
             self._apart.clear()
-        before, last = "", {0: 0}
+        if self._steps > REMEMBERED_PAIRS:
+            self._endings, self._steps = {}, 0
+        before, path, endings = "", [""], [self.start()]
         for text in sorted(new):
             shared = 0
             for a, b in zip(before, text):
                 if a != b:
                     break
                 shared += 1
-            self.reach(text, 0, "", len(text), last, shared)
-            self._words[text] = tuple(self._follow(last, text, 0, len(text)))
+            del path[shared + 1 :], endings[shared + 1 :]
+            self.walk(text[shared:], path, endings)
+            self._words[text] = self._follow(path)
             before = text
 
     def encode_all(self, texts: list[str]) -> list[list[int]]:
         """Ids of texts that start and end at word borders."""
-        split = [_WORDS.findall(text) for text in texts]
+        split = [self.parts(text) for text in texts]
         self.remember(set(chain.from_iterable(split)))
-        return [list(chain.from_iterable(map(self._words.__getitem__, words))) for words in split]
+        return [_unpack(b"".join(map(self._words.__getitem__, words))) for words in split]
 
     def encode(self, text: str) -> list[int]:
         return self.encode_all([text])[0]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; control signs are left out."""
-        out = bytearray()
-        for i in ids:
-            if i in self.byte_of:
-                out.append(self.byte_of[i])
-            elif i not in self.special:
-                out += self.names[i].encode("utf-8")
-        return out.decode("utf-8", "replace").replace(_OPEN, " ").removeprefix(" ")
+        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
     def states(self, text: str, cut: int) -> list[State]:
         """Every piece that may hold the last letter before a cut."""
