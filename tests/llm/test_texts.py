@@ -214,3 +214,15 @@ def test_encoding_remembers_no_more_than_its_bound(monkeypatch):
     alone = [sentencepieces.Pieces.encode_all(pieces, [t])[0] for t in texts]
     assert sum(map(len, pieces._words)) <= 2000 and len(pieces._apart) <= 400
     assert pieces.encode_all(texts) == alone
+
+
+def test_encoding_leaves_no_words_in_memory(spark, make_docs):
+    model = sentencepieces.read_model(spark)
+    assert all(r.piece_ids for r in sentencepieces.with_pieces(make_docs([prose(i) for i in range(40)]), model).collect())
+
+    def remembered(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"letters": [sentencepieces._pieces(model)._letters] * batch.num_rows})
+
+    # The tasks below run in the Python processes that encoded the texts.
+    assert {r.letters for r in spark.range(0, 16, 1, 16).mapInArrow(remembered, "letters long").collect()} == {0}

@@ -216,6 +216,10 @@ class Pieces:
             self._words[text] = self._follow(path)
             before = text
 
+    def forget(self) -> None:
+        """Give the memory of words back; what was learned about pieces stays."""
+        self._words, self._letters = {}, 0
+
     def encode_all(self, texts: list[str]) -> list[list[int]]:
         """Ids of texts that start and end at word borders."""
         split = [self.parts(text) for text in texts]
@@ -327,14 +331,18 @@ def with_pieces(docs: DataFrame, model: bytes, text_column: str = "text", ids_co
 
     # One function for both columns, so that a task needs one Python process and one model.
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
-    def encode(texts: pa.Array) -> pa.Array:
-        pieces, batch, out = _pieces(held.value), pa.RecordBatch.from_arrays([texts], ["text"]), []
-        kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
-        for part in tokens.parts(batch, "text", PART):
-            ids = pieces.encode_all([_opened(t or "") for t in part.column("text").to_pylist()])
-            decoded = pa.array([pieces.decode(i) for i in ids] if decoded_column else [None] * len(ids), pa.string())
-            out.append(pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), decoded], fields=list(kind)))
-        return pa.concat_arrays(out or [pa.array([], kind)])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces, kind = _pieces(held.value), pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+        try:
+            for texts in batches:
+                if not len(texts):
+                    yield pa.array([], kind)
+                for part in tokens.parts(pa.RecordBatch.from_arrays([texts], ["text"]), "text", PART):
+                    ids = pieces.encode_all([_opened(t or "") for t in part.column("text").to_pylist()])
+                    decoded = pa.array([pieces.decode(i) for i in ids] if decoded_column else [None] * len(ids), pa.string())
+                    yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), decoded], fields=list(kind))
+        finally:  # the process goes on to other tasks, which may need the memory for something else
+            pieces.forget()
 
     # Later uses of the columns would otherwise take the encoding into themselves and run it again.
     encoded = docs.where(~is_long).withColumn(found, encode.asNondeterministic()(F.col(text_column)))
