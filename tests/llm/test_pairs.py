@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD, prose
+from tickflow.llm import repeated_lines, tokens
 from tickflow.llm.components import connected_components
 from tickflow.llm.decontamination import MASKS, leaked_passages
 from tickflow.llm.near_duplicates import near_duplicates
@@ -92,6 +95,15 @@ def test_lines_of_one_template_equal_brute_force(make_docs):
     assert {r.doc_id for r in rows if r.removed_lines} == want
 
 
+def test_word_counts_travel_in_blocks(spark, make_docs):
+    texts = [prose(i, 400) for i in range(30)]
+    survey = repeated_lines._survey(make_docs(texts).selectExpr("doc_id AS place", "text").repartition(2))
+    assert survey.where("block IS NOT NULL").count() <= 2 * repeated_lines.COUNTERS // repeated_lines.BLOCK
+    counters = tokens.words(pa.array(texts)).hashes % np.uint64(repeated_lines.COUNTERS)
+    counts = np.bincount(counters.astype(np.int64), minlength=repeated_lines.COUNTERS)
+    assert (repeated_lines._rarity(survey) == (np.log2(counts + 1.0) * 1024).astype(np.uint16)).all()
+
+
 def test_leaks_are_found_with_replaced_words(spark, make_docs):
     passage = prose(50, 30)
     passages = spark.createDataFrame([(7, passage), (8, None), (9, "too short")], "item_id long, text string")
