@@ -104,6 +104,27 @@ def test_word_counts_travel_in_blocks(spark, make_docs):
     assert (repeated_lines._rarity(survey) == (np.log2(counts + 1.0) * 1024).astype(np.uint16)).all()
 
 
+def test_leading_words_travel_in_groups(spark, make_docs):
+    # A row for each group and task at most, not one for each of the leading words.
+    docs = [pa.RecordBatch.from_pydict({"place": [i], "text": ["\n".join([prose(i // 2, 400), prose(i, 90)])]}) for i in range(40)]
+    rarity = np.full(repeated_lines.COUNTERS, 2048, np.uint16)
+    listed = np.concatenate(list(repeated_lines._leading(iter(docs), rarity, 80, 5)))
+    packed = list(repeated_lines._dealt(repeated_lines._leading(iter(docs), rarity, 80, 5), 16))
+    assert sum(b.num_rows for b in packed) <= 16 < len(listed)
+    rows = np.concatenate(list(repeated_lines._whole_groups(iter(packed))))
+    assert sorted(rows.tolist()) == sorted(listed.tolist())
+
+
+def test_lines_that_must_be_equal_are_no_partners():
+    # Made-up rows of one word with equal sketches: of six words all must be equal, of nine one may differ.
+    rows = np.zeros(8, repeated_lines._POSTING)
+    rows["place"], rows["print"], rows["open"] = np.arange(8), np.arange(8), True
+    found = {}
+    for rows["size"][:] in (6, 9):
+        found[int(rows["size"][0])] = sum(len(x) for x, _, _ in repeated_lines._partners(rows, 80, repeated_lines.PARTNERS))
+    assert found[6] == 0 < found[9]
+
+
 def test_leaks_are_found_with_replaced_words(spark, make_docs):
     passage = prose(50, 30)
     passages = spark.createDataFrame([(7, passage), (8, None), (9, "too short")], "item_id long, text string")
